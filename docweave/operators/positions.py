@@ -73,36 +73,43 @@ def with_rank(df: DataFrame, order_by: list, tie_cols: list[str], partition_by:
     return numbered.join(firsts, cond, "inner").select(numbered["*"], firsts[name]).drop(row_number)
 
 
-def with_weight_before(df: DataFrame, order_by: list, weight: str, name: str = "weight_before",
-                       row_number: str | None = None) -> DataFrame:
-    """Add the sum of ``weight`` over all earlier rows in the global ``order_by`` order.
+def with_weights_before(df: DataFrame, order_by: list, weights: dict[str, Column],
+                        row_number: str | None = None) -> DataFrame:
+    """Add, for each named weight, its sum over all earlier rows in the global ``order_by`` order.
 
-    Optionally also the global 1-based row number.  Weights must be non-null
-    integers.
+    ``weights`` maps output names to non-null integer columns.  Optionally also
+    adds the global 1-based row number.
     """
     sort_cols = [_as_sort(c) for c in order_by]
-    tagged = _tagged(df, sort_cols)
-    schema = T.StructType(tagged.schema.fields + [T.StructField("__local_before", T.LongType(), False)])
+    names = list(weights)
+    wcols = [f"__w{i}" for i in range(len(names))]
+    tagged = _tagged(df.select("*", *[weights[n].cast("long").alias(w) for n, w in zip(names, wcols)]),
+                     sort_cols)
+    local_cols = [f"__lb{i}" for i in range(len(names))]
+    schema = T.StructType(tagged.schema.fields
+                          + [T.StructField(c, T.LongType(), False) for c in local_cols])
 
     def running(batches):
-        carry = 0
+        carry = [0] * len(wcols)
         for pdf in batches:
-            w = pdf[weight].astype("int64")
-            csum = w.cumsum()
-            pdf["__local_before"] = (csum - w + carry).astype("int64")
-            carry += int(w.sum())
+            for i, (w, out) in enumerate(zip(wcols, local_cols)):
+                values = pdf[w].astype("int64")
+                pdf[out] = (values.cumsum() - values + carry[i]).astype("int64")
+                carry[i] += int(values.sum())
             yield pdf
 
     local = tagged.mapInPandas(running, schema)
-    stats = tagged.groupBy(_PID).agg(F.sum(weight).alias("__w"), F.count(F.lit(1)).alias("__n"),
-                                     F.min(_IDX).alias("__first"))
-    w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    stats = (stats.withColumn("__wb", F.coalesce(F.sum("__w").over(w), F.lit(0)))
-             .withColumn("__nb", F.coalesce(F.sum("__n").over(w), F.lit(0))))
+    stats = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_IDX).alias("__first"),
+                                     *[F.sum(w).alias(f"__t{i}") for i, w in enumerate(wcols)])
+    win = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("__nb", F.coalesce(F.sum("__n").over(win), F.lit(0)))
+    for i in range(len(wcols)):
+        stats = stats.withColumn(f"__ob{i}", F.coalesce(F.sum(f"__t{i}").over(win), F.lit(0)))
     # One row per partition of the sort: bounded by the partition count.
     stats = F.broadcast(stats)
     out = local.join(stats, local[_PID] == stats[_PID], "inner")
-    cols = [local[c] for c in df.columns] + [(stats["__wb"] + local["__local_before"]).alias(name)]
+    cols = [local[c] for c in df.columns]
+    cols += [(stats[f"__ob{i}"] + local[lc]).alias(n) for i, (n, lc) in enumerate(zip(names, local_cols))]
     if row_number:
         cols.append((stats["__nb"] + (local[_IDX] - stats["__first"]) + 1).alias(row_number))
     return out.select(*cols)
