@@ -26,21 +26,28 @@ from pyspark.sql import functions as F
 
 from docweave.functions import text
 
-FALSE, TRUE = F.lit(False), F.lit(True)
+
+
+def _false() -> Column:
+    return F.lit(False)
+
+
+def _true() -> Column:
+    return F.lit(True)
 
 
 def leaf(p: Column) -> Column:
-    return F.coalesce(p, FALSE)
+    return F.coalesce(p, _false())
 
 
 def any_of(preds: list[Column]) -> Column:
     """OR of search leaves; an empty OR is false."""
-    return reduce(lambda a, b: a | b, preds) if preds else FALSE
+    return reduce(lambda a, b: a | b, preds) if preds else _false()
 
 
 def all_of(preds: list[Column]) -> Column:
     """AND of search leaves; an empty AND is true."""
-    return reduce(lambda a, b: a & b, preds) if preds else TRUE
+    return reduce(lambda a, b: a & b, preds) if preds else _true()
 
 
 def any_element(array: Column, pred) -> Column:
@@ -158,7 +165,7 @@ def compile_request(request, fields: dict, profile: str = "search") -> Column:
     def on_field(name, pred):
         f = resolve(name)
         if f is None:
-            return FALSE
+            return _false()
         if isinstance(f, tuple):
             arr, elem = f
             if profile == "sql":
@@ -170,10 +177,10 @@ def compile_request(request, fields: dict, profile: str = "search") -> Column:
         op = node[0]
         if op == "and":
             parts = [go(p) for p in node[1]]
-            return reduce(lambda a, b: a & b, parts) if parts else TRUE
+            return reduce(lambda a, b: a & b, parts) if parts else _true()
         if op == "or":
             parts = [go(p) for p in node[1]]
-            return reduce(lambda a, b: a | b, parts) if parts else FALSE
+            return reduce(lambda a, b: a | b, parts) if parts else _false()
         if op == "not":
             return ~go(node[1])
         if op == "term":
@@ -185,7 +192,7 @@ def compile_request(request, fields: dict, profile: str = "search") -> Column:
             _, name, values = node
             if not values:
                 resolve(name)
-                return FALSE
+                return _false()
             return on_field(name, lambda c: c.isin(*values))
         if op == "range":
             _, name, lo, hi = node
@@ -209,7 +216,7 @@ def compile_request(request, fields: dict, profile: str = "search") -> Column:
                 return on_field(name, lambda c: text.contains_phrase(text.tokens(c), value))
             return on_field(name, lambda c: c.ilike("%" + _escape_like(value) + "%"))
         errors.append(f"unsupported operator {op!r}")
-        return FALSE
+        return _false()
 
     out = go(request)
     if errors:

@@ -22,10 +22,6 @@ def _documents(spark: SparkSession, source_dir: str, line_sales: bool = False) -
     return docs.order_documents(Sources(spark, source_dir), line_sales=line_sales)
 
 
-def _line_names(lines: Column = F.col("lines")) -> Column:
-    return F.transform(lines, lambda l: l["product"]["productName"])
-
-
 def _name_tokens() -> Column:
     """All tokens of all product names of a document's lines."""
     return F.flatten(F.transform(F.col("lines"), lambda l: F.coalesce(
