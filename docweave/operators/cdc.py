@@ -81,39 +81,51 @@ _RETENTION_SCHEMA = T.StructType([
     T.StructField("tombstone_expires", T.TimestampNTZType())])
 
 
-def _apply_in_arrival_order(pdf: pd.DataFrame, retention: pd.Timedelta) -> pd.DataFrame:
-    pdf = pdf.assign(__del=(pdf["op"] == DELETE).astype(int)).sort_values(
-        ["arrived_at", "version", "__del"], ascending=[True, True, False], kind="mergesort")
-    state = None  # (version, deleted, expires, resurrected)
-    lost_version = None
-    for version, is_del, source_ts, arrived in zip(pdf["version"], pdf["__del"], pdf["source_ts"],
-                                                   pdf["arrived_at"]):
-        if state is not None and state[1] and arrived > state[2]:
-            lost_version = state[0]
-            state = None
-        if state is None or version > state[0] or (version == state[0] and is_del):
-            resurrected = state is None and lost_version is not None and not is_del and version <= lost_version
-            expires = source_ts + retention if is_del else None
-            keep = state[3] if state is not None else False
-            state = (int(version), bool(is_del), expires, bool(resurrected or keep))
-    if state is None:
-        return pd.DataFrame({c: [] for c in _RETENTION_SCHEMA.names})
-    return pd.DataFrame({"doc_id": [pdf["doc_id"].iloc[0]], "version": [state[0]], "deleted": [state[1]],
-                         "resurrected": [state[3]], "tombstone_expires": [state[2]]})
+def _replay(batches, retention: pd.Timedelta):
+    """Replay one partition's events, sorted by id and arrival, keeping one id's state at a time."""
+    current, state, lost = None, None, None
+    out: list[tuple] = []
+
+    def emit():
+        if current is not None and state is not None:
+            out.append((current, state[0], state[1], state[3], state[2]))
+
+    for pdf in batches:
+        cols = [pdf[c].tolist() for c in ("doc_id", "version", "__del", "source_ts", "arrived_at")]
+        for doc_id, version, is_del, source_ts, arrived in zip(*cols):
+            if doc_id != current:
+                emit()
+                current, state, lost = doc_id, None, None
+            if state is not None and state[1] and arrived > state[2]:
+                lost, state = state[0], None
+            if state is None or version > state[0] or (version == state[0] and is_del):
+                resurrected = state is None and lost is not None and not is_del and version <= lost
+                expires = source_ts + retention if is_del else None
+                state = (version, bool(is_del), expires, bool(resurrected or (state is not None and state[3])))
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=_RETENTION_SCHEMA.names)
+            out = []
+    emit()
+    if out:
+        yield pd.DataFrame(out, columns=_RETENTION_SCHEMA.names)
 
 
 def retention_state(events: DataFrame, retention_hours: int = RETENTION_HOURS) -> DataFrame:
     """Apply events per id in arrival order with tombstones that expire ``retention_hours`` after the delete.
 
     An expired tombstone frees the id, so a late upsert with a lower version
-    applies again and is flagged ``resurrected``.  Expiry of the final state is
-    measured at the last arrival of the whole feed.  Events of one id are
-    applied in order by one task (the result depends on arrival order within
-    the id, so the id is the unit of work).
+    applies again and is flagged ``resurrected`` (the flag stays while the state
+    lives).  Expiry of the final state is measured at the last arrival of the
+    whole feed.  Events are hash-partitioned by id and sorted by (id, arrival,
+    version, delete first); each partition is then replayed as a stream, so only
+    one id's state is held at a time, however many events an id has.
     """
     retention = pd.Timedelta(hours=retention_hours)
-    per_id = events.select("doc_id", "version", "op", "source_ts", "arrived_at").groupBy("doc_id").applyInPandas(
-        lambda pdf: _apply_in_arrival_order(pdf, retention), _RETENTION_SCHEMA)
+    ordered = (events.select("doc_id", "version", (F.col("op") == DELETE).alias("__del"), "source_ts",
+                             "arrived_at")
+               .repartition("doc_id")
+               .sortWithinPartitions("doc_id", "arrived_at", "version", F.col("__del").desc()))
+    per_id = ordered.mapInPandas(lambda it: _replay(it, retention), _RETENTION_SCHEMA)
     last_arrival = events.agg(F.max("arrived_at")).first()[0]
     alive = ~(F.col("deleted") & (F.col("tombstone_expires") < F.lit(last_arrival).cast("timestamp_ntz")))
     return per_id.filter(F.coalesce(alive, F.lit(True))).select("doc_id", "version", "deleted", "resurrected")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.functions.money import exact_line_sales, line_sales_double, round_half_even
-from docweave.operators.joins import bounded_broadcast
 from docweave.operators.spec import DECLARED, DocumentSpec, FieldSpec
 from docweave.sources.tables import DIMENSION_ROW_BOUNDS, Sources
 
@@ -45,16 +44,16 @@ SOURCE_COLUMNS = {
 
 def staff_dimension(src: Sources) -> DataFrame:
     staff = src.staff.select(F.col("employee_id").alias("staff_employee_id"), "first_name", "last_name", "title")
-    return bounded_broadcast(staff, DIMENSION_ROW_BOUNDS["staff"])
+    return src.dimension("staff", staff)
 
 
 def product_dimension(src: Sources, categories: str = "left") -> DataFrame:
     """Products with their category name (``categories`` = 'left' or 'inner')."""
-    cats = bounded_broadcast(src.categories.select("category_id", "category_name"),
-                             DIMENSION_ROW_BOUNDS["categories"])
+    cats = src.dimension("categories", src.categories.select("category_id", "category_name"))
     prods = src.products.select("product_id", "product_name", "category_id")
     joined = prods.join(cats, "category_id", categories)
-    return bounded_broadcast(joined, DIMENSION_ROW_BOUNDS["products"])
+    # Categories are unique by id, so the join holds at most one row per product.
+    return src.dimension("products", joined)
 
 
 def customer_orders(src: Sources, staff: str | None = "left", customers: str = "inner",

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, measured: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the frame is
-    returned unchanged and the planner picks a shuffle join (adaptive execution
-    may still broadcast it after measuring the shuffle).
+    The row count of ``measured`` (default ``df``) is checked; pass the base table
+    when ``df`` is derived from it without adding rows (a projection, or a left
+    join to a unique key), so the check is a metadata count of a file scan.
+    Above the bound the frame is returned unchanged and the planner picks a
+    shuffle join (adaptive execution may still broadcast it after measuring).
     """
-    n = df.limit(max_rows + 1).count()
+    n = (measured if measured is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -15,15 +15,14 @@ position in a sort, so they use this helper instead:
 4. A window over that small table turns counts into offsets; a join brings
    the offsets back and ``offset + (index - first index)`` is the position.
 
-Weighted prefix sums (bytes before a row) add one per-partition running sum in
-pandas, streamed batch by batch.
+Weighted prefix sums (bytes before a row) add one running-sum window within
+each tagged partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docweave.session import ensure_checkpoint_dir
 
@@ -78,27 +77,18 @@ def with_weights_before(df: DataFrame, order_by: list, weights: dict[str, Column
     """Add, for each named weight, its sum over all earlier rows in the global ``order_by`` order.
 
     ``weights`` maps output names to non-null integer columns.  Optionally also
-    adds the global 1-based row number.
+    adds the global 1-based row number.  The in-partition running sums are a
+    window over the tagged partition (JVM side); the per-partition offsets come
+    from a table with one row per partition, broadcast back.
     """
     sort_cols = [_as_sort(c) for c in order_by]
     names = list(weights)
     wcols = [f"__w{i}" for i in range(len(names))]
     tagged = _tagged(df.select("*", *[weights[n].cast("long").alias(w) for n, w in zip(names, wcols)]),
                      sort_cols)
-    local_cols = [f"__lb{i}" for i in range(len(names))]
-    schema = T.StructType(tagged.schema.fields
-                          + [T.StructField(c, T.LongType(), False) for c in local_cols])
-
-    def running(batches):
-        carry = [0] * len(wcols)
-        for pdf in batches:
-            for i, (w, out) in enumerate(zip(wcols, local_cols)):
-                values = pdf[w].astype("int64")
-                pdf[out] = (values.cumsum() - values + carry[i]).astype("int64")
-                carry[i] += int(values.sum())
-            yield pdf
-
-    local = tagged.mapInPandas(running, schema)
+    before = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.select("*", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"__lb{i}")
+                                 for i, w in enumerate(wcols)])
     stats = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_IDX).alias("__first"),
                                      *[F.sum(w).alias(f"__t{i}") for i, w in enumerate(wcols)])
     win = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -106,10 +96,10 @@ def with_weights_before(df: DataFrame, order_by: list, weights: dict[str, Column
     for i in range(len(wcols)):
         stats = stats.withColumn(f"__ob{i}", F.coalesce(F.sum(f"__t{i}").over(win), F.lit(0)))
     # One row per partition of the sort: bounded by the partition count.
-    stats = F.broadcast(stats)
+    stats = F.broadcast(stats.drop("__n", *[f"__t{i}" for i in range(len(wcols))]))
     out = local.join(stats, local[_PID] == stats[_PID], "inner")
     cols = [local[c] for c in df.columns]
-    cols += [(stats[f"__ob{i}"] + local[lc]).alias(n) for i, (n, lc) in enumerate(zip(names, local_cols))]
+    cols += [(stats[f"__ob{i}"] + local[f"__lb{i}"]).alias(n) for i, n in enumerate(names)]
     if row_number:
         cols.append((stats["__nb"] + (local[_IDX] - stats["__first"]) + 1).alias(row_number))
     return out.select(*cols)

@@ -9,9 +9,8 @@ from docweave.operators import cdc
 from docweave.operators import changes as ch
 from docweave.operators import documents as docs
 from docweave.operators.bulk import write_json_text
-from docweave.operators.joins import bounded_broadcast
 from docweave.session import run_folder
-from docweave.sources.tables import ACCOUNT_COLUMNS, DIMENSION_ROW_BOUNDS, Sources
+from docweave.sources.tables import ACCOUNT_COLUMNS, Sources
 
 KEY = ["customer_code"]
 ACCOUNT_VALUES = [c for c in ACCOUNT_COLUMNS if c != "customer_code"]
@@ -157,7 +156,7 @@ def parent_fanout_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
         *[F.when(F.col("change") == "changed", F.col(c)).alias(c) for c in ("company_name", "contact_name",
                                                                               "country")])
     orders = src.purchase_orders.select("order_id", "customer_code").join(targets, "customer_code", "inner")
-    products = bounded_broadcast(src.products.select("product_id"), DIMENSION_ROW_BOUNDS["products"])
+    products = src.dimension("products", src.products.select("product_id"))
     lines = src.order_details.select("order_id", "product_id").join(products, "product_id", "left_semi") \
         .join(orders, "order_id", "inner")
     return lines.select(F.concat(F.col("order_id").cast("string"), F.lit(":"), F.col("product_id").cast("string"))

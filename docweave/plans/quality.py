@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from docweave.functions.money import exact_line_sales, round_half_up
 from docweave.operators import documents as docs
 from docweave.operators import quality as q
-from docweave.operators.joins import bounded_broadcast
 from docweave.session import run_folder
-from docweave.sources.tables import DIMENSION_ROW_BOUNDS, Sources
+from docweave.sources.tables import Sources
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -66,8 +65,7 @@ def flag_order_lines(src: Sources) -> DataFrame:
     """Order lines with the array of reasons that keep each from loading."""
     od = src.order_details
     orders = src.purchase_orders.select("order_id").withColumn("__order", F.lit(True))
-    prods = bounded_broadcast(src.products.select("product_id").withColumn("__product", F.lit(True)),
-                              DIMENSION_ROW_BOUNDS["products"])
+    prods = src.dimension("products", src.products.select("product_id").withColumn("__product", F.lit(True)))
     flagged = od.join(orders, "order_id", "left").join(prods, "product_id", "left")
     checks = [
         ("bad_order_id", F.col("order_id") <= 0),

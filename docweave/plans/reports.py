@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from docweave.functions.money import exact_line_sales, round_half_up
 from docweave.operators import documents as docs
-from docweave.operators.joins import bounded_broadcast
 from docweave.operators.positions import with_rank
-from docweave.sources.tables import DIMENSION_ROW_BOUNDS, Sources
+from docweave.sources.tables import Sources
 
 AS_OF = "2025-01-01 00:00:00"
 YEAR_START, YEAR_END = "2023-01-01 00:00:00", "2023-12-31 00:00:00"
@@ -124,7 +123,7 @@ def invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide invoice listing: customer, salesperson, shipping, product and extended price per line."""
     src = Sources(spark, source_dir)
     orders = docs.customer_orders(src, staff="inner", account_cols=("company_name", "city", "country"))
-    prods = bounded_broadcast(src.products.select("product_id", "product_name"), DIMENSION_ROW_BOUNDS["products"])
+    prods = src.dimension("products", src.products.select("product_id", "product_name"))
     lines = src.order_details.join(prods, "product_id", "inner").join(orders, "order_id", "inner")
     return lines.select(
         "order_id", "customer_code", "company_name", "city", "country",
@@ -177,7 +176,7 @@ def flat_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight-column flat serving view, its odd column names kept as in the view it copies."""
     src = Sources(spark, source_dir)
     orders = docs.customer_orders(src, staff=None, account_cols=("contact_name",))
-    prods = bounded_broadcast(src.products.select("product_id", "product_name"), DIMENSION_ROW_BOUNDS["products"])
+    prods = src.dimension("products", src.products.select("product_id", "product_name"))
     lines = src.order_details.join(prods, "product_id", "inner").join(orders, "order_id", "inner")
     return lines.select(
         F.concat(F.col("order_id").cast("string"), F.lit("-"), F.col("product_id").cast("string")).alias("id"),

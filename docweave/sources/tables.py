@@ -75,6 +75,24 @@ class Sources:
             self._cache[name] = read_table(self.spark, self.source_dir, name)
         return self._cache[name]
 
+    def row_count(self, name: str) -> int:
+        """Row count of a source table (a metadata read for Parquet), once per instance."""
+        key = f"count:{name}"
+        if key not in self._cache:
+            self._cache[key] = self.table(name).count()
+        return self._cache[key]
+
+    def dimension(self, name: str, frame: DataFrame | None = None) -> DataFrame:
+        """``frame`` (default the table) marked for broadcast when table ``name`` is within its row bound.
+
+        ``frame`` must not hold more rows than the table (a projection, or a left
+        join to a unique key).  Above the bound joins shuffle instead.
+        """
+        from pyspark.sql import functions as F
+
+        df = frame if frame is not None else self.table(name)
+        return F.broadcast(df) if self.row_count(name) <= DIMENSION_ROW_BOUNDS[name] else df
+
     @cached_property
     def purchase_orders(self) -> DataFrame:
         return self.table("purchase_orders")
