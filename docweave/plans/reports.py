@@ -42,7 +42,8 @@ def customer_360_frame(src: Sources, as_of: str = AS_OF) -> DataFrame:
         F.min(latest_key).alias("__latest"))
     per_category = lines.groupBy("customer_code", "category_name").agg(F.sum("line_sales").alias("s"))
     top_category = per_category.groupBy("customer_code").agg(
-        F.min(F.struct((F.lit(0) - F.col("s")).alias("neg"), F.col("category_name").alias("c"))).alias("__top"))
+        F.min(F.struct(F.col("s").isNull().alias("missing"), (F.lit(0) - F.col("s")).alias("neg"),
+                       F.col("category_name").alias("c"))).alias("__top"))
     profile = per_customer.join(top_category, "customer_code", "left")
     days = F.datediff(_ts(as_of), F.col("last_order_date"))
     segment = F.when(F.col("total_sales") > SEGMENTS[0][0], SEGMENTS[0][1])
@@ -183,3 +184,114 @@ def flat_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_id", "order_date", F.col("customer_code").alias("customer_id"), F.lit("USA").alias("country"),
         F.col("contact_name").alias("employee_last_name"), F.col("product_name").alias("product_category"),
         exact_line_sales().cast("double").alias("line_sales"))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, for tests.
+
+CUSTOMER_360_SQL = """
+WITH l AS (
+  SELECT a.customer_code, a.company_name, a.country, o.order_id, o.order_date, c.category_name,
+         s.first_name || ' ' || s.last_name AS employee,
+         ROUND(d.unit_price * d.quantity * (1 - CAST(d.discount AS DECIMAL(18,6))), 2) AS line_sales
+  FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id
+  JOIN accounts a ON a.customer_code = o.customer_code JOIN staff s ON s.employee_id = o.employee_id
+  JOIN products p ON p.product_id = d.product_id JOIN categories c ON c.category_id = p.category_id),
+cust AS (SELECT customer_code, company_name, country, COUNT(DISTINCT order_id) AS total_orders,
+                CAST(SUM(line_sales) AS DECIMAL(38,2)) AS total_sales, MAX(order_date) AS last_order_date
+         FROM l GROUP BY ALL),
+cat AS (SELECT customer_code, category_name, SUM(line_sales) AS s FROM l GROUP BY ALL),
+topcat AS (SELECT customer_code, category_name AS top_category FROM cat
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_code ORDER BY s DESC, category_name) = 1),
+latest AS (SELECT customer_code, employee AS latest_employee FROM l
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_code ORDER BY order_date DESC NULLS LAST, employee) = 1)
+SELECT c.customer_code, company_name, country, total_orders, total_sales,
+       CAST(sign(total_sales) * ((abs(CAST(total_sales * 100 AS HUGEINT)) * 2 + total_orders) // (2 * total_orders))
+            / 100 AS DECIMAL(18,2)) AS avg_order_value, last_order_date,
+       CAST(date_diff('day', CAST(last_order_date AS DATE), DATE '2025-01-01') AS INT) AS days_since,
+       top_category, latest_employee,
+       CAST(RANK() OVER (PARTITION BY country ORDER BY total_sales DESC) AS INT) AS country_rank,
+       CASE WHEN total_sales > 100000 THEN 'Platinum' WHEN total_sales > 50000 THEN 'Gold'
+            WHEN total_sales > 10000 THEN 'Silver' ELSE 'Bronze' END AS segment,
+       CASE WHEN days_since <= 90 THEN 'Active' WHEN days_since <= 180 THEN 'At Risk' ELSE 'Dormant' END AS status
+FROM cust c JOIN topcat USING (customer_code) JOIN latest USING (customer_code)
+"""
+
+_SUBTOTAL_SQL = """
+WITH sub AS (SELECT order_id,
+                    CAST(SUM(unit_price * quantity * (1 - CAST(discount AS DECIMAL(18,6)))) AS DECIMAL(38,4)) AS subtotal
+             FROM order_details GROUP BY order_id)
+"""
+
+ORDER_SUBTOTALS_SQL = _SUBTOTAL_SQL + """
+SELECT s.order_id, s.subtotal, o.shipped_date, (o.order_id IS NOT NULL AND o.shipped_date IS NOT NULL) AS in_summary
+FROM sub s LEFT JOIN purchase_orders o ON o.order_id = s.order_id
+"""
+
+LARGE_ORDERS_SQL = _SUBTOTAL_SQL + """
+SELECT o.order_id, s.subtotal AS sale_amount, a.company_name, o.shipped_date
+FROM purchase_orders o JOIN accounts a ON a.customer_code = o.customer_code JOIN sub s ON s.order_id = o.order_id
+WHERE s.subtotal > 2500 AND o.shipped_date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-12-31 00:00:00'
+"""
+
+PRODUCT_SALES_PERIOD_SQL = """
+WITH l AS (SELECT c.category_name, p.product_name, o.order_date, o.shipped_date,
+                  d.unit_price * d.quantity * (1 - CAST(d.discount AS DECIMAL(18,6))) AS sales
+           FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id
+           JOIN products p ON p.product_id = d.product_id JOIN categories c ON c.category_id = p.category_id),
+b AS (SELECT 'shipped' AS basis, * FROM l
+      WHERE shipped_date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-12-31 00:00:00'
+      UNION ALL
+      SELECT 'ordered', * FROM l
+      WHERE order_date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-12-31 00:00:00')
+SELECT basis, 'product' AS level, category_name, product_name, CAST(SUM(sales) AS DECIMAL(38,4)) AS sales
+FROM b GROUP BY ALL
+UNION ALL
+SELECT basis, 'category', category_name, NULL, CAST(SUM(sales) AS DECIMAL(38,4)) FROM b GROUP BY basis, category_name
+"""
+
+ACTIVE_CUSTOMERS_PERIOD_SQL = """
+SELECT customer_code, company_name, city, country FROM accounts a
+WHERE EXISTS (SELECT 1 FROM purchase_orders o WHERE o.customer_code = a.customer_code
+              AND o.order_date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-12-31 00:00:00')
+"""
+
+INVOICE_LINES_SQL = """
+SELECT o.order_id, a.customer_code, a.company_name, a.city, a.country, s.first_name || ' ' || s.last_name AS salesperson,
+       o.order_date, o.shipped_date, o.ship_via, o.freight, d.product_id, p.product_name, d.unit_price, d.quantity,
+       d.discount, CAST(d.unit_price * d.quantity * (1 - CAST(d.discount AS DECIMAL(18,6))) AS DECIMAL(38,4))
+FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id
+JOIN accounts a ON a.customer_code = o.customer_code JOIN staff s ON s.employee_id = o.employee_id
+JOIN products p ON p.product_id = d.product_id
+"""
+
+PRODUCT_LIST_SQL = """
+SELECT 'current' AS list, product_id, product_name, category_name, c.description, unit_price, units_in_stock, discontinued
+FROM products p JOIN categories c USING (category_id) WHERE discontinued = '0'
+UNION ALL
+SELECT 'by_category', product_id, product_name, category_name, c.description, unit_price, units_in_stock, discontinued
+FROM products p JOIN categories c USING (category_id) WHERE discontinued <> '1'
+"""
+
+PRODUCTS_ABOVE_AVERAGE_SQL = """
+SELECT product_id, product_name, unit_price FROM products WHERE unit_price > (SELECT AVG(unit_price) FROM products)
+"""
+
+CONTACT_DIRECTORY_SQL = """
+SELECT city, company_name, contact_name FROM accounts
+UNION
+SELECT city, company_name, contact_name FROM accounts_prev
+"""
+
+CUSTOMER_INFORMATION_SQL = """
+SELECT a.customer_code, a.company_name, a.contact_name FROM accounts a
+WHERE a.customer_code IN (SELECT customer_code FROM purchase_orders WHERE customer_code IS NOT NULL)
+"""
+
+FLAT_SALES_VIEW_SQL = """
+SELECT CAST(d.order_id AS VARCHAR) || '-' || CAST(d.product_id AS VARCHAR) AS id, o.order_id, o.order_date,
+       o.customer_code AS customer_id, 'USA' AS country, a.contact_name AS employee_last_name,
+       p.product_name AS product_category,
+       CAST(d.unit_price * d.quantity * (1 - CAST(d.discount AS DECIMAL(18,6))) AS DOUBLE) AS line_sales
+FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id
+JOIN accounts a ON a.customer_code = o.customer_code JOIN products p ON p.product_id = d.product_id
+"""
