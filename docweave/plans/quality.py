@@ -224,3 +224,217 @@ def compare_with_baseline(checks: DataFrame, baseline: DataFrame) -> DataFrame:
     """Checks that differ from stored baseline figures ``(check_name, expected)``."""
     joined = checks.join(baseline, "check_name", "full_outer")
     return joined.filter(~F.col("source_value").eqNullSafe(F.col("expected")))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, for tests.
+
+ROW_RULES_CHECK_SQL = """
+SELECT * FROM (
+  SELECT order_id, product_id, unit_price, quantity, discount,
+         list_filter([CASE WHEN order_id <= 0 THEN 'order_id_positive' END,
+                      CASE WHEN product_id <= 0 THEN 'product_id_positive' END,
+                      CASE WHEN unit_price IS NULL OR unit_price < 0 THEN 'unit_price_non_negative' END,
+                      CASE WHEN quantity <= 0 THEN 'quantity_positive' END,
+                      CASE WHEN discount < 0 OR discount > 1 THEN 'discount_range' END], lambda x: x IS NOT NULL) AS failed
+  FROM order_details) WHERE len(failed) > 0
+"""
+
+SCHEMA_RULES_CHECK_SQL = """
+WITH po AS (SELECT order_id, COUNT(*) OVER (PARTITION BY order_id) AS n FROM purchase_orders),
+od AS (SELECT *, COUNT(*) OVER (PARTITION BY order_id, product_id) AS n FROM order_details),
+ac AS (SELECT *, COUNT(*) OVER (PARTITION BY customer_code) AS n FROM accounts),
+pr AS (SELECT *, COUNT(*) OVER (PARTITION BY product_id) AS n FROM products)
+SELECT 'purchase_orders', 'pk(order_id)', COUNT(*), COUNT(*) FILTER (WHERE order_id IS NULL OR n > 1) FROM po
+UNION ALL SELECT 'order_details', 'pk(order_id, product_id)', COUNT(*),
+  COUNT(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL OR n > 1) FROM od
+UNION ALL SELECT 'order_details', 'not_null(unit_price)', COUNT(*), COUNT(*) FILTER (WHERE unit_price IS NULL) FROM od
+UNION ALL SELECT 'order_details', 'check(unit_price >= 0)', COUNT(*), COUNT(*) FILTER (WHERE unit_price < 0) FROM od
+UNION ALL SELECT 'order_details', 'check(quantity > 0)', COUNT(*), COUNT(*) FILTER (WHERE quantity <= 0) FROM od
+UNION ALL SELECT 'order_details', 'check(discount between 0 and 1)', COUNT(*),
+  COUNT(*) FILTER (WHERE NOT (discount BETWEEN 0 AND 1)) FROM od
+UNION ALL SELECT 'accounts', 'pk(customer_code)', COUNT(*), COUNT(*) FILTER (WHERE customer_code IS NULL OR n > 1) FROM ac
+UNION ALL SELECT 'accounts', 'length(company_name <= 40)', COUNT(*), COUNT(*) FILTER (WHERE length(company_name) > 40) FROM ac
+UNION ALL SELECT 'accounts', 'length(contact_name <= 30)', COUNT(*), COUNT(*) FILTER (WHERE length(contact_name) > 30) FROM ac
+UNION ALL SELECT 'products', 'pk(product_id)', COUNT(*), COUNT(*) FILTER (WHERE product_id IS NULL OR n > 1) FROM pr
+UNION ALL SELECT 'products', 'not_null(product_name)', COUNT(*), COUNT(*) FILTER (WHERE product_name IS NULL) FROM pr
+UNION ALL SELECT 'products', 'check(unit_price >= 0)', COUNT(*), COUNT(*) FILTER (WHERE unit_price < 0) FROM pr
+UNION ALL SELECT 'products', 'check(units_in_stock >= 0)', COUNT(*), COUNT(*) FILTER (WHERE units_in_stock < 0) FROM pr
+UNION ALL SELECT 'products', 'check(units_on_order >= 0)', COUNT(*), COUNT(*) FILTER (WHERE units_on_order < 0) FROM pr
+UNION ALL SELECT 'products', 'check(reorder_level >= 0)', COUNT(*), COUNT(*) FILTER (WHERE reorder_level < 0) FROM pr
+"""
+
+QUARANTINE_SPLIT_SQL = """
+WITH r AS (
+  SELECT list_filter([CASE WHEN d.order_id <= 0 THEN 'bad_order_id' END,
+                      CASE WHEN d.product_id <= 0 THEN 'bad_product_id' END,
+                      CASE WHEN d.unit_price IS NULL THEN 'missing_price' END,
+                      CASE WHEN d.unit_price < 0 THEN 'negative_price' END,
+                      CASE WHEN d.quantity <= 0 THEN 'bad_quantity' END,
+                      CASE WHEN d.discount < 0 OR d.discount > 1 THEN 'bad_discount' END,
+                      CASE WHEN NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.order_id = d.order_id)
+                           THEN 'orphan_order' END,
+                      CASE WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = d.product_id)
+                           THEN 'unknown_product' END], lambda x: x IS NOT NULL) AS reasons
+  FROM order_details d)
+SELECT 'attempted' AS metric, NULL AS reason, COUNT(*) AS rows FROM r
+UNION ALL SELECT 'loaded', NULL, COUNT(*) FILTER (WHERE len(reasons) = 0) FROM r
+UNION ALL SELECT 'rejected', NULL, COUNT(*) FILTER (WHERE len(reasons) > 0) FROM r
+UNION ALL SELECT 'rejected', reason, COUNT(*) FROM (SELECT unnest(reasons) AS reason FROM r) GROUP BY reason
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT 'order_details_pk' AS check_name, CAST(order_id AS VARCHAR) || '|' || CAST(product_id AS VARCHAR) AS key_text,
+       COUNT(*) AS rows, COUNT(DISTINCT (order_id, product_id, unit_price, quantity, discount)) AS distinct_rows
+FROM order_details WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'accounts_code_normalized', upper(trim(customer_code, ' ')), COUNT(*),
+       COUNT(DISTINCT (customer_code, company_name, contact_name, contact_title, city, country, created_at))
+FROM accounts WHERE customer_code IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'products_name', product_name, COUNT(*),
+       COUNT(DISTINCT (product_id, product_name, supplier_id, category_id, unit_price, units_in_stock, units_on_order,
+                       reorder_level, discontinued, catalog_xml))
+FROM products WHERE product_name IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'order_details.order_id -> purchase_orders.order_id', COUNT(*),
+       COUNT(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM purchase_orders WHERE order_id IS NOT NULL)),
+       COUNT(DISTINCT order_id) FILTER (WHERE order_id NOT IN (SELECT order_id FROM purchase_orders WHERE order_id IS NOT NULL))
+FROM order_details WHERE order_id IS NOT NULL
+UNION ALL
+SELECT 'order_details.product_id -> products.product_id', COUNT(*),
+       COUNT(*) FILTER (WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)),
+       COUNT(DISTINCT product_id) FILTER (WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL))
+FROM order_details WHERE product_id IS NOT NULL
+UNION ALL
+SELECT 'purchase_orders.customer_code -> accounts.customer_code', COUNT(*),
+       COUNT(*) FILTER (WHERE customer_code NOT IN (SELECT customer_code FROM accounts WHERE customer_code IS NOT NULL)),
+       COUNT(DISTINCT customer_code) FILTER (WHERE customer_code NOT IN (SELECT customer_code FROM accounts WHERE customer_code IS NOT NULL))
+FROM purchase_orders WHERE customer_code IS NOT NULL
+UNION ALL
+SELECT 'purchase_orders.employee_id -> staff.employee_id', COUNT(*),
+       COUNT(*) FILTER (WHERE employee_id NOT IN (SELECT employee_id FROM staff WHERE employee_id IS NOT NULL)),
+       COUNT(DISTINCT employee_id) FILTER (WHERE employee_id NOT IN (SELECT employee_id FROM staff WHERE employee_id IS NOT NULL))
+FROM purchase_orders WHERE employee_id IS NOT NULL
+UNION ALL
+SELECT 'products.category_id -> categories.category_id', COUNT(*),
+       COUNT(*) FILTER (WHERE category_id NOT IN (SELECT category_id FROM categories WHERE category_id IS NOT NULL)),
+       COUNT(DISTINCT category_id) FILTER (WHERE category_id NOT IN (SELECT category_id FROM categories WHERE category_id IS NOT NULL))
+FROM products WHERE category_id IS NOT NULL
+UNION ALL
+SELECT 'categories.parent_id -> categories.category_id', COUNT(*),
+       COUNT(*) FILTER (WHERE parent_id NOT IN (SELECT category_id FROM categories WHERE category_id IS NOT NULL)),
+       COUNT(DISTINCT parent_id) FILTER (WHERE parent_id NOT IN (SELECT category_id FROM categories WHERE category_id IS NOT NULL))
+FROM categories WHERE parent_id IS NOT NULL
+UNION ALL
+SELECT 'staff.reports_to -> staff.employee_id', COUNT(*),
+       COUNT(*) FILTER (WHERE reports_to NOT IN (SELECT employee_id FROM staff WHERE employee_id IS NOT NULL)),
+       COUNT(DISTINCT reports_to) FILTER (WHERE reports_to NOT IN (SELECT employee_id FROM staff WHERE employee_id IS NOT NULL))
+FROM staff WHERE reports_to IS NOT NULL
+"""
+
+LOSSINESS_REPORT_SQL = """
+SELECT 'purchase_orders.order_id', 'int', COUNT(order_id),
+       COUNT(*) FILTER (WHERE order_id IS NOT NULL AND TRY_CAST(order_id AS INT) IS NULL) FROM purchase_orders
+UNION ALL SELECT 'purchase_orders.order_date', 'date', COUNT(order_date),
+       COUNT(*) FILTER (WHERE CAST(CAST(order_date AS DATE) AS TIMESTAMP) <> order_date) FROM purchase_orders
+UNION ALL SELECT 'purchase_orders.freight', 'float', COUNT(freight),
+       COUNT(*) FILTER (WHERE TRY_CAST(CAST(freight AS FLOAT) AS DECIMAL(18,2)) IS DISTINCT FROM freight
+                        AND freight IS NOT NULL) FROM purchase_orders
+UNION ALL SELECT 'order_details.unit_price', 'double', COUNT(unit_price),
+       COUNT(*) FILTER (WHERE TRY_CAST(CAST(unit_price AS DOUBLE) AS DECIMAL(18,2)) IS DISTINCT FROM unit_price
+                        AND unit_price IS NOT NULL) FROM order_details
+UNION ALL SELECT 'order_details.quantity', 'int', COUNT(quantity),
+       COUNT(*) FILTER (WHERE quantity IS NOT NULL AND TRY_CAST(quantity AS INT) IS NULL) FROM order_details
+"""
+
+REQUIRED_FIELD_CONTRACT_SQL = """
+WITH d AS (
+  SELECT d.order_id, d.product_id, a.customer_code, d.unit_price, d.quantity, d.discount
+  FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id
+  JOIN accounts a ON a.customer_code = o.customer_code JOIN products p ON p.product_id = d.product_id)
+SELECT 'id', COUNT(*), COUNT(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL) FROM d
+UNION ALL SELECT 'orderId', COUNT(*), COUNT(*) FILTER (WHERE order_id IS NULL) FROM d
+UNION ALL SELECT 'customer.customerId', COUNT(*), COUNT(*) FILTER (WHERE customer_code IS NULL) FROM d
+UNION ALL SELECT 'product.productId', COUNT(*), COUNT(*) FILTER (WHERE product_id IS NULL) FROM d
+UNION ALL SELECT 'unitPrice', COUNT(*), COUNT(*) FILTER (WHERE unit_price IS NULL) FROM d
+UNION ALL SELECT 'quantity', COUNT(*), COUNT(*) FILTER (WHERE quantity IS NULL) FROM d
+UNION ALL SELECT 'discount', COUNT(*), COUNT(*) FILTER (WHERE discount IS NULL) FROM d
+UNION ALL SELECT 'lineSales', COUNT(*),
+  COUNT(*) FILTER (WHERE unit_price IS NULL OR quantity IS NULL OR discount IS NULL) FROM d
+"""
+
+JOIN_REPORT_SQL = """
+WITH p1 AS (SELECT 'order_details -> purchase_orders' AS join_name,
+              (SELECT COUNT(*) FROM order_details) AS left_rows, (SELECT COUNT(*) FROM purchase_orders) AS right_rows,
+              (SELECT COUNT(*) FROM order_details l JOIN purchase_orders r ON l.order_id = r.order_id) AS output_rows,
+              (SELECT COUNT(*) FROM order_details l WHERE NOT EXISTS
+                 (SELECT 1 FROM purchase_orders r WHERE r.order_id = l.order_id)) AS left_unmatched,
+              (SELECT COUNT(*) FROM purchase_orders r WHERE NOT EXISTS
+                 (SELECT 1 FROM order_details l WHERE r.order_id = l.order_id)) AS right_unmatched,
+              (SELECT COUNT(*) FROM (SELECT order_id FROM purchase_orders WHERE order_id IS NOT NULL
+                                     GROUP BY 1 HAVING COUNT(*) > 1)) AS right_dup_keys,
+              (SELECT COALESCE(MAX(n), 0) FROM (SELECT r.order_id, COUNT(*) AS n FROM purchase_orders r
+                 WHERE r.order_id IN (SELECT order_id FROM order_details) GROUP BY 1)) AS max_fanout),
+p2 AS (SELECT 'order_details -> products', (SELECT COUNT(*) FROM order_details), (SELECT COUNT(*) FROM products),
+              (SELECT COUNT(*) FROM order_details l JOIN products r ON l.product_id = r.product_id),
+              (SELECT COUNT(*) FROM order_details l WHERE NOT EXISTS
+                 (SELECT 1 FROM products r WHERE r.product_id = l.product_id)),
+              (SELECT COUNT(*) FROM products r WHERE NOT EXISTS
+                 (SELECT 1 FROM order_details l WHERE r.product_id = l.product_id)),
+              (SELECT COUNT(*) FROM (SELECT product_id FROM products WHERE product_id IS NOT NULL
+                                     GROUP BY 1 HAVING COUNT(*) > 1)),
+              (SELECT COALESCE(MAX(n), 0) FROM (SELECT r.product_id, COUNT(*) AS n FROM products r
+                 WHERE r.product_id IN (SELECT product_id FROM order_details) GROUP BY 1))),
+p3 AS (SELECT 'purchase_orders -> accounts', (SELECT COUNT(*) FROM purchase_orders), (SELECT COUNT(*) FROM accounts),
+              (SELECT COUNT(*) FROM purchase_orders l JOIN accounts r ON l.customer_code = r.customer_code),
+              (SELECT COUNT(*) FROM purchase_orders l WHERE NOT EXISTS
+                 (SELECT 1 FROM accounts r WHERE r.customer_code = l.customer_code)),
+              (SELECT COUNT(*) FROM accounts r WHERE NOT EXISTS
+                 (SELECT 1 FROM purchase_orders l WHERE r.customer_code = l.customer_code)),
+              (SELECT COUNT(*) FROM (SELECT customer_code FROM accounts WHERE customer_code IS NOT NULL
+                                     GROUP BY 1 HAVING COUNT(*) > 1)),
+              (SELECT COALESCE(MAX(n), 0) FROM (SELECT r.customer_code, COUNT(*) AS n FROM accounts r
+                 WHERE r.customer_code IN (SELECT customer_code FROM purchase_orders) GROUP BY 1))),
+p4 AS (SELECT 'purchase_orders -> staff', (SELECT COUNT(*) FROM purchase_orders), (SELECT COUNT(*) FROM staff),
+              (SELECT COUNT(*) FROM purchase_orders l JOIN staff r ON l.employee_id = r.employee_id),
+              (SELECT COUNT(*) FROM purchase_orders l WHERE NOT EXISTS
+                 (SELECT 1 FROM staff r WHERE r.employee_id = l.employee_id)),
+              (SELECT COUNT(*) FROM staff r WHERE NOT EXISTS
+                 (SELECT 1 FROM purchase_orders l WHERE r.employee_id = l.employee_id)),
+              (SELECT COUNT(*) FROM (SELECT employee_id FROM staff WHERE employee_id IS NOT NULL
+                                     GROUP BY 1 HAVING COUNT(*) > 1)),
+              (SELECT COALESCE(MAX(n), 0) FROM (SELECT r.employee_id, COUNT(*) AS n FROM staff r
+                 WHERE r.employee_id IN (SELECT employee_id FROM purchase_orders) GROUP BY 1)))
+SELECT * FROM p1 UNION ALL SELECT * FROM p2 UNION ALL SELECT * FROM p3 UNION ALL SELECT * FROM p4
+"""
+
+RECONCILE_BASELINE_SQL = """
+WITH docs AS (
+  SELECT d.order_id, o.order_date,
+         d.unit_price * d.quantity * (1 - CAST(d.discount AS DECIMAL(18,6))) AS sales
+  FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id
+  JOIN accounts a ON a.customer_code = o.customer_code JOIN products p ON p.product_id = d.product_id),
+src AS (
+  SELECT 'customers' AS check_name, CAST((SELECT COUNT(*) FROM accounts) AS VARCHAR) AS source_value
+  UNION ALL SELECT 'orders', CAST((SELECT COUNT(*) FROM purchase_orders) AS VARCHAR)
+  UNION ALL SELECT 'order_details', CAST((SELECT COUNT(*) FROM order_details) AS VARCHAR)
+  UNION ALL SELECT 'products', CAST((SELECT COUNT(*) FROM products) AS VARCHAR)
+  UNION ALL SELECT 'categories', CAST((SELECT COUNT(*) FROM categories) AS VARCHAR)
+  UNION ALL SELECT 'employees', CAST((SELECT COUNT(*) FROM staff) AS VARCHAR)
+  UNION ALL SELECT 'total_line_sales', CAST(CAST(ROUND((SELECT SUM(d.unit_price * d.quantity *
+      (1 - CAST(d.discount AS DECIMAL(18,6)))) FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id),
+      2) AS DECIMAL(38,2)) AS VARCHAR)
+  UNION ALL SELECT 'min_order_date', strftime((SELECT MIN(order_date) FROM purchase_orders), '%Y-%m-%d %H:%M:%S')
+  UNION ALL SELECT 'max_order_date', strftime((SELECT MAX(order_date) FROM purchase_orders), '%Y-%m-%d %H:%M:%S')),
+tgt AS (
+  SELECT 'orders' AS check_name, CAST((SELECT COUNT(DISTINCT order_id) FROM docs) AS VARCHAR) AS target_value
+  UNION ALL SELECT 'order_details', CAST((SELECT COUNT(*) FROM docs) AS VARCHAR)
+  UNION ALL SELECT 'total_line_sales', CAST(CAST(ROUND((SELECT SUM(sales) FROM docs), 2) AS DECIMAL(38,2)) AS VARCHAR)
+  UNION ALL SELECT 'min_order_date', strftime((SELECT MIN(order_date) FROM docs), '%Y-%m-%d %H:%M:%S')
+  UNION ALL SELECT 'max_order_date', strftime((SELECT MAX(order_date) FROM docs), '%Y-%m-%d %H:%M:%S'))
+SELECT check_name, source_value, target_value,
+       CASE WHEN target_value IS NULL THEN NULL ELSE source_value = target_value END AS matches
+FROM src LEFT JOIN tgt USING (check_name)
+"""
