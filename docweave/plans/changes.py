@@ -162,3 +162,131 @@ def parent_fanout_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.select(F.concat(F.col("order_id").cast("string"), F.lit(":"), F.col("product_id").cast("string"))
                         .alias("id"), "order_id", "product_id", "customer_code", "action", "company_name",
                         "contact_name", "country")
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, for tests.
+
+_ACC = "customer_code, company_name, contact_name, contact_title, city, country, created_at"
+
+ACCOUNT_UPSERT_SQL = """
+SELECT COALESCE(t.customer_code, i.customer_code),
+       CASE WHEN t.customer_code IS NOT NULL THEN t.company_name ELSE i.company_name END,
+       CASE WHEN i.customer_code IS NOT NULL THEN i.contact_name ELSE t.contact_name END,
+       CASE WHEN t.customer_code IS NOT NULL THEN t.contact_title ELSE i.contact_title END,
+       CASE WHEN i.customer_code IS NOT NULL THEN i.city ELSE t.city END,
+       CASE WHEN i.customer_code IS NOT NULL THEN i.country ELSE t.country END,
+       CASE WHEN t.customer_code IS NOT NULL THEN t.created_at ELSE i.created_at END,
+       CASE WHEN t.customer_code IS NOT NULL AND i.customer_code IS NOT NULL THEN 'updated'
+            WHEN i.customer_code IS NOT NULL THEN 'inserted' ELSE 'kept' END
+FROM accounts_prev t FULL OUTER JOIN accounts i ON t.customer_code = i.customer_code
+"""
+
+ACCOUNT_INSERT_IGNORE_SQL = f"""
+SELECT {_ACC}, 'kept' FROM accounts_prev
+UNION ALL
+SELECT {_ACC}, 'inserted' FROM accounts WHERE customer_code NOT IN (SELECT customer_code FROM accounts_prev)
+"""
+
+ACCOUNT_REPLACE_SQL = f"""
+SELECT {_ACC}, CASE WHEN customer_code IN (SELECT customer_code FROM accounts_prev) THEN 'replaced'
+                    ELSE 'inserted' END FROM accounts
+UNION ALL
+SELECT {_ACC}, 'kept' FROM accounts_prev WHERE customer_code NOT IN (SELECT customer_code FROM accounts)
+"""
+
+ACCOUNT_UPSERT_NULLSAFE_SQL = """
+SELECT t.customer_code, t.country, t.company_name, i.contact_name, t.contact_title, i.city, t.created_at, 'updated'
+FROM accounts_prev t JOIN accounts i
+  ON t.customer_code IS NOT DISTINCT FROM i.customer_code AND t.country IS NOT DISTINCT FROM i.country
+UNION ALL
+SELECT customer_code, country, company_name, contact_name, contact_title, city, created_at, 'inserted' FROM accounts i
+WHERE NOT EXISTS (SELECT 1 FROM accounts_prev t WHERE t.customer_code IS NOT DISTINCT FROM i.customer_code
+                  AND t.country IS NOT DISTINCT FROM i.country)
+UNION ALL
+SELECT customer_code, country, company_name, contact_name, contact_title, city, created_at, 'kept' FROM accounts_prev t
+WHERE NOT EXISTS (SELECT 1 FROM accounts i WHERE t.customer_code IS NOT DISTINCT FROM i.customer_code
+                  AND t.country IS NOT DISTINCT FROM i.country)
+"""
+
+CUSTOMER_KEY_ASSIGN_SQL = """
+WITH old AS (SELECT DISTINCT customer_code FROM accounts_prev),
+new AS (SELECT DISTINCT customer_code FROM accounts WHERE customer_code NOT IN (SELECT customer_code FROM old))
+SELECT customer_code, ROW_NUMBER() OVER (ORDER BY customer_code COLLATE C), false FROM old
+UNION ALL
+SELECT customer_code, (SELECT COUNT(*) FROM old) + ROW_NUMBER() OVER (ORDER BY customer_code COLLATE C), true FROM new
+"""
+
+FREIGHT_FIX_UPDATE_SQL = """
+SELECT order_id, customer_code, employee_id, order_date, shipped_date, ship_via,
+       CASE WHEN freight < 0 THEN CAST(0 AS DECIMAL(18,2)) ELSE freight END, ship_country, updated_at,
+       COALESCE(freight < 0, false)
+FROM purchase_orders
+"""
+
+BAD_LINE_DELETE_SQL = """
+SELECT * FROM order_details WHERE NOT COALESCE(quantity <= 0 OR unit_price < 0, false)
+"""
+
+_DIFF_SQL = """
+WITH d AS (
+  SELECT CASE WHEN o.customer_code IS NULL THEN 'added' WHEN n.customer_code IS NULL THEN 'removed'
+              WHEN (o.company_name, o.contact_name, o.contact_title, o.city, o.country, o.created_at)
+                   IS DISTINCT FROM (n.company_name, n.contact_name, n.contact_title, n.city, n.country, n.created_at)
+              THEN 'changed' END AS change,
+         CASE WHEN n.customer_code IS NULL THEN o ELSE n END AS r
+  FROM accounts_prev o FULL OUTER JOIN accounts n ON o.customer_code = n.customer_code)
+"""
+
+ACCOUNT_DIFF_SQL = _DIFF_SQL + """
+SELECT change, r.customer_code, r.company_name, r.contact_name, r.contact_title, r.city, r.country, r.created_at
+FROM d WHERE change IS NOT NULL
+"""
+
+DIFF_APPLY_SQL = _DIFF_SQL + f"""
+SELECT {_ACC}, 'kept' FROM accounts_prev
+WHERE customer_code NOT IN (SELECT r.customer_code FROM d WHERE change = 'changed')
+UNION ALL
+SELECT r.customer_code, r.company_name, r.contact_name, r.contact_title, r.city, r.country, r.created_at, change
+FROM d WHERE change IN ('changed', 'added')
+"""
+
+_VALID_EVENTS_SQL = """
+WITH ev AS (SELECT * FROM line_changes
+            WHERE op = 'delete' OR (op = 'upsert' AND json_valid(doc) AND json_type(doc::JSON) = 'OBJECT'))
+"""
+
+CHANGE_LATEST_STATE_SQL = _VALID_EVENTS_SQL + """
+SELECT doc_id, version, op = 'delete' AS deleted, CASE WHEN op = 'upsert' THEN doc END AS doc FROM ev
+QUALIFY ROW_NUMBER() OVER (PARTITION BY doc_id
+                           ORDER BY version DESC, (op = 'delete') DESC, doc COLLATE C DESC NULLS LAST) = 1
+"""
+
+SNAPSHOT_DELTA_EVENTS_SQL = _DIFF_SQL + """
+SELECT r.customer_code AS doc_id, CASE WHEN change = 'removed' THEN 'delete' ELSE 'upsert' END AS op,
+       CAST(20250101 AS BIGINT) AS version,
+       CASE WHEN change <> 'removed' THEN r.company_name END, CASE WHEN change <> 'removed' THEN r.contact_name END,
+       CASE WHEN change <> 'removed' THEN r.contact_title END, CASE WHEN change <> 'removed' THEN r.city END,
+       CASE WHEN change <> 'removed' THEN r.country END, CASE WHEN change <> 'removed' THEN r.created_at END
+FROM d WHERE change IS NOT NULL
+"""
+
+PARENT_FANOUT_REBUILD_SQL = _DIFF_SQL + """
+SELECT CAST(l.order_id AS VARCHAR) || ':' || CAST(l.product_id AS VARCHAR), l.order_id, l.product_id,
+       o.customer_code, CASE WHEN d.change = 'removed' THEN 'delete' ELSE 'reindex' END,
+       CASE WHEN d.change = 'changed' THEN d.r.company_name END, CASE WHEN d.change = 'changed' THEN d.r.contact_name END,
+       CASE WHEN d.change = 'changed' THEN d.r.country END
+FROM order_details l JOIN purchase_orders o ON o.order_id = l.order_id
+JOIN d ON d.r.customer_code = o.customer_code AND d.change IN ('changed', 'removed')
+WHERE l.product_id IN (SELECT product_id FROM products)
+"""
+
+CHANGE_CUTOVER_SQL = _VALID_EVENTS_SQL + """
+, x AS (SELECT MIN(version) AS v FROM line_changes WHERE source_ts >= TIMESTAMP '2025-02-01 00:00:00'),
+snap AS (SELECT DISTINCT CAST(d.order_id AS VARCHAR) || ':' || CAST(d.product_id AS VARCHAR) AS doc_id
+         FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id
+         JOIN accounts a ON a.customer_code = o.customer_code JOIN products p ON p.product_id = d.product_id),
+allv AS (SELECT doc_id, (SELECT v FROM x) AS version, false AS deleted, false AS event FROM snap
+         UNION ALL SELECT doc_id, version, op = 'delete', true FROM ev)
+SELECT doc_id, version, deleted, CASE WHEN event THEN 'change' ELSE 'snapshot' END FROM allv
+QUALIFY ROW_NUMBER() OVER (PARTITION BY doc_id ORDER BY version DESC, deleted DESC, event DESC) = 1
+"""
