@@ -17,6 +17,7 @@ Fields are names from an allow-list mapping to a column (scalar) or to an
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import re
 from functools import reduce
@@ -109,7 +110,8 @@ def date_math(expr: str, now: dt.datetime, upper: bool) -> dt.datetime:
         if unit in "yM":
             months = k * (12 if unit == "y" else 1)
             y, mo = divmod(t.month - 1 + months, 12)
-            t = t.replace(year=t.year + y, month=mo + 1)
+            last = calendar.monthrange(t.year + y, mo + 1)[1]
+            t = t.replace(year=t.year + y, month=mo + 1, day=min(t.day, last))
         else:
             t = t + dt.timedelta(**{_UNITS[unit] + "s": k})
     if m.group(2):

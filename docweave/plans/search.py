@@ -310,3 +310,208 @@ def function_score_search(spark: SparkSession, source_dir: str, query: str = "sm
         "order_id", "relevance", value.alias("value_factor"), decay.alias("decay"), weight.alias("weight"))
     out = out.withColumn("score", F.col("relevance") * F.col("value_factor") * F.col("decay") * F.col("weight"))
     return out.filter(F.col("score") >= min_score)
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, for tests.
+
+_DOCS_SQL = r"""
+WITH ord AS (
+  SELECT o.order_id, o.order_date, a.customer_code, a.company_name, a.country, s.employee_id AS emp_id,
+         s.last_name, s.title
+  FROM purchase_orders o JOIN accounts a ON a.customer_code = o.customer_code
+  LEFT JOIN staff s ON s.employee_id = o.employee_id),
+ln AS (
+  SELECT d.order_id, d.product_id, p.product_name, c.category_name, d.unit_price, d.quantity, d.discount,
+         d.unit_price * d.quantity * (1 - CAST(d.discount AS DECIMAL(18,6))) AS sales,
+         regexp_extract_all(lower(p.product_name), '[\p{L}\p{N}]+') AS toks
+  FROM order_details d JOIN products p ON p.product_id = d.product_id
+  LEFT JOIN categories c ON c.category_id = p.category_id),
+tot AS (SELECT order_id, CAST(round_even(SUM(sales), 2) AS DECIMAL(38,2)) AS total FROM ln GROUP BY 1),
+docs AS (SELECT ord.*, COALESCE(tot.total, CAST(0 AS DECIMAL(38,2))) AS total_amount
+         FROM ord LEFT JOIN tot USING (order_id))
+"""
+
+ORDER_DOCUMENTS_BUILD_SQL = _DOCS_SQL + """
+, arr AS (SELECT order_id, list({'product': {'productId': product_id, 'productName': product_name,
+                                              'categoryName': category_name},
+                                 'unitPrice': CAST(unit_price AS DOUBLE), 'quantity': quantity, 'discount': discount}
+                                ORDER BY product_id NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST,
+                                         discount NULLS FIRST) AS lines
+          FROM ln GROUP BY 1)
+SELECT CAST(o.order_id AS VARCHAR), o.order_id, o.order_date,
+       {'customerId': a.customer_code, 'companyName': a.company_name, 'contactName': a.contact_name,
+        'country': a.country},
+       {'employeeId': s.employee_id, 'firstName': s.first_name, 'lastName': s.last_name, 'title': s.title},
+       docs.total_amount, COALESCE(arr.lines, [])
+FROM purchase_orders o JOIN accounts a ON a.customer_code = o.customer_code
+LEFT JOIN staff s ON s.employee_id = o.employee_id
+JOIN docs ON docs.order_id = o.order_id LEFT JOIN arr ON arr.order_id = o.order_id
+"""
+
+TERM_SEARCH_SQL = _DOCS_SQL + """
+SELECT * FROM (
+  SELECT order_id, COALESCE(country = 'USA', false) AS by_country,
+         EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND category_name IN ('Soft Drinks', 'Cheese'))
+           AS by_category,
+         COALESCE(length(company_name) <= 256 AND company_name = 'Grand Central Provisions Group', false) AS by_company
+  FROM docs) WHERE by_country OR by_category OR by_company
+"""
+
+RANGE_DATE_SEARCH_SQL = _DOCS_SQL + """
+SELECT order_id, order_date, total_amount FROM docs
+WHERE order_date >= TIMESTAMP '2024-10-02 00:00:00' AND order_date <= TIMESTAMP '2024-12-31 23:59:59.999999'
+  AND total_amount BETWEEN 1000 AND 5000
+"""
+
+PREFIX_SEARCH_SQL = _DOCS_SQL + """
+SELECT * FROM (
+  SELECT order_id, COALESCE(starts_with(customer_code, 'AB'), false) AS by_customer,
+         EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id
+                 AND len(list_filter(toks, lambda t: starts_with(t, 'spar'))) > 0) AS by_product
+  FROM docs) WHERE by_customer OR by_product
+"""
+
+MISSING_FIELD_SEARCH_SQL = _DOCS_SQL + """
+SELECT * FROM (
+  SELECT order_id, emp_id IS NULL AS no_employee,
+         NOT EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id) AS no_lines, order_date IS NULL AS no_date
+  FROM docs) WHERE no_employee OR no_lines OR no_date
+"""
+
+BOOLEAN_CLAUSE_SEARCH_SQL = _DOCS_SQL + """
+SELECT order_id, country, total_amount, title FROM docs
+WHERE country = 'Germany' AND total_amount >= 500
+  AND (EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND category_name = 'Cheese')
+       OR EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND list_contains(toks, 'soda')))
+  AND NOT COALESCE(title = 'Sales Manager', false)
+"""
+
+MIN_SHOULD_MATCH_SEARCH_SQL = _DOCS_SQL + """
+SELECT order_id, CAST(m AS INT), m >= 3 FROM (
+  SELECT order_id,
+         CAST(COALESCE(country = 'USA', false) AS INT) + CAST(COALESCE(total_amount > 2000, false) AS INT)
+         + CAST(EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND category_name = 'Soft Drinks') AS INT)
+         + CAST(COALESCE(emp_id IN (2, 3, 4, 5, 6), false) AS INT) AS m
+  FROM docs) WHERE m >= 2
+"""
+
+NESTED_LINE_SEARCH_SQL = _DOCS_SQL + """
+SELECT * FROM (
+  SELECT order_id,
+         EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND product_id = 17 AND quantity >= 20
+                 AND discount > 0) AS nested_match,
+         EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND product_id = 17)
+         AND EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND quantity >= 20)
+         AND EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND discount > 0) AS flat_match
+  FROM docs) WHERE flat_match
+"""
+
+MATCH_SEARCH_SQL = _DOCS_SQL + """
+, t AS (SELECT order_id, unnest(toks) AS tok FROM ln)
+SELECT docs.order_id, CAST(COUNT(DISTINCT tok) AS INT) AS matched, COUNT(DISTINCT tok) = 2 AS all_terms
+FROM docs JOIN t ON t.order_id = docs.order_id WHERE tok IN ('smoked', 'salmon') GROUP BY docs.order_id
+"""
+
+PHRASE_SEARCH_SQL = _DOCS_SQL + """
+SELECT docs.order_id, CAST(COUNT(*) AS INT) AS hits
+FROM docs JOIN ln ON ln.order_id = docs.order_id
+WHERE contains(' ' || array_to_string(toks, ' ') || ' ', ' sea food platter ') GROUP BY docs.order_id
+"""
+
+SYNONYM_SEARCH_SQL = _DOCS_SQL + r"""
+, a AS (SELECT order_id,
+               string_split(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+                   ' ' || array_to_string(toks, '  ') || ' ',
+                   ' sea  food ', ' seafood ', 'g'), ' soda ', ' beverages ', 'g'), ' pop ', ' beverages ', 'g'),
+                   ' veggies ', ' produce ', 'g'), ' ') AS atoks
+        FROM ln)
+SELECT * FROM (
+  SELECT docs.order_id,
+         bool_or(list_contains(atoks, 'beverages')) AS beverages, bool_or(list_contains(atoks, 'seafood')) AS seafood,
+         bool_or(list_contains(atoks, 'produce')) AS produce
+  FROM docs JOIN a ON a.order_id = docs.order_id GROUP BY docs.order_id) WHERE beverages OR seafood OR produce
+"""
+
+KEYWORD_NORMALIZED_TERMS_SQL = """
+SELECT lower(a.country) AS key, COUNT(*) AS doc_count
+FROM purchase_orders o JOIN accounts a ON a.customer_code = o.customer_code
+WHERE a.country IS NOT NULL GROUP BY 1
+"""
+
+AUTOCOMPLETE_SEARCH_SQL = r"""
+WITH inputs(input) AS (VALUES ('spa'), ('sea fo'), ('CR'), ('käs')),
+itok AS (SELECT input, list_distinct(regexp_extract_all(lower(input), '[\p{L}\p{N}]+')) AS it FROM inputs),
+ptok AS (SELECT product_id, product_name, regexp_extract_all(lower(product_name), '[\p{L}\p{N}]+') AS pt
+         FROM products)
+SELECT input, product_id, product_name FROM itok, ptok
+WHERE len(it) > 0 AND len(list_filter(it, lambda w: length(w) <= 20
+                          AND len(list_filter(pt, lambda p: starts_with(p, w))) > 0)) = len(it)
+"""
+
+RELEVANCE_RANK_SQL = _DOCS_SQL + """
+, dt AS (SELECT order_id, flatten(list(toks)) AS toks FROM ln GROUP BY 1),
+d AS (SELECT dt.order_id, toks, len(toks) AS dl FROM dt JOIN docs ON docs.order_id = dt.order_id),
+q(t) AS (VALUES ('smoked'), ('salmon'), ('soda')),
+stats AS (SELECT COUNT(*) AS n_docs, AVG(dl) AS avgdl FROM d),
+df AS (SELECT t, COUNT(*) FILTER (WHERE list_contains(toks, t)) AS n FROM d, q GROUP BY t),
+tf AS (SELECT order_id, dl, t, len(list_filter(toks, lambda x: x = t)) AS f FROM d, q),
+sc AS (SELECT order_id, SUM(ln(1 + (n_docs - n + 0.5) / (n + 0.5)) * f * 2.2
+                        / (f + 1.2 * (1 - 0.75 + 0.75 * dl / avgdl))) AS score
+       FROM tf JOIN df USING (t), stats GROUP BY order_id)
+SELECT order_id, score, CAST(ROW_NUMBER() OVER (ORDER BY score DESC, order_id) AS INT) AS rank
+FROM sc WHERE score > 0 QUALIFY rank <= 100
+"""
+
+FUZZY_SEARCH_SQL = r"""
+WITH q(query, k) AS (VALUES ('chedar', 2), ('salmn', 1), ('brei', 1), ('ok', 0)),
+t AS (SELECT DISTINCT product_id, unnest(regexp_extract_all(lower(product_name), '[\p{L}\p{N}]+')) AS token
+      FROM products),
+m AS (SELECT query, product_id, token, damerau_levenshtein(query, token) AS distance FROM q, t
+      WHERE damerau_levenshtein(query, token) <= k)
+SELECT query, product_id, token, CAST(distance AS INT) FROM m
+QUALIFY ROW_NUMBER() OVER (PARTITION BY query, product_id ORDER BY distance, token COLLATE C) = 1
+"""
+
+MULTI_FIELD_SEARCH_SQL = _DOCS_SQL + r"""
+, dt AS (SELECT order_id, flatten(list(toks)) AS p FROM ln GROUP BY 1),
+d AS (SELECT docs.order_id, COALESCE(dt.p, []) AS p,
+             COALESCE(regexp_extract_all(lower(docs.company_name), '[\p{L}\p{N}]+'), []) AS c
+      FROM docs LEFT JOIN dt ON dt.order_id = docs.order_id)
+SELECT order_id, list_contains(p, 'crab'), list_contains(c, 'crab'),
+       len(list_filter(list_concat(p, c), lambda w: damerau_levenshtein(w, 'provisons') <= 1)) > 0
+FROM d WHERE (list_contains(p, 'crab') OR list_contains(c, 'crab'))
+  AND NOT list_contains(p, 'spicy') AND NOT list_contains(c, 'spicy')
+"""
+
+SEARCH_REQUEST_SQL_SQL = r"""
+WITH l AS (
+  SELECT d.order_id, d.product_id, d.quantity, d.unit_price, o.customer_code, a.country, s.last_name,
+         c.category_name, CAST(d.unit_price * d.quantity * (1 - CAST(d.discount AS DECIMAL(18,6))) AS DOUBLE) AS ls
+  FROM order_details d JOIN purchase_orders o ON o.order_id = d.order_id
+  JOIN accounts a ON a.customer_code = o.customer_code JOIN products p ON p.product_id = d.product_id
+  LEFT JOIN staff s ON s.employee_id = o.employee_id LEFT JOIN categories c ON c.category_id = p.category_id),
+n AS (SELECT last_name AS v FROM staff WHERE employee_id = 7)
+SELECT order_id, product_id, customer_code, country, last_name, category_name, ls FROM l
+WHERE country IN ('USA', 'Germany', 'France') AND ls BETWEEN 1000 AND 5000 AND NOT (category_name = 'Cheese')
+  AND (lower(customer_code) LIKE 'a%' OR contains(lower(last_name), lower((SELECT v FROM n))))
+ORDER BY order_id, product_id, quantity, unit_price LIMIT 50
+"""
+
+SEARCH_REQUEST_SQL = _DOCS_SQL + r"""
+, n AS (SELECT regexp_extract_all(lower(last_name), '[\p{L}\p{N}]+') AS q FROM staff WHERE employee_id = 7),
+hits AS (
+  SELECT order_id FROM docs
+  WHERE country IN ('USA', 'Germany', 'France')
+    AND EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND sales > 1000)
+    AND EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND sales < 5000)
+    AND NOT EXISTS (SELECT 1 FROM ln WHERE ln.order_id = docs.order_id AND category_name = 'Cheese')
+    AND (COALESCE(starts_with(customer_code, 'A'), false)
+         OR COALESCE(contains(' ' || array_to_string(regexp_extract_all(lower(last_name), '[\p{L}\p{N}]+'), ' ') || ' ',
+                              ' ' || array_to_string((SELECT q FROM n), ' ') || ' '), false))
+  ORDER BY order_id LIMIT 50),
+ranked AS (SELECT ln.*, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY product_id NULLS FIRST,
+                  quantity NULLS FIRST, unit_price NULLS FIRST, discount NULLS FIRST) - 1 AS line_index FROM ln)
+SELECT docs.order_id, CAST(line_index AS INT), docs.order_date, docs.customer_code, docs.country, docs.last_name,
+       ranked.category_name, CAST(ranked.sales AS DOUBLE)
+FROM hits JOIN docs USING (order_id) JOIN ranked ON ranked.order_id = docs.order_id
+"""
