@@ -68,3 +68,20 @@ JOIN products p ON p.product_id = d.product_id
 LEFT JOIN staff s ON s.employee_id = o.employee_id
 LEFT JOIN categories c ON c.category_id = p.category_id
 """
+
+FLATTEN_ORDER_DOCUMENTS_SQL = """
+WITH docs AS (
+  SELECT file_name, line_no, CAST(line AS JSON) AS j FROM export_lines
+  WHERE json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'
+    AND NOT list_contains(json_keys(CAST(line AS JSON)), 'index')
+    AND json_type(CAST(line AS JSON), '$.lines') = 'ARRAY'),
+el AS (SELECT file_name, line_no, j, i, json_extract(j, '$.lines[' || i || ']') AS e
+       FROM docs, range(CAST(json_array_length(j, '$.lines') AS BIGINT)) r(i))
+SELECT file_name, line_no, CAST(i AS INT) AS line_index,
+       COALESCE(TRY_CAST(j->>'$.id' AS BIGINT), 0) AS order_id, TRY_CAST(j->>'$.orderDate' AS TIMESTAMP),
+       j->>'$.customer.customerId', j->>'$.customer.country',
+       TRY_CAST(e->>'$.product.productId' AS BIGINT), e->>'$.product.productName', e->>'$.product.categoryName',
+       TRY_CAST(e->>'$.unitPrice' AS DOUBLE), TRY_CAST(e->>'$.quantity' AS BIGINT), TRY_CAST(e->>'$.discount' AS DOUBLE),
+       TRY_CAST(e->>'$.unitPrice' AS DOUBLE) * TRY_CAST(e->>'$.quantity' AS BIGINT) * (1 - TRY_CAST(e->>'$.discount' AS DOUBLE))
+FROM el
+"""
