@@ -15,14 +15,15 @@ position in a sort, so they use this helper instead:
 4. A window over that small table turns counts into offsets; a join brings
    the offsets back and ``offset + (index - first index)`` is the position.
 
-Weighted prefix sums (bytes before a row) add one running-sum window within
-each tagged partition.
+Weighted prefix sums (bytes before a row) add one running sum streamed through
+each tagged partition in Arrow batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docweave.session import ensure_checkpoint_dir
 
@@ -72,23 +73,58 @@ def with_rank(df: DataFrame, order_by: list, tie_cols: list[str], partition_by:
     return numbered.join(firsts, cond, "inner").select(numbered["*"], firsts[name]).drop(row_number)
 
 
+def _running_sums(weights: list[str], outputs: list[str]):
+    """Per-partition running sums (of earlier rows) in Arrow batches, carried across batches in order."""
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        carry = [0] * len(weights)
+        for batch in batches:
+            cols = list(batch.columns)
+            names = list(batch.schema.names)
+            for i, (w, out) in enumerate(zip(weights, outputs)):
+                values = batch.column(w).cast(pa.int64())
+                before = pc.add(pc.subtract(pc.cumulative_sum(values), values), pa.scalar(carry[i], pa.int64()))
+                carry[i] += pc.sum(values).as_py() or 0
+                cols.append(before)
+                names.append(out)
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+    return run
+
+
+def tag_sorted(df: DataFrame, order_by: list) -> DataFrame:
+    """Range-partition and sort ``df``, tag partition id and in-partition index, and checkpoint it."""
+    return _tagged(df, [_as_sort(c) for c in order_by])
+
+
 def with_weights_before(df: DataFrame, order_by: list, weights: dict[str, Column],
                         row_number: str | None = None) -> DataFrame:
     """Add, for each named weight, its sum over all earlier rows in the global ``order_by`` order.
 
     ``weights`` maps output names to non-null integer columns.  Optionally also
-    adds the global 1-based row number.  The in-partition running sums are a
-    window over the tagged partition (JVM side); the per-partition offsets come
-    from a table with one row per partition, broadcast back.
+    adds the global 1-based row number.
     """
-    sort_cols = [_as_sort(c) for c in order_by]
     names = list(weights)
     wcols = [f"__w{i}" for i in range(len(names))]
-    tagged = _tagged(df.select("*", *[weights[n].cast("long").alias(w) for n, w in zip(names, wcols)]),
-                     sort_cols)
-    before = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.select("*", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"__lb{i}")
-                                 for i, w in enumerate(wcols)])
+    tagged = tag_sorted(df.select("*", *[weights[n].cast("long").alias(w) for n, w in zip(names, wcols)]),
+                        order_by)
+    return weights_before_tagged(tagged, df.columns, dict(zip(names, wcols)), row_number)
+
+
+def weights_before_tagged(tagged: DataFrame, columns: list[str], weights: dict[str, str],
+                          row_number: str | None = None) -> DataFrame:
+    """Prefix sums over a frame from ``tag_sorted``: ``weights`` maps output names to its integer columns.
+
+    The in-partition running sums stream through each tagged partition in Arrow
+    batches (vectorized, no shuffle); the per-partition offsets come from a
+    table with one row per partition, broadcast back.
+    """
+    names = list(weights)
+    wcols = [weights[n] for n in names]
+    local_cols = [f"__lb{i}" for i in range(len(wcols))]
+    schema = T.StructType(tagged.schema.fields + [T.StructField(c, T.LongType(), False) for c in local_cols])
+    local = tagged.mapInArrow(_running_sums(wcols, local_cols), schema)
     stats = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_IDX).alias("__first"),
                                      *[F.sum(w).alias(f"__t{i}") for i, w in enumerate(wcols)])
     win = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -98,7 +134,7 @@ def with_weights_before(df: DataFrame, order_by: list, weights: dict[str, Column
     # One row per partition of the sort: bounded by the partition count.
     stats = F.broadcast(stats.drop("__n", *[f"__t{i}" for i in range(len(wcols))]))
     out = local.join(stats, local[_PID] == stats[_PID], "inner")
-    cols = [local[c] for c in df.columns]
+    cols = [local[c] for c in columns]
     cols += [(stats[f"__ob{i}"] + local[f"__lb{i}"]).alias(n) for i, n in enumerate(names)]
     if row_number:
         cols.append((stats["__nb"] + (local[_IDX] - stats["__first"]) + 1).alias(row_number))

@@ -13,26 +13,39 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docweave.session import ensure_checkpoint_dir
+
 K1, B = 1.2, 0.75
 
 
-def bm25(docs: DataFrame, tokens_col: str, query: list[str], k1: float = K1, b: float = B) -> DataFrame:
-    """Add ``score``: BM25 of each document's tokens against the distinct query tokens."""
+def bm25(docs: DataFrame, tokens_col: str, query: list[str], k1: float = K1, b: float = B,
+         keep: list[str] | None = None) -> DataFrame:
+    """``score``: BM25 of each document's tokens against the distinct query tokens.
+
+    Documents are reduced first to their length and the frequency of each query
+    token, a narrow table that is checkpointed; the collection statistics pass
+    and the scoring pass both read it, so the documents are built once.
+    Returns ``keep`` columns (default all but the tokens), the counts and ``score``.
+    """
     q = list(dict.fromkeys(query))
     toks = F.col(tokens_col)
-    tf = {t: F.size(F.filter(toks, _equals(t))) for t in q}
-    stats = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size(toks)).alias("avgdl"),
-                     *[F.count_if(F.array_contains(toks, t)).alias(f"df{i}") for i, t in enumerate(q)]).first()
+    keep = keep if keep is not None else [c for c in docs.columns if c != tokens_col]
+    ensure_checkpoint_dir(docs.sparkSession)
+    slim = docs.select(*keep, F.size(toks).alias("dl"),
+                       *[F.size(F.filter(toks, _equals(t))).alias(f"tf{i}") for i, t in enumerate(q)]
+                       ).checkpoint(eager=True)
+    stats = slim.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"),
+                     *[F.count_if(F.col(f"tf{i}") > 0).alias(f"df{i}") for i in range(len(q))]).first()
     n_docs, avgdl = stats["n_docs"], stats["avgdl"] or 0.0
     score = F.lit(0.0)
-    dl = F.size(toks).cast("double")
-    for i, t in enumerate(q):
+    dl = F.col("dl").cast("double")
+    for i in range(len(q)):
         n = stats[f"df{i}"]
         idf = math.log(1 + (n_docs - n + 0.5) / (n + 0.5))
-        f = tf[t].cast("double")
+        f = F.col(f"tf{i}").cast("double")
         norm = (1 - b + b * dl / F.lit(avgdl)) if avgdl else F.lit(1.0)
         score = score + F.lit(idf) * f * (k1 + 1) / (f + F.lit(k1) * norm)
-    return docs.withColumn("score", score)
+    return slim.withColumn("score", score)
 
 
 def _equals(value: str):
