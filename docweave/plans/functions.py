@@ -10,7 +10,6 @@ case-insensitive, and a null predicate drops the row with or without ``NOT``.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

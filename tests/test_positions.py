@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from docweave.operators import positions as P
 
-from tests.conftest import spark_rows
+
 
 rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-3, 3), st.integers(0, 50)),
                          min_size=0, max_size=60)
