@@ -3,6 +3,8 @@ import json
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docweave.functions import jsonmap
@@ -225,3 +227,21 @@ def test_lineage_audit_confirms_the_declared_sources(spark, tiny):
     assert {r["verdict"] for r in rows} == {"confirmed"}
     declared = {(f.target, s) for f in docs.order_line_spec().fields for s in f.sources}
     assert {(r["field"], r["declared_sources"]) for r in rows} == declared
+
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(sizes=st.lists(st.integers(1, 400), min_size=1, max_size=40), budget=st.integers(50, 600))
+def test_chunks_keep_order_pairs_and_budget(spark, sizes, budget):
+    pairs = spark.createDataFrame([(i, "a", "x" * (n - 3 if n > 3 else 0)) for i, n in enumerate(sizes)],
+                                  "k int, action string, source string").withColumn(
+        "pair_bytes", (F.octet_length("action") + F.octet_length("source") + 2).cast("long")).repartition(4)
+    rows = sorted(bulk.assign_chunks(pairs, ["k"], budget=budget).select("k", "chunk", "pair_bytes").collect())
+    assert [r["k"] for r in rows] == list(range(len(sizes)))
+    chunks = [r["chunk"] for r in rows]
+    assert chunks == sorted(chunks) and sorted(set(chunks)) == list(range(len(set(chunks))))
+    totals = {}
+    for r in rows:
+        totals.setdefault(r["chunk"], []).append(r["pair_bytes"])
+    for members in totals.values():
+        assert sum(members) <= budget or len(members) == 1
