@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.functions import jsonmap
+from docweave.functions.clock import wall_clock
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -127,7 +128,7 @@ def retention_state(events: DataFrame, retention_hours: int = RETENTION_HOURS) -
                .sortWithinPartitions("doc_id", "arrived_at", "version", F.col("__del").desc()))
     per_id = ordered.mapInPandas(lambda it: _replay(it, retention), _RETENTION_SCHEMA)
     last_arrival = events.agg(F.max("arrived_at")).first()[0]
-    alive = ~(F.col("deleted") & (F.col("tombstone_expires") < F.lit(last_arrival).cast("timestamp_ntz")))
+    alive = ~(F.col("deleted") & (F.col("tombstone_expires") < wall_clock(last_arrival)))
     return per_id.filter(F.coalesce(alive, F.lit(True))).select("doc_id", "version", "deleted", "resurrected")
 
 

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docweave.functions.clock import seconds_between
 from docweave.session import ensure_checkpoint_dir
 
 K1, B = 1.2, 0.75
@@ -74,7 +75,7 @@ def exp_decay(ts: Column, origin: Column, scale_days: float, decay: float = 0.5,
 
     A document without the date is not penalized (factor 1).
     """
-    days = F.abs(F.timestamp_diff("SECOND", ts, origin).cast("double") / 86400.0)
+    days = F.abs(seconds_between(ts, origin).cast("double") / 86400.0)
     dist = F.greatest(days - F.lit(offset_days), F.lit(0.0))
     return F.when(ts.isNull(), F.lit(1.0)).otherwise(F.exp(F.lit(math.log(decay) / scale_days) * dist))
 

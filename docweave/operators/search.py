@@ -26,6 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docweave.functions import text
+from docweave.functions.clock import wall_clock
 
 
 
@@ -144,6 +145,11 @@ class RequestError(ValueError):
     """A request names unknown fields or uses unsupported operators; every problem is listed."""
 
 
+def _value(v) -> Column:
+    """A literal; naive datetimes become wall-clock timestamps, independent of time zones."""
+    return wall_clock(v) if isinstance(v, dt.datetime) else F.lit(v)
+
+
 def _escape_like(value: str) -> str:
     return value.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
 
@@ -189,7 +195,7 @@ def compile_request(request, fields: dict, profile: str = "search") -> Column:
             _, name, value = node
             if value is None:
                 return ~on_field(name, lambda c: c.isNotNull())
-            return on_field(name, lambda c: c == F.lit(value))
+            return on_field(name, lambda c: c == _value(value))
         if op == "terms":
             _, name, values = node
             if not values:
@@ -201,12 +207,12 @@ def compile_request(request, fields: dict, profile: str = "search") -> Column:
             if profile == "search":
                 preds = []
                 if lo is not None:
-                    preds.append(on_field(name, lambda c: c > F.lit(lo)))
+                    preds.append(on_field(name, lambda c: c > _value(lo)))
                 if hi is not None:
-                    preds.append(on_field(name, lambda c: c < F.lit(hi)))
+                    preds.append(on_field(name, lambda c: c < _value(hi)))
                 return all_of(preds)
-            return on_field(name, lambda c: c.between(F.lit(lo), F.lit(hi)) if lo is not None and hi is not None
-                            else (c >= F.lit(lo) if lo is not None else c <= F.lit(hi)))
+            return on_field(name, lambda c: c.between(_value(lo), _value(hi)) if lo is not None and hi is not None
+                            else (c >= _value(lo) if lo is not None else c <= _value(hi)))
         if op == "prefix":
             _, name, value = node
             if profile == "search":

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.functions.clock import epoch_seconds
 from docweave.sources.tables import Sources
 
 
@@ -104,8 +105,8 @@ def order_value_functions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.date_add(day, 30).alias("due_date"), F.add_months(day, 1).alias("next_month"),
         F.last_day(day).alias("month_end"), F.next_day(day, "Mon").alias("next_monday"),
         F.datediff(s, d).alias("days_to_ship"),
-        F.unix_seconds(d.cast("timestamp")).alias("epoch_seconds"),
-        (F.unix_seconds(d.cast("timestamp")) / 86400.0 + 2440587.5).alias("julian_day"),
+        epoch_seconds(d).alias("epoch_seconds"),
+        (epoch_seconds(d) / 86400.0 + 2440587.5).alias("julian_day"),
         F.date_format(d, "yyyy/MM/dd HH:mm").alias("order_stamp"),
         F.col("ship_country").try_cast("int").alias("ship_country_as_int"),
         F.typeof(freight).alias("freight_type"))

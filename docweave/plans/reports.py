@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.functions.clock import epoch_micros
 from docweave.functions.money import exact_line_sales, round_half_up
 from docweave.operators import documents as docs
 from docweave.operators.positions import with_rank
@@ -23,17 +24,13 @@ def _ts(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _micros_since_epoch(c: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _ts("1970-01-01 00:00:00"), c)
-
-
 def customer_360_frame(src: Sources, as_of: str = AS_OF) -> DataFrame:
     """Per-customer profile: orders, sales, recency, top category, latest employee, rank, segment, status."""
     lines = docs.order_lines(src, staff="inner", categories="inner").withColumn(
         "line_sales", round_half_up(exact_line_sales(), 2, "decimal(38,2)"))
     name = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
     # Latest order first, then the smaller employee name.
-    latest_key = F.struct(F.coalesce(F.lit(0) - _micros_since_epoch(F.col("order_date")),
+    latest_key = F.struct(F.coalesce(F.lit(0) - epoch_micros(F.col("order_date")),
                                      F.lit(2 ** 62).cast("bigint")).alias("k"), name.alias("name"))
     per_customer = lines.groupBy("customer_code", "company_name", "country").agg(
         F.count_distinct("order_id").alias("total_orders"),

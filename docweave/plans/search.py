@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions import text
+from docweave.functions.clock import wall_clock
 from docweave.functions.money import exact_line_sales
 from docweave.operators import documents as docs
 from docweave.operators import scoring
@@ -122,8 +123,7 @@ def range_date_search(spark: SparkSession, source_dir: str) -> DataFrame:
     lo = s.date_math("now-90d/d", RANGE_AS_OF, upper=False)
     hi = s.date_math("now/d", RANGE_AS_OF, upper=True)
     d = _documents(spark, source_dir)
-    when = s.leaf((F.col("order_date") >= F.lit(lo).cast("timestamp_ntz"))
-                  & (F.col("order_date") <= F.lit(hi).cast("timestamp_ntz")))
+    when = s.leaf((F.col("order_date") >= wall_clock(lo)) & (F.col("order_date") <= wall_clock(hi)))
     amount = s.leaf(F.col("total_amount").between(1000, 5000))
     return d.filter(when & amount).select("order_id", "order_date", "total_amount")
 
@@ -304,7 +304,7 @@ def function_score_search(spark: SparkSession, source_dir: str, query: str = "sm
         _name_tokens().alias("toks"))
     scored = scoring.bm25(d, "toks", text.query_tokens(query)).withColumnRenamed("score", "relevance")
     value = scoring.field_value_factor(F.col("total_amount"), 0.001, "log1p")
-    decay = scoring.exp_decay(F.col("order_date"), F.lit(SCORE_AS_OF).cast("timestamp_ntz"), 365.0, 0.5)
+    decay = scoring.exp_decay(F.col("order_date"), wall_clock(SCORE_AS_OF), 365.0, 0.5)
     weight = scoring.filter_weight(F.col("country") == "USA", 2.0)
     out = scored.filter(F.col("relevance") > 0).select(
         "order_id", "relevance", value.alias("value_factor"), decay.alias("decay"), weight.alias("weight"))
