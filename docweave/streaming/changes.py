@@ -3,11 +3,11 @@
 A file stream of change events (declared schema, a bounded number of files per
 micro-batch) runs ``foreachBatch``: each batch is validated, its rejected
 events go to a quarantine folder, and the batch's own reduction (one winning
-event per id) is written as a delta under ``state/epoch=N``.  The state of an
+event per id) is appended as a delta under ``state/epoch=N``.  The state of an
 id is the maximum of its deltas, so reading the state folds all deltas with the
-same order-free, idempotent maximum the batch job uses.  Writing a delta
-overwrites that epoch's folder, so a replayed micro-batch (after a restart from
-the checkpoint) writes the same rows again.  No watermark is used: late events
+same order-free, idempotent maximum the batch job uses; a replayed micro-batch
+(after a restart from the checkpoint) only appends a duplicate delta, which the
+maximum ignores, and nothing written earlier is ever deleted.  No watermark is used: late events
 must still be compared by version, never dropped by event time.
 
 Each micro-batch writes only its own delta, so its cost grows with the batch,
@@ -27,8 +27,8 @@ from docweave.sources.tables import SCHEMAS
 def _batch_writer(state_path: str, quarantine_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         valid, rejected = cdc.split_events(batch)
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
-        cdc.latest_state(valid).write.mode("overwrite").parquet(f"{state_path}/epoch={epoch_id}")
+        rejected.write.mode("append").parquet(f"{quarantine_path}/epoch={epoch_id}")
+        cdc.latest_state(valid).write.mode("append").parquet(f"{state_path}/epoch={epoch_id}")
     return write
 
 
@@ -51,6 +51,11 @@ def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     return cdc.latest_state(deltas)
 
 
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Rejected events, each once, however often its micro-batch was replayed."""
+    return spark.read.parquet(quarantine_path).drop("epoch").distinct()
+
+
 def compact_state(spark: SparkSession, state_path: str, out_path: str) -> DataFrame:
     """Fold all deltas into one snapshot at ``out_path`` and return it."""
     read_state(spark, state_path).write.mode("errorifexists").parquet(out_path)
