@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 from docweave.session import ensure_checkpoint_dir
 
 _PID, _IDX = "__pid", "__idx"
+# Columns that ``tag_sorted`` adds; keep them in any projection passed to ``weights_before_tagged``.
+TAG_COLUMNS = (_PID, _IDX)
 
 
 def _tagged(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
