@@ -69,6 +69,17 @@ def applied_counts(changes: DataFrame, parts: tuple[str, ...]) -> DataFrame:
     return wanted.join(counts, "change", "left").select("change", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
+def insert(target: DataFrame, rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Append ``rows`` (only ``columns`` of them when given; the others stay null) to ``target``."""
+    picked = rows.select(*(columns or rows.columns))
+    return target.unionByName(picked, allowMissingColumns=True).select(*target.columns)
+
+
+def output(next_state: DataFrame, actions: tuple[str, ...], columns: list[str], action_col: str = "action") -> DataFrame:
+    """The chosen columns of rows a write inserted or updated, as returned to the caller."""
+    return next_state.filter(F.col(action_col).isin(*actions)).select(*columns)
+
+
 def upsert(target: DataFrame, incoming: DataFrame, keys: list[str], update: list[str],
            null_safe: bool = False) -> DataFrame:
     """Insert new keys; on a key conflict take only ``update`` columns from incoming (nulls overwrite).

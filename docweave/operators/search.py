@@ -57,6 +57,19 @@ def any_element(array: Column, pred) -> Column:
     return leaf(F.exists(array, lambda e: leaf(pred(e))))
 
 
+def xor(a: Column, b: Column) -> Column:
+    """Exactly one of two search leaves holds."""
+    return leaf(a) != leaf(b)
+
+
+def nand(a: Column, b: Column) -> Column:
+    return ~(leaf(a) & leaf(b))
+
+
+def implies(a: Column, b: Column) -> Column:
+    return ~leaf(a) | leaf(b)
+
+
 def clauses(must=(), filter=(), should=(), must_not=(), minimum_should_match: int | None = None) -> Column:
     """Boolean query: all must and filter clauses, at least one (or N) should, no must_not."""
     out = all_of(list(must) + list(filter))
