@@ -168,7 +168,7 @@ def _brute_scan(rows):
         if kind == "double":
             return isinstance(v, (int, float)) and not isinstance(v, bool)
         if kind == "date":
-            return isinstance(v, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?", v)
+            return isinstance(v, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}", v)
         return isinstance(v, bool)
 
     def walk(obj, tree, prefix, unknown, bad):
