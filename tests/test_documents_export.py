@@ -245,3 +245,22 @@ def test_chunks_keep_order_pairs_and_budget(spark, sizes, budget):
         totals.setdefault(r["chunk"], []).append(r["pair_bytes"])
     for members in totals.values():
         assert sum(members) <= budget or len(members) == 1
+
+
+def test_exported_files_read_back_validate_and_load(spark, tiny):
+    from docweave.sources.bulk_files import read_bulk_files
+
+    src = Sources(spark, tiny)
+    out = run_folder(spark, "round-trip")
+    assigned = X.export_order_lines(src, out, budget=30_000)
+    lines = read_bulk_files(spark, f"{out}/chunks")
+    report = X.bulk.validate_files(lines, docs.order_line_spec().mapping_tree()).collect()
+    total = assigned.count()
+    assert sum(r["loaded"] for r in report) == total
+    assert all(r["pairs"] == r["loaded"] and r["leftover"] == 0 for r in report)
+    loaded = X.load_bulk_files(spark, lines, "order-lines-check", f"{out}/target",
+                               expected=total, mapping=docs.order_line_spec().mapping_tree())
+    assert loaded.agg(F.sum("loaded")).first()[0] == total
+    sources = [json.loads(r["line"]) for r in lines.collect() if not r["line"].startswith('{"index"')]
+    ids = sorted(d["id"] for d in sources)
+    assert ids == sorted(r["id"] for r in assigned.collect())
