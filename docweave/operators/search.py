@@ -101,9 +101,24 @@ def token_prefix(c: Column, prefix: str) -> Column:
     return leaf(F.exists(text.tokens(c), lambda t: t.startswith(p)))
 
 
-def wildcard_regex(pattern: str) -> str:
-    parts = [".*" if ch == "*" else "." if ch == "?" else re.escape(ch) for ch in pattern]
-    return "(?s)^" + "".join(parts) + "$"
+def wildcard_to_like(pattern: str, escape: str = "!") -> str:
+    """Translate '*' (any run) and '?' (one character) to LIKE; every other character is literal."""
+    out = []
+    for ch in pattern:
+        if ch == "*":
+            out.append("%")
+        elif ch == "?":
+            out.append("_")
+        elif ch in ("%", "_", escape):
+            out.append(escape + ch)
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def wildcard(c: Column, pattern: str) -> Column:
+    """Whole-value, case-sensitive wildcard match; a missing value does not match."""
+    return leaf(F.like(c, F.lit(wildcard_to_like(pattern)), F.lit("!")))
 
 
 _UNITS = {"y": "year", "M": "month", "w": "week", "d": "day", "h": "hour", "m": "minute", "s": "second"}

@@ -2,6 +2,8 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from docweave.operators import cdc
 from docweave.operators import changes as ch
@@ -96,3 +98,22 @@ def test_latest_state_ignores_order_and_duplicates(spark, sf001):
     once = spark_rows(cdc.latest_state(valid))
     twice = spark_rows(cdc.latest_state(valid.unionByName(valid).orderBy("arrived_at", ascending=False)))
     assert_same_rows(twice, once)
+
+
+_rows = st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4", "k5"]), st.sampled_from(["a", "b", None]),
+                           st.sampled_from(["x", None])), max_size=6, unique_by=lambda r: r[0])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(old=_rows, new=_rows)
+def test_diff_and_upsert_laws(spark, old, new):
+    schema = "k string, v string, w string"
+    o, n = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+    applied = ch.apply_diff(o, ch.diff(o, n, ["k"]), ["k"]).drop("origin")
+    assert sorted(spark_rows(applied), key=str) == sorted([tuple(r) for r in new], key=str)
+    up = spark_rows(ch.upsert(o, n, ["k"], ["v"]))
+    assert sorted(r[0] for r in up) == sorted({r[0] for r in old} | {r[0] for r in new})
+    new_by_key, old_by_key = {r[0]: r for r in new}, {r[0]: r for r in old}
+    for k, v, w, action in up:
+        if action == "updated":
+            assert v == new_by_key[k][1] and w == old_by_key[k][2]

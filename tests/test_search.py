@@ -92,3 +92,11 @@ def test_autocomplete_ignores_input_words_longer_than_the_index(spark):
     inputs = spark.createDataFrame([("supercalifragilisticexpi",), ("jam super",)], "input string")
     got = spark_rows(S.autocomplete(products, inputs))
     assert got == [("jam super", 1, "Supercalifragilisticexpialidocious Jam")]
+
+
+def test_wildcards_treat_percent_and_underscore_literally(spark):
+    df = spark.createDataFrame([("AxC-001",), ("A%C-00",), ("AC-00",), ("a_c-00",), ("AbCd-009 ",), (None,)], "c string")
+    got = sorted(r[0] for r in df.filter(s.wildcard(df["c"], "A?C*-00*")).collect())
+    assert got == ["A%C-00", "AbCd-009 ", "AxC-001"]
+    pct = sorted(r[0] for r in df.filter(s.wildcard(df["c"], "A%C*")).collect())
+    assert pct == ["A%C-00"]
