@@ -241,6 +241,10 @@ def compile_request(request, fields: dict, profile: str = "search") -> Column:
                 return all_of(preds)
             return on_field(name, lambda c: c.between(_value(lo), _value(hi)) if lo is not None and hi is not None
                             else (c >= _value(lo) if lo is not None else c <= _value(hi)))
+        if op in ("prefix", "match") and node[2] is None:
+            resolve(node[1])
+            # A missing value matches nothing; under SQL semantics the test is unknown.
+            return _false() if profile == "search" else F.lit(None).cast("boolean")
         if op == "prefix":
             _, name, value = node
             if profile == "search":

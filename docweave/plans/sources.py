@@ -31,13 +31,17 @@ def index_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The first publish creates the serving name; the rebuild is then published
     as the next version after its checks pass, and the alias history shows the
-    previous version kept for rollback.
+    previous version kept for rollback.  A rebuild that fails its checks (for
+    example an empty one) is not published; the outcomes are returned instead.
     """
     src = Sources(spark, source_dir)
     root = run_folder(spark, "index-publish")
     expected = docs.order_lines(src).count()
-    for _ in range(2):
-        outcome = pub.publish(spark, docs.order_line_documents(src), root, ORDER_LINE_ALIAS, expected=expected)
-        if outcome["action"] != "publish":
-            raise RuntimeError(f"publication rejected: {outcome['failed']}")
-    return pub.alias_history(spark, root, ORDER_LINE_ALIAS)
+    outcomes = [pub.publish(spark, docs.order_line_documents(src), root, ORDER_LINE_ALIAS, expected=expected)
+                for _ in range(2)]
+    if all(o["action"] == "publish" for o in outcomes):
+        return pub.alias_history(spark, root, ORDER_LINE_ALIAS)
+    # A rejected rebuild leaves the serving name where it was; report the outcomes instead.
+    rows = [(o["alias"], o["version"], o["previous"], o["documents"], None, o["action"]) for o in outcomes]
+    return spark.createDataFrame(rows, "alias string, version string, previous string, documents bigint, "
+                                       "published_at string, action string")
