@@ -120,32 +120,60 @@ LINE_STRUCT = T.StructType([
     T.StructField("discount", T.DoubleType())])
 
 
-def order_documents(src: Sources, line_sales: bool = False) -> DataFrame:
+# Line leaves of an order document: dotted name -> (source column, type).
+_LINE_LEAVES = {
+    "product.productId": ("product_id", T.LongType()),
+    "product.productName": ("product_name", T.StringType()),
+    "product.categoryName": ("category_name", T.StringType()),
+    "unitPrice": ("unit_price", T.DoubleType()),
+    "quantity": ("quantity", T.LongType()),
+    "discount": ("discount", T.DoubleType()),
+    "lineSales": (None, T.DoubleType()),
+}
+ALL_LINE_LEAVES = tuple(k for k in _LINE_LEAVES if k != "lineSales")
+
+
+def order_documents(src: Sources, line_sales: bool = False, line_leaves: tuple[str, ...] | None = None
+                    ) -> DataFrame:
     """One document per order of a known customer, its lines nested and totalled.
 
     ``lines`` holds every line of the order whose product exists, sorted by
     product id, quantity, price and discount (nulls first).  ``line_sales`` adds a
-    ``lineSales`` leaf to each line for search and scoring.
+    ``lineSales`` leaf to each line for search and scoring.  ``line_leaves``
+    keeps only the named line leaves (dotted, e.g. ``product.categoryName``):
+    jobs that test a few leaves shuffle only those, and, since their tests do
+    not depend on line order, the lines are then left unsorted.
     """
+    leaves = list(line_leaves) if line_leaves is not None else list(ALL_LINE_LEAVES)
+    if line_sales and "lineSales" not in leaves:
+        leaves.append("lineSales")
     lines = src.order_details.join(product_dimension(src), "product_id", "inner")
-    sort_key = F.struct(
-        F.col("product_id").alias("k1"), F.col("quantity").alias("k2"), F.col("unit_price").alias("k3"),
-        F.col("discount").alias("k4"), F.col("product_name").alias("k5"), F.col("category_name").alias("k6"),
-        line_sales_double().alias("k7"))
-    per_order = lines.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(sort_key)).alias("_lines"),
-        F.sum(exact_line_sales()).alias("_total"))
+
+    def value(leaf):
+        column, dtype = _LINE_LEAVES[leaf]
+        return (line_sales_double() if column is None else F.col(column).cast(dtype)).alias(leaf.replace(".", "_"))
+    if line_leaves is None:
+        # Sort keys first, so sorting the collected structs orders the lines.
+        keyed = ["product.productId", "quantity", "unitPrice", "discount"]
+        ordered = keyed + [leaf for leaf in leaves if leaf not in keyed]
+        collected = F.sort_array(F.collect_list(F.struct(*[value(leaf) for leaf in ordered])))
+    else:
+        collected = F.collect_list(F.struct(*[value(leaf) for leaf in leaves]))
+    per_order = lines.groupBy("order_id").agg(collected.alias("_lines"), F.sum(exact_line_sales()).alias("_total"))
+
     def shape(e):
-        fields = {"product": F.struct(e["k1"].alias("productId"), e["k5"].alias("productName"),
-                                      e["k6"].alias("categoryName")),
-                  "unitPrice": e["k3"].cast("double"), "quantity": e["k2"], "discount": e["k4"]}
-        if line_sales:
-            fields["lineSales"] = e["k7"]
+        product = [leaf for leaf in leaves if leaf.startswith("product.")]
+        fields = {}
+        if product:
+            fields["product"] = F.struct(*[e[leaf.replace(".", "_")].alias(leaf.split(".", 1)[1]) for leaf in product])
+        for leaf in leaves:
+            if not leaf.startswith("product."):
+                fields[leaf] = e[leaf]
         return F.struct(*[v.alias(k) for k, v in fields.items()])
 
     orders = customer_orders(src, staff="left", account_cols=("company_name", "contact_name", "country"))
     docs = orders.join(per_order, "order_id", "left")
-    empty = F.array().cast(T.ArrayType(LINE_STRUCT if not line_sales else _line_struct_with_sales()))
+    shaped = F.transform("_lines", shape)
     return docs.select(
         F.col("order_id").cast("string").alias("id"),
         F.col("order_id"),
@@ -156,12 +184,16 @@ def order_documents(src: Sources, line_sales: bool = False) -> DataFrame:
                  F.col("last_name").alias("lastName"), F.col("title").alias("title")).alias("employee"),
         F.coalesce(round_half_even(F.col("_total"), 2, "decimal(38,2)"),
                    F.lit(0).cast("decimal(38,2)")).alias("total_amount"),
-        F.coalesce(F.transform("_lines", shape), empty).alias("lines"),
+        F.coalesce(shaped, F.array().cast(_line_array_type(leaves))).alias("lines"),
     )
 
 
-def _line_struct_with_sales() -> T.StructType:
-    return T.StructType(LINE_STRUCT.fields + [T.StructField("lineSales", T.DoubleType())])
+def _line_array_type(leaves: list[str]) -> T.ArrayType:
+    product = [T.StructField(leaf.split(".", 1)[1], _LINE_LEAVES[leaf][1]) for leaf in leaves
+               if leaf.startswith("product.")]
+    fields = ([T.StructField("product", T.StructType(product))] if product else []) + [
+        T.StructField(leaf, _LINE_LEAVES[leaf][1]) for leaf in leaves if not leaf.startswith("product.")]
+    return T.ArrayType(T.StructType(fields))
 
 
 # The order document as exported in bulk files: the strict mapping's shape.

@@ -19,8 +19,9 @@ from docweave.sources.tables import Sources
 SYNONYMS = {"soda": "beverages", "pop": "beverages", "sea food": "seafood", "veggies": "produce"}
 
 
-def _documents(spark: SparkSession, source_dir: str, line_sales: bool = False) -> DataFrame:
-    return docs.order_documents(Sources(spark, source_dir), line_sales=line_sales)
+def _documents(spark: SparkSession, source_dir: str, *leaves: str) -> DataFrame:
+    """Order documents whose lines carry only the named leaves (all documents, all lines)."""
+    return docs.order_documents(Sources(spark, source_dir), line_leaves=leaves)
 
 
 def _name_tokens() -> Column:
@@ -105,7 +106,7 @@ def search_request_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def term_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact keyword tests: a country, a list of categories, and the keyword twin of the company name."""
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "product.categoryName")
     out = d.select(
         "order_id",
         s.leaf(F.col("customer.country") == "USA").alias("by_country"),
@@ -122,7 +123,7 @@ def range_date_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders of the last 90 days (rounded to whole days from a fixed now) with amounts 1,000-5,000."""
     lo = s.date_math("now-90d/d", RANGE_AS_OF, upper=False)
     hi = s.date_math("now/d", RANGE_AS_OF, upper=True)
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "quantity")
     when = s.leaf((F.col("order_date") >= wall_clock(lo)) & (F.col("order_date") <= wall_clock(hi)))
     amount = s.leaf(F.col("total_amount").between(1000, 5000))
     return d.filter(when & amount).select("order_id", "order_date", "total_amount")
@@ -130,7 +131,7 @@ def range_date_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prefix_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer codes starting with 'AB', or product names with a word starting with 'spar'."""
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "product.productName")
     out = d.select("order_id", s.leaf(F.col("customer.customerId").startswith("AB")).alias("by_customer"),
                    _some_line(lambda l: s.token_prefix(l["product"]["productName"], "spar")).alias("by_product"))
     return out.filter(F.col("by_customer") | F.col("by_product"))
@@ -138,7 +139,7 @@ def prefix_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def missing_field_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without an employee, without lines or without an order date."""
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "quantity")
     has_lines = s.leaf(F.size("lines") > 0)
     out = d.select("order_id", F.col("employee.employeeId").isNull().alias("no_employee"),
                    (~has_lines).alias("no_lines"), F.col("order_date").isNull().alias("no_date"))
@@ -147,7 +148,7 @@ def missing_field_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def boolean_clause_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """must / filter / should / must_not clauses under two-valued logic."""
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "product.categoryName", "product.productName")
     where = s.clauses(
         must=[s.leaf(F.col("customer.country") == "Germany")],
         filter=[s.leaf(F.col("total_amount") >= 500)],
@@ -160,7 +161,7 @@ def boolean_clause_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def min_should_match_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents meeting at least two of four optional clauses; pct75 marks at least 75% of them."""
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "product.categoryName")
     optional = [s.leaf(F.col("customer.country") == "USA"), s.leaf(F.col("total_amount") > 2000),
                 _some_line(lambda l: l["product"]["categoryName"] == "Soft Drinks"),
                 s.leaf(F.col("employee.employeeId").isin(2, 3, 4, 5, 6))]
@@ -172,7 +173,7 @@ def min_should_match_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nested_line_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """One line meeting all conditions (nested) compared with each condition on any line (flat)."""
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "product.productId", "quantity", "discount")
     conds = [lambda l: l["product"]["productId"] == 17, lambda l: l["quantity"] >= 20,
              lambda l: l["discount"] > 0]
     nested = _some_line(lambda l: s.all_of([s.leaf(c(l)) for c in conds]))
@@ -183,7 +184,7 @@ def nested_line_search(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_search(spark: SparkSession, source_dir: str, query: str = "Smoked Salmon") -> DataFrame:
     """Full-text match of product names against a query: matched query words and whether all matched."""
     q = list(dict.fromkeys(text.query_tokens(query)))
-    d = _documents(spark, source_dir).select("order_id", _name_tokens().alias("toks"))
+    d = _documents(spark, source_dir, "product.productName").select("order_id", _name_tokens().alias("toks"))
     matched = s.matched_count([F.array_contains("toks", t) for t in q])
     return d.select("order_id", matched.cast("int").alias("matched")).filter(F.col("matched") >= 1).select(
         "order_id", "matched", (F.col("matched") == len(q)).alias("all_terms"))
@@ -191,7 +192,7 @@ def match_search(spark: SparkSession, source_dir: str, query: str = "Smoked Salm
 
 def phrase_search(spark: SparkSession, source_dir: str, phrase: str = "sea food platter") -> DataFrame:
     """Orders with a product name containing the phrase; hits counts such lines."""
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "product.productName")
     hits = F.size(F.filter("lines", lambda l: text.contains_phrase(text.tokens(l["product"]["productName"]),
                                                                    phrase)))
     return d.select("order_id", hits.cast("int").alias("hits")).filter(F.col("hits") > 0)
@@ -216,7 +217,7 @@ def synonym_search(spark: SparkSession, source_dir: str, query: str = "beverages
     """Match through the synonym analyzer; one flag per analyzed query word."""
     analyzer = text.SynonymAnalyzer(SYNONYMS)
     words = list(dict.fromkeys(analyzer.analyze_query(query)))
-    d = _documents(spark, source_dir)
+    d = _documents(spark, source_dir, "product.productName")
     analyzed = F.flatten(F.transform("lines", lambda l: F.coalesce(
         analyzer.analyze(l["product"]["productName"]), F.array().cast("array<string>"))))
     out = d.select("order_id", analyzed.alias("toks")).select(
@@ -264,14 +265,15 @@ def autocomplete_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relevance_rank(spark: SparkSession, source_dir: str, query: str = "smoked salmon soda") -> DataFrame:
     """The 100 order documents with the highest BM25 score of their product names for the query."""
-    d = _documents(spark, source_dir).filter(F.size("lines") > 0).select("order_id", _name_tokens().alias("toks"))
+    d = _documents(spark, source_dir, "product.productName").filter(F.size("lines") > 0).select(
+        "order_id", _name_tokens().alias("toks"))
     scored = scoring.bm25(d, "toks", text.query_tokens(query))
     return scoring.top_hits(scored, 100, "order_id").select("order_id", "score", "rank")
 
 
 def multi_field_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product and company names searched together: 'crab' required, 'spicy' excluded, 'provisons~1' optional."""
-    d = _documents(spark, source_dir).select(
+    d = _documents(spark, source_dir, "product.productName").select(
         "order_id", _name_tokens().alias("p"),
         F.coalesce(text.tokens("customer.companyName"), F.array().cast("array<string>")).alias("c"))
     required, excluded, fuzzy, edits = "crab", "spicy", "provisons", 1
@@ -299,7 +301,7 @@ def function_score_search(spark: SparkSession, source_dir: str, query: str = "sm
     score = bm25 x log1p(total_amount / 1000) x exp-decay(order age, half-life 365 days) x weight
     (2 for the USA, else 1); documents scoring below ``min_score`` are dropped.
     """
-    d = _documents(spark, source_dir).filter(F.size("lines") > 0).select(
+    d = _documents(spark, source_dir, "product.productName").filter(F.size("lines") > 0).select(
         "order_id", "order_date", "total_amount", F.col("customer.country").alias("country"),
         _name_tokens().alias("toks"))
     scored = scoring.bm25(d, "toks", text.query_tokens(query)).withColumnRenamed("score", "relevance")
