@@ -74,9 +74,10 @@ def order_lines(src: Sources, staff: str | None = "left", categories: str = "lef
     return lines.join(customer_orders(src, staff, customers), "order_id", "inner")
 
 
-def _doc_id(sep: str) -> Column:
+def _doc_id(sep: str, hashed: bool = False) -> Column:
     # concat, not concat_ws: a null key part gives a null id instead of hiding it.
-    return F.concat(F.col("order_id").cast("string"), F.lit(sep), F.col("product_id").cast("string"))
+    key = F.concat(F.col("order_id").cast("string"), F.lit(sep), F.col("product_id").cast("string"))
+    return F.sha2(key, 256) if hashed else key
 
 
 def order_line_spec() -> DocumentSpec:

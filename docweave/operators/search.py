@@ -90,6 +90,46 @@ def min_should_percent(n_clauses: int, percent: float) -> int:
     return int(n_clauses * percent / 100.0)
 
 
+def min_should_required(n_clauses: int, spec) -> int:
+    """Clauses that must match for a minimum-should-match value.
+
+    Accepts an int (negative: all but that many), a percentage string ('75%',
+    '-25%', rounded down), or 'N<P%' (all clauses when there are at most N,
+    else the percentage).  The result is clamped to 0..n_clauses.
+    """
+    def one(v) -> int:
+        if isinstance(v, int):
+            need = v if v >= 0 else n_clauses + v
+        else:
+            text = str(v).strip()
+            if text.endswith("%"):
+                pct = float(text[:-1])
+                need = int(n_clauses * pct / 100.0) if pct >= 0 else n_clauses - int(n_clauses * -pct / 100.0)
+            else:
+                return one(int(text))
+        return max(0, min(n_clauses, need))
+    if isinstance(spec, str) and "<" in spec:
+        bound, rest = spec.split("<", 1)
+        return n_clauses if n_clauses <= int(bound) else one(rest)
+    return one(spec)
+
+
+def match_tokens(doc_tokens: Column, query: str, minimum_should_match=1, zero_terms: str = "none") -> Column:
+    """Full-text match of analyzed document tokens against a query's tokens.
+
+    At least ``minimum_should_match`` distinct query tokens (any form accepted by
+    ``min_should_required``) must occur.  A query without tokens matches nothing,
+    or everything with ``zero_terms='all'``.
+    """
+    words = list(dict.fromkeys(text.query_tokens(query)))
+    if not words:
+        return F.lit(zero_terms == "all")
+    need = max(1, min_should_required(len(words), minimum_should_match))
+    hits = reduce(lambda a, b: a + b, [F.coalesce(F.array_contains(doc_tokens, w), _false()).cast("int")
+                                       for w in words])
+    return hits >= need
+
+
 def keyword_twin(c: Column, ignore_above: int = 256) -> Column:
     """The keyword sub-field of a text field: values longer than ``ignore_above`` are not indexed."""
     return F.when(F.char_length(c) <= ignore_above, c)

@@ -100,3 +100,25 @@ def test_wildcards_treat_percent_and_underscore_literally(spark):
     assert got == ["A%C-00", "AbCd-009 ", "AxC-001"]
     pct = sorted(r[0] for r in df.filter(s.wildcard(df["c"], "A%C*")).collect())
     assert pct == ["A%C-00"]
+
+
+def test_minimum_should_match_forms():
+    assert s.min_should_required(4, 2) == 2
+    assert s.min_should_required(4, -1) == 3
+    assert s.min_should_required(4, "75%") == 3
+    assert s.min_should_required(3, "75%") == 2
+    assert s.min_should_required(4, "-25%") == 3
+    assert s.min_should_required(3, "3<75%") == 3
+    assert s.min_should_required(5, "3<75%") == 3
+    assert s.min_should_required(2, 7) == 2
+
+
+def test_match_options(spark):
+    df = spark.createDataFrame([("Smoked Salmon Fillet",), ("Salmon",), (None,)], "name string")
+    toks = text.tokens("name")
+    both = [r[0] for r in df.select(s.match_tokens(toks, "smoked salmon", "100%")).collect()]
+    assert both == [True, False, False]
+    one = [r[0] for r in df.select(s.match_tokens(toks, "smoked salmon")).collect()]
+    assert one == [True, True, False]
+    assert [r[0] for r in df.select(s.match_tokens(toks, "!!", zero_terms="all")).collect()] == [True] * 3
+    assert [r[0] for r in df.select(s.match_tokens(toks, "!!")).collect()] == [False] * 3
