@@ -82,6 +82,10 @@ def customer_text_functions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lpad(city, 12, ".").alias("city_lpad"), F.rpad(city, 12, ".").alias("city_rpad"),
         F.format_string("%s (%s)", name, F.coalesce(country, F.lit("?"))).alias("label"),
         F.ascii(name).alias("name_first_code"), F.hex(F.col("customer_code")).alias("code_hex"),
+        # chr takes the code modulo 256; quoting doubles single quotes; a zero blob is hex '00' repeated.
+        F.chr(F.ascii(name)).alias("name_first_char_byte"),
+        F.concat(F.lit("'"), F.replace(name, F.lit("'"), F.lit("''")), F.lit("'")).alias("name_quoted"),
+        F.hex(F.unhex(F.repeat(F.lit("00"), F.length(F.col("customer_code"))))).alias("code_zero_blob_hex"),
         F.coalesce(F.col("contact_name"), F.col("contact_title"), F.lit("n/a")).alias("contact_or_title"),
         F.nvl2(country, F.lit("known"), F.lit("unknown")).alias("country_known"),
         F.nullif(country, F.lit("USA")).alias("country_unless_usa"),
@@ -137,6 +141,8 @@ SELECT customer_code, left(company_name, 5), right(company_name, 5), substr(comp
        city || ', ' || country, concat_ws(', ', city, country), replace(company_name, ' ', '_'),
        translate(customer_code, 'ABC', 'xyz'), reverse(customer_code), lpad(city, 12, '.'), rpad(city, 12, '.'),
        printf('%s (%s)', company_name, coalesce(country, '?')), ascii(company_name), hex(customer_code),
+       chr(CAST(ascii(company_name) % 256 AS INTEGER)), '''' || replace(company_name, '''', '''''') || '''',
+       repeat('00', CAST(length(customer_code) AS INTEGER)),
        coalesce(contact_name, contact_title, 'n/a'), CASE WHEN country IS NOT NULL THEN 'known' ELSE 'unknown' END,
        nullif(country, 'USA'),
        CASE WHEN country = 'USA' THEN 'domestic' WHEN country IS NULL THEN 'unknown' ELSE 'export' END
