@@ -24,8 +24,11 @@ def _ts(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def customer_360_frame(src: Sources, as_of: str = AS_OF) -> DataFrame:
-    """Per-customer profile: orders, sales, recency, top category, latest employee, rank, segment, status."""
+def customer_360_frame(src: Sources, as_of: str | None = AS_OF) -> DataFrame:
+    """Per-customer profile: orders, sales, recency, top category, latest employee, rank, segment, status.
+
+    Recency is measured to ``as_of`` (wall-clock text); ``None`` means the session's current time.
+    """
     lines = docs.order_lines(src, staff="inner", categories="inner").withColumn(
         "line_sales", round_half_up(exact_line_sales(), 2, "decimal(38,2)"))
     name = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
@@ -42,7 +45,8 @@ def customer_360_frame(src: Sources, as_of: str = AS_OF) -> DataFrame:
         F.min(F.struct(F.col("s").isNull().alias("missing"), (F.lit(0) - F.col("s")).alias("neg"),
                        F.col("category_name").alias("c"))).alias("__top"))
     profile = per_customer.join(top_category, "customer_code", "left")
-    days = F.datediff(_ts(as_of), F.col("last_order_date"))
+    now = _ts(as_of) if as_of is not None else F.current_timestamp().cast("timestamp_ntz")
+    days = F.datediff(now, F.col("last_order_date"))
     segment = F.when(F.col("total_sales") > SEGMENTS[0][0], SEGMENTS[0][1])
     for bound, label in SEGMENTS[1:]:
         segment = segment.when(F.col("total_sales") > bound, label)
