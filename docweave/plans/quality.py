@@ -20,11 +20,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine tests of the order-line document set: checked, failed and passed per test."""
-    src = Sources(spark, source_dir)
-    lines = docs.order_lines(src)
-    documents = docs.order_line_spec().project(lines)
-    n = lines.count()
-    return q.document_suite(documents, source_lines=n, written=documents.count())
+    documents = docs.order_line_documents(Sources(spark, source_dir))
+    # Checked where they are built: the documents are the joined source lines, one each.
+    return q.document_suite(documents)
 
 
 def required_field_contract(spark: SparkSession, source_dir: str) -> DataFrame:

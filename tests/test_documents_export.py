@@ -264,3 +264,17 @@ def test_exported_files_read_back_validate_and_load(spark, tiny):
     sources = [json.loads(r["line"]) for r in lines.collect() if not r["line"].startswith('{"index"')]
     ids = sorted(d["id"] for d in sources)
     assert ids == sorted(r["id"] for r in assigned.collect())
+
+
+def test_python_probe_walk_agrees_with_the_spark_walk(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/export_lines.parquet").collect()
+    got = {(r["file_name"], r["line_no"]): tuple(r["unknown_paths"]) for r in X.unknown_field_scan(spark, sf001).collect()}
+    for r in rows:
+        try:
+            obj = json.loads(r["line"])
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or "index" in obj:
+            continue
+        expected = tuple(jsonmap.unknown_paths_of(obj, jsonmap.ORDER_DOCUMENT_MAPPING))
+        assert got.get((r["file_name"], r["line_no"]), ()) == expected
