@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.functions import jsonmap
+from docweave.operators.bulk import iso_wall_clock
 from docweave.functions.clock import wall_clock
 
 UPSERT, DELETE = "upsert", "delete"
@@ -146,6 +147,8 @@ def event_bulk_lines(events: DataFrame, alias: str, value_cols: list[str]) -> Da
     meta = F.struct(F.lit(alias).alias("_index"), F.col("doc_id").alias("_id"))
     index_action = F.to_json(F.struct(meta.alias("index")))
     delete_action = F.to_json(F.struct(meta.alias("delete")))
-    source = F.to_json(F.struct(*[F.col(c) for c in value_cols]), {"ignoreNullFields": "false"})
+    types = {f.name: f.dataType.simpleString() for f in events.schema.fields}
+    fields = [iso_wall_clock(F.col(c)).alias(c) if types.get(c) == "timestamp_ntz" else F.col(c) for c in value_cols]
+    source = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return events.select("doc_id", F.when(F.col("op") == DELETE, delete_action)
                          .otherwise(F.concat_ws("\n", index_action, source)).alias("value"))
