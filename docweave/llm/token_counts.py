@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"  # begins a word; pieces without it continue one
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
+CACHED_WORDS, CACHED_LENGTH = 400_000, 64
 _counters: dict[str, PieceCounter] = {}
 
 
