@@ -99,9 +99,11 @@ def _replay(batches, retention: pd.Timedelta):
                 emit()
                 current, state, lost = doc_id, None, None
             if state is not None and state[1] and arrived > state[2]:
-                lost, state = state[0], None
+                lost, state = max(state[0], state[0] if lost is None else lost), None
             if state is None or version > state[0] or (version == state[0] and is_del):
-                resurrected = state is None and lost is not None and not is_del and version <= lost
+                if lost is not None and version > lost:
+                    lost = None
+                resurrected = lost is not None and not is_del and version < lost
                 expires = source_ts + retention if is_del else None
                 state = (version, bool(is_del), expires, bool(resurrected or (state is not None and state[3])))
         if len(out) >= 10_000:
@@ -115,9 +117,9 @@ def _replay(batches, retention: pd.Timedelta):
 def retention_state(events: DataFrame, retention_hours: int = RETENTION_HOURS) -> DataFrame:
     """Apply events per id in arrival order with tombstones that expire ``retention_hours`` after the delete.
 
-    An expired tombstone frees the id, so a late upsert with a lower version
-    applies again and is flagged ``resurrected`` (the flag stays while the state
-    lives).  Expiry of the final state is measured at the last arrival of the
+    An expired tombstone frees the id, so a late upsert with a version below the
+    expired one applies again and is flagged ``resurrected`` (the flag stays while
+    the state lives), also when a late delete came in between.  Expiry of the final state is measured at the last arrival of the
     whole feed.  Events are hash-partitioned by id and sorted by (id, arrival,
     version, delete first); each partition is then replayed as a stream, so only
     one id's state is held at a time, however many events an id has.

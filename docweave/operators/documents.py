@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docweave.functions import jsonmap
 from docweave.functions.money import exact_line_sales, line_sales_double, round_half_even
 from docweave.operators.spec import DECLARED, DocumentSpec, FieldSpec
 from docweave.sources.tables import Sources
@@ -219,7 +220,7 @@ def flatten_order_documents(export_lines: DataFrame) -> DataFrame:
     ignored; a non-numeric id reads as order 0.
     """
     keys = F.json_object_keys("line")
-    is_doc = (keys.isNotNull() & ~F.array_contains(keys, "index")
+    is_doc = (keys.isNotNull() & jsonmap.parse(F.col("line")).isNotNull() & ~F.array_contains(keys, "index")
               & F.json_array_length(F.get_json_object("line", "$.lines")).isNotNull())
     docs = export_lines.filter(is_doc).select(
         "file_name", "line_no", F.from_json("line", EXPORTED_ORDER_SCHEMA).alias("d"))

@@ -17,7 +17,7 @@ from docweave.session import ensure_checkpoint_dir
 ROOT, MISSING, LOOP = "root", "missing", "loop"
 
 
-def climb(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 10_000) -> DataFrame:
+def climb(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """One row per node: ``path`` (the node, its parent, ... up to where the chain stops) and ``stop``.
 
     ``stop`` is 'root' when the chain ends at a null parent, 'missing' when a
@@ -28,7 +28,7 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 10_0
     state = links.select(F.col("__id").alias("node"), F.array("__id").alias("path"),
                          F.col("__parent").alias("next"),
                          F.when(F.col("__parent").isNull(), F.lit(ROOT)).alias("stop"))
-    for _ in range(max_rounds):
+    while True:
         done = state.filter(F.col("stop").isNotNull())
         active = state.filter(F.col("stop").isNull())
         if active.limit(1).count() == 0:
@@ -44,4 +44,3 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 10_0
             F.when(~found, F.lit(MISSING)).when(looped, F.lit(LOOP))
             .when(F.col("__parent").isNull(), F.lit(ROOT)).alias("stop"),
         )).checkpoint(eager=True)
-    raise RuntimeError("hierarchy walk did not finish")

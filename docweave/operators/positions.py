@@ -58,6 +58,8 @@ def with_row_number(df: DataFrame, order_by: list, partition_by: list[str] | Non
     w = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1) if groups \
         else Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    if not groups:
+        stats = F.broadcast(stats)  # one row per partition of the sort
     cond = [tagged[_PID] == stats[_PID]] + [tagged[g].eqNullSafe(stats[g]) for g in groups]
     joined = tagged.join(stats, cond, "inner").select(
         tagged["*"], (stats["__before"] + (tagged[_IDX] - stats["__first"]) + 1).alias(name))

@@ -78,10 +78,32 @@ def delete_bad_lines(src: Sources, target: str) -> tuple[DataFrame, int]:
 
 def bad_line_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines left after deleting those with a non-positive quantity or negative price."""
-    nxt, _ = delete_bad_lines(Sources(spark, source_dir), run_folder(spark, "bad-line-delete"))
+    out = run_folder(spark, "bad-line-delete")
+    nxt, deleted = delete_bad_lines(Sources(spark, source_dir), f"{out}/state")
+    spark.createDataFrame([(deleted,)], "deleted long").write.parquet(f"{out}/report")
     return nxt
 
 
+NEW_ACCOUNT_COLUMNS = ["customer_code", "company_name", "city", "country"]
+
+
+def account_insert_returning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insert new customers with some of their columns; returns the inserted rows as written."""
+    src = Sources(spark, source_dir)
+    new = src.accounts.join(src.accounts_prev.select(KEY), KEY, "left_anti").select(
+        *NEW_ACCOUNT_COLUMNS, F.lit("inserted").alias("action"))
+    target = src.accounts_prev.withColumn("action", F.lit("kept"))
+    nxt = _written(ch.insert(target, new), run_folder(spark, "account-insert"))
+    return ch.output(nxt, ("inserted",), list(ACCOUNT_COLUMNS))
+
+
+ACCOUNT_INSERT_RETURNING_SQL = """
+SELECT customer_code, company_name, CAST(NULL AS VARCHAR) AS contact_name, CAST(NULL AS VARCHAR) AS contact_title,
+       city, country, CAST(NULL AS TIMESTAMP) AS created_at
+FROM accounts a WHERE NOT EXISTS (SELECT 1 FROM accounts_prev p WHERE p.customer_code = a.customer_code)
+"""
+
+
 def account_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers added, changed or removed between the previous and current snapshots."""
     src = Sources(spark, source_dir)

@@ -90,7 +90,7 @@ def quarantine_order_lines(src: Sources, target: str, quarantine: str) -> DataFr
     by_reason = rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows"))
     rej_total = rejected.agg(F.count(F.lit(1)).alias("rows"))
-    attempted = loaded.unionByName(rej_total).agg(F.sum("rows").alias("rows"))
+    attempted = src.order_details.agg(F.count(F.lit(1)).alias("rows"))  # of the source, so lost rows show
     none = F.lit(None).cast("string")
     return _union([
         attempted.select(F.lit("attempted").alias("metric"), none.alias("reason"), "rows"),

@@ -24,6 +24,12 @@ def _ts(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _average_money(total: str, n: str) -> Column:
+    """``total / n`` rounded half-up once, in whole cents."""
+    cents = f"(abs(cast({total} as decimal(30,2))) * 200 + {n}) div (2 * {n})"
+    return F.expr(f"cast(if({total} < 0, -1, 1) * ({cents}) as decimal(20,0)) / 100").cast("decimal(18,2)")
+
+
 def customer_360_frame(src: Sources, as_of: str | None = AS_OF) -> DataFrame:
     """Per-customer profile: orders, sales, recency, top category, latest employee, rank, segment, status.
 
@@ -55,7 +61,7 @@ def customer_360_frame(src: Sources, as_of: str | None = AS_OF) -> DataFrame:
         status = status.when(F.col("days_since") <= bound, label)
     shaped = profile.select(
         "customer_code", "company_name", "country", F.col("total_orders").cast("long"), "total_sales",
-        round_half_up(F.col("total_sales") / F.col("total_orders"), 2, "decimal(18,2)").alias("avg_order_value"),
+        _average_money("total_sales", "total_orders").alias("avg_order_value"),
         "last_order_date", days.cast("int").alias("days_since"),
         F.col("__top.c").alias("top_category"), F.col("__latest.name").alias("latest_employee"))
     ranked = with_rank(shaped, [F.col("total_sales").desc(), F.col("customer_code").asc()], ["total_sales"],
@@ -149,8 +155,10 @@ def product_list(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_above_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products listed above the average list price (a scalar subquery)."""
     products = Sources(spark, source_dir).products
-    average = products.agg(F.avg("unit_price")).scalar()
-    return products.filter(F.col("unit_price") > average).select("product_id", "product_name", "unit_price")
+    # Price times count against the sum: exact, where a mean is rounded.
+    total = products.agg(F.sum("unit_price").cast("decimal(38,2)")).scalar()
+    priced = products.agg(F.count("unit_price").cast("decimal(18,0)")).scalar()
+    return products.filter(F.col("unit_price") * priced > total).select("product_id", "product_name", "unit_price")
 
 
 def contact_directory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,6 +168,21 @@ def contact_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     return src.accounts.select(*cols).unionByName(src.accounts_prev.select(*cols)).distinct()
 
 
+def customer_supplier_union(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct contacts of customers and suppliers by city, each with its role."""
+    src = Sources(spark, source_dir)
+    cols = ["city", "company_name", "contact_name"]
+    return (src.accounts.select(*cols, F.lit("Customers").alias("relationship"))
+            .unionByName(src.table("suppliers").select(*cols, F.lit("Suppliers").alias("relationship"))).distinct())
+
+
+CUSTOMER_SUPPLIER_UNION_SQL = """
+SELECT city, company_name, contact_name, 'Customers' AS relationship FROM accounts
+UNION
+SELECT city, company_name, contact_name, 'Suppliers' FROM suppliers
+"""
+
+
 def customer_identity(accounts: DataFrame, code: Column) -> DataFrame:
     """Table function: the account whose code equals ``code`` as stored (none or one row)."""
     return accounts.where(F.col("customer_code") == code).select("customer_code", "company_name", "contact_name")

@@ -29,6 +29,7 @@ def build_session(master: str | None = None, app_name: str = "docweave",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.variant.allowDuplicateKeys": "true",  # a JSON object with a repeated key is still valid
         # Remove checkpoint files once the DataFrames that cut lineage with them are gone.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

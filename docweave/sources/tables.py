@@ -34,6 +34,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("quantity", T.LongType()), ("discount", T.DoubleType())),
     "accounts": _schema(*[(c, _TS if c == "created_at" else T.StringType()) for c in ACCOUNT_COLUMNS]),
     "accounts_prev": _schema(*[(c, _TS if c == "created_at" else T.StringType()) for c in ACCOUNT_COLUMNS]),
+    "suppliers": _schema(
+        ("supplier_id", T.LongType()), *[(c, T.StringType()) for c in (
+            "company_name", "contact_name", "contact_title", "city", "country")]),
     "products": _schema(
         ("product_id", T.LongType()), ("product_name", T.StringType()), ("supplier_id", T.LongType()),
         ("category_id", T.LongType()), ("unit_price", _MONEY), ("units_in_stock", T.LongType()),

@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows, check_against_sql, spark_rows
 CASES = [
     (C.account_upsert, C.ACCOUNT_UPSERT_SQL),
     (C.account_insert_ignore, C.ACCOUNT_INSERT_IGNORE_SQL),
+    (C.account_insert_returning, C.ACCOUNT_INSERT_RETURNING_SQL),
     (C.account_replace, C.ACCOUNT_REPLACE_SQL),
     (C.account_upsert_nullsafe, C.ACCOUNT_UPSERT_NULLSAFE_SQL),
     (C.customer_key_assign, C.CUSTOMER_KEY_ASSIGN_SQL),
@@ -54,11 +55,13 @@ def _brute_retention(pdf: pd.DataFrame, hours=72):
     for r in pdf.itertuples():
         s = state.get(r.doc_id)
         if s and s["deleted"] and r.arrived_at > s["expires"]:
-            lost[r.doc_id] = s["version"]
+            lost[r.doc_id] = max(s["version"], lost.get(r.doc_id, s["version"]))
             state.pop(r.doc_id)
             s = None
         if s is None or r.version > s["version"] or (r.version == s["version"] and r.d):
-            res = s is None and r.doc_id in lost and not r.d and r.version <= lost[r.doc_id]
+            if r.version > lost.get(r.doc_id, r.version):
+                del lost[r.doc_id]
+            res = r.doc_id in lost and not r.d and r.version < lost[r.doc_id]
             state[r.doc_id] = {"version": r.version, "deleted": bool(r.d),
                                "expires": r.source_ts + pd.Timedelta(hours=hours) if r.d else None,
                                "res": bool(res or (s is not None and s["res"]))}
@@ -74,6 +77,19 @@ def test_tombstone_retention_against_sequential_replay(spark, sf001):
     assert_same_rows(spark_rows(cdc.retention_state(valid)), _brute_retention(pdf))
 
 
+def test_resurrection_needs_a_version_below_the_expired_one(spark):
+    t0, hour = dt.datetime(2025, 1, 1), dt.timedelta(hours=1)
+    # Events made up for this test: a delete at version 5 expires, then others arrive.
+    gone = [(i, 5, "delete", t0, t0, None) for i in ("equal", "between")]
+    late = t0 + 100 * hour
+    rows = gone + [("equal", 5, "upsert", t0, late, "{}"), ("between", 2, "delete", late, late, None),
+                   ("between", 3, "upsert", t0, late + hour, "{}")]
+    events = spark.createDataFrame(rows, "doc_id string, version long, op string, source_ts timestamp_ntz, "
+                                         "arrived_at timestamp_ntz, doc string")
+    flags = {r["doc_id"]: r["resurrected"] for r in cdc.retention_state(events).collect()}
+    assert flags == {"equal": False, "between": True}
+
+
 def test_tombstone_expiry_allows_resurrection(spark):
     t0 = dt.datetime(2025, 1, 1)
     h = dt.timedelta(hours=1)

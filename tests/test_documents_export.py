@@ -103,6 +103,19 @@ def test_oversized_pairs_get_files_alone(spark):
     assert len(by_chunk[rows[2]["chunk"]]) == 1 and len(by_chunk[rows[6]["chunk"]]) == 1
 
 
+def test_one_large_pair_does_not_spread_the_others(spark):
+    sizes = [10] * 200 + [99] + [10] * 200
+    pairs = spark.createDataFrame(list(enumerate(sizes)), "k int, pair_bytes long").repartition(4)
+    files = bulk.assign_chunks(pairs, ["k"], budget=100).select("chunk").distinct().count()
+    assert files <= 41 + spark.sparkContext.defaultParallelism * 2
+
+
+@pytest.mark.parametrize("text, valid", [('{"a":1}', True), ('{"a":1} junk', False), ('{"a":1,"a":2}', True), ("", False)])
+def test_json_is_valid_only_as_one_whole_value(spark, text, valid):
+    parsed = spark.createDataFrame([(text,)], "t string").select(jsonmap.parse(F.col("t")).isNotNull())
+    assert parsed.first()[0] == valid
+
+
 def _brute_validate(rows):
     files = {}
     for f, n, line in rows:

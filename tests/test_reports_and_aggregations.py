@@ -20,6 +20,7 @@ CASES = [
     (R.product_list, R.PRODUCT_LIST_SQL),
     (R.products_above_average, R.PRODUCTS_ABOVE_AVERAGE_SQL),
     (R.contact_directory, R.CONTACT_DIRECTORY_SQL),
+    (R.customer_supplier_union, R.CUSTOMER_SUPPLIER_UNION_SQL),
     (R.customer_information, R.CUSTOMER_INFORMATION_SQL),
     (R.flat_sales_view, R.FLAT_SALES_VIEW_SQL),
 ]
@@ -54,3 +55,9 @@ def test_top_hits_against_brute_force(spark, sf001):
         items.sort(key=lambda t: (-t[1], t[0]))
         expected += [(country, oid, amt, i + 1) for i, (oid, amt) in enumerate(items[:3])]
     assert_same_rows(spark_rows(A.top_hits_per_bucket(spark, sf001)), expected)
+
+
+def test_averages_are_rounded_once(spark):
+    rows = spark.createDataFrame([("250114.99", 24_999), ("-1.01", 2), (None, 3)], "t string, n long").select(
+        R._average_money("t", "n"))
+    assert [None if r[0] is None else str(r[0]) for r in rows.collect()] == ["10.00", "-0.51", None]
