@@ -19,8 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CACHED_WORDS, CACHED_LENGTH = 400_000, 64
-SLICE_CHARACTERS = 2_000_000
+CACHED_WORDS, CACHED_LENGTH = 200_000, 64
+SLICE_CHARACTERS = 1_000_000
 _models: dict[str, PieceModel] = {}
 
 
