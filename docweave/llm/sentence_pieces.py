@@ -19,8 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CACHED_WORDS, CACHED_LENGTH = 200_000, 64
-SLICE_CHARACTERS = 1_000_000
+CACHED_WORDS, CACHED_LENGTH = 500_000, 64
+SLICE_CHARACTERS = 4_000_000
 _models: dict[str, PieceModel] = {}
 
 
@@ -37,8 +37,9 @@ class PieceModel:
         self.ids = {p: i for i, p in enumerate(pieces) if i not in special and i not in self.bytes.values()}
         endings: dict[str, set[int]] = {}
         for piece in self.ids:
-            endings.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {ending: sorted(lengths, reverse=True) for ending, lengths in endings.items()}
+            if len(piece) > 2:
+                endings.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths = {ending: (*sorted(lengths, reverse=True), 2, 1) for ending, lengths in endings.items()}
         self.text = [b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
@@ -62,6 +63,7 @@ class PieceModel:
                 self.order[self.ids[piece]] = -2
         self.spaces = {len(p): i for p, i in self.ids.items() if not p.strip(MARK)}
         self._words: dict[str, bytes] = {}
+        self._fits: dict[tuple[int, int], bool] = {}
 
     def _last_merge(self, piece: str) -> tuple[int, int] | None:
         parts = [self.ids.get(c, -1) for c in piece]
@@ -97,7 +99,9 @@ class PieceModel:
         """Ids of marked words, as 32-bit integers."""
         found, before, best = {}, "", [-1]  # best[n]: last piece of the first n characters; -1 for an unknown character
         ids, order, fits, possible = self.ids, self.order, self.fits, self.lengths
-        lengths = [0]
+        lengths, short, known = [0], (2, 1), self._fits
+        if len(known) > CACHED_WORDS:
+            known.clear()
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -107,13 +111,20 @@ class PieceModel:
             del best[shared + 1:], lengths[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 last, length = -1, 1
-                for size in (*possible.get(word[max(end - 2, 0):end], ()), 1):
+                for size in possible.get(word[end - 3:end], short) if end > 2 else short:
                     start = end - size
                     piece = ids.get(word[start:end]) if start >= 0 else None
-                    if piece is not None and order[piece] != -2 and (
-                            not start or best[start] < 0 or fits(best[start], piece)):
-                        last, length = piece, size
-                        break
+                    if piece is None or order[piece] == -2:
+                        continue
+                    if start and best[start] >= 0:
+                        pair = best[start], piece
+                        fit = known.get(pair)
+                        if fit is None:
+                            fit = known[pair] = fits(*pair)
+                        if not fit:
+                            continue
+                    last, length = piece, size
+                    break
                 best.append(last)
                 lengths.append(length)
             path, end = [], len(word)
