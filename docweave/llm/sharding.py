@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docweave.llm.folds import bound
 from docweave.operators.positions import with_row_number
 
 BITS = 4  # cells per column: 2 ** BITS
@@ -37,8 +38,8 @@ def hilbert_index(coordinates: list[Column], bits: int) -> Column:
     x = F.array(*[c.cast("long") for c in coordinates])
     x = F.aggregate(steps, x, turn) if bits > 1 else x
     # Gray code: each coordinate with all before it, then the carry of the last one.
-    x = F.transform(x, lambda _, j: F.aggregate(F.slice(x, F.lit(1), j + 1), F.lit(0).cast("long"),
-                                                lambda a, v: a.bitwiseXOR(v)))
+    x = bound(x, lambda y: F.transform(y, lambda _, j: F.aggregate(
+        F.slice(y, F.lit(1), j + 1), F.lit(0).cast("long"), lambda a, v: a.bitwiseXOR(v))))
     powers = F.array(*[F.lit(2 ** level).cast("long") for level in range(bits - 1, -1, -1)])
     carried = F.transform(F.array(x), lambda g: F.struct(g.alias("g"), F.aggregate(
         powers, F.lit(0).cast("long"),
