@@ -31,16 +31,22 @@ def bm25(docs: DataFrame, tokens_col: str, query: list[str], k1: float = K1, b:
     q = list(dict.fromkeys(query))
     toks = F.col(tokens_col)
     keep = keep if keep is not None else [c for c in docs.columns if c != tokens_col]
-    ensure_checkpoint_dir(docs.sparkSession)
     slim = docs.select(*keep, F.size(toks).alias("dl"),
                        *[F.size(F.filter(toks, _equals(t))).alias(f"tf{i}") for i, t in enumerate(q)]
-                       ).checkpoint(eager=True)
+                       )
+    return score_counts(slim, len(q), k1, b)
+
+
+def score_counts(counts: DataFrame, n_words: int, k1: float = K1, b: float = B) -> DataFrame:
+    """``score``: BM25 from each document's length ``dl`` and its frequencies ``tf0``, ``tf1``... of the query words."""
+    ensure_checkpoint_dir(counts.sparkSession)
+    slim = counts.checkpoint(eager=True)
     stats = slim.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"),
-                     *[F.count_if(F.col(f"tf{i}") > 0).alias(f"df{i}") for i in range(len(q))]).first()
+                     *[F.count_if(F.col(f"tf{i}") > 0).alias(f"df{i}") for i in range(n_words)]).first()
     n_docs, avgdl = stats["n_docs"], stats["avgdl"] or 0.0
     score = F.lit(0.0)
     dl = F.col("dl").cast("double")
-    for i in range(len(q)):
+    for i in range(n_words):
         n = stats[f"df{i}"]
         idf = math.log(1 + (n_docs - n + 0.5) / (n + 0.5))
         f = F.col(f"tf{i}").cast("double")

@@ -135,10 +135,9 @@ def keyword_twin(c: Column, ignore_above: int = 256) -> Column:
     return F.when(F.char_length(c) <= ignore_above, c)
 
 
-def token_prefix(c: Column, prefix: str) -> Column:
-    """Some token of a text value starts with the lower-cased prefix."""
-    p = prefix.lower()
-    return leaf(F.exists(text.tokens(c), lambda t: t.startswith(p)))
+def token_prefix(words: Column, prefix: str) -> Column:
+    """Some word of the array starts with the prefix."""
+    return leaf(F.exists(words, lambda w: w.startswith(prefix)))
 
 
 def wildcard_to_like(pattern: str, escape: str = "!") -> str:

@@ -20,9 +20,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine tests of the order-line document set: checked, failed and passed per test."""
-    documents = docs.order_line_documents(Sources(spark, source_dir))
-    # Checked where they are built: the documents are the joined source lines, one each.
-    return q.document_suite(documents)
+    src = Sources(spark, source_dir)
+    return q.document_suite(docs.order_line_documents(src), source_lines=docs.order_lines(src).count())
 
 
 def required_field_contract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,9 +209,18 @@ def reconciliation_checks(src: Sources) -> DataFrame:
     return source.join(target, "check_name", "left")
 
 
-def reconcile_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconciliation checks of the source compared with the order-line document set."""
-    checks = reconciliation_checks(Sources(spark, source_dir))
+def reconcile_baseline(spark: SparkSession, source_dir: str, baseline: str | None = None) -> DataFrame:
+    """Reconciliation checks of the source compared with the order-line document set.
+
+    The run folder gets the ``figures``, which a later run can take as its ``baseline``
+    (their path), and then ``differences``: figures that differ from the baseline.
+    """
+    folder = run_folder(spark, "reconciliation")
+    reconciliation_checks(Sources(spark, source_dir)).write.parquet(f"{folder}/figures")
+    checks = spark.read.parquet(f"{folder}/figures")
+    if baseline:
+        expected = spark.read.parquet(baseline).select("check_name", F.col("source_value").alias("expected"))
+        compare_with_baseline(checks, expected).write.parquet(f"{folder}/differences")
     return checks.select("check_name", "source_value", "target_value",
                          F.when(F.col("target_value").isNotNull(),
                                 F.col("source_value") == F.col("target_value")).alias("matches"))

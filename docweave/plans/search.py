@@ -24,10 +24,16 @@ def _documents(spark: SparkSession, source_dir: str, *leaves: str) -> DataFrame:
     return docs.order_documents(Sources(spark, source_dir), line_leaves=leaves)
 
 
+def _word_documents(spark: SparkSession, source_dir: str, *leaves: str, words: Column | None = None) -> DataFrame:
+    """Order documents whose lines carry the words of their product's name, and the named leaves."""
+    found = text.tokens("product_name") if words is None else words
+    return docs.order_documents(Sources(spark, source_dir), line_leaves=leaves,
+                                product_words=F.coalesce(found, F.array().cast("array<string>")))
+
+
 def _name_tokens() -> Column:
-    """All tokens of all product names of a document's lines."""
-    return F.flatten(F.transform(F.col("lines"), lambda l: F.coalesce(
-        text.tokens(l["product"]["productName"]), F.array().cast("array<string>"))))
+    """All words of all product names of a document's lines."""
+    return F.flatten(F.transform("lines", lambda l: l["product"]["words"]))
 
 
 def _some_line(pred) -> Column:
@@ -131,9 +137,9 @@ def range_date_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prefix_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer codes starting with 'AB', or product names with a word starting with 'spar'."""
-    d = _documents(spark, source_dir, "product.productName")
+    d = _word_documents(spark, source_dir)
     out = d.select("order_id", s.leaf(F.col("customer.customerId").startswith("AB")).alias("by_customer"),
-                   _some_line(lambda l: s.token_prefix(l["product"]["productName"], "spar")).alias("by_product"))
+                   _some_line(lambda l: s.token_prefix(l["product"]["words"], "spar")).alias("by_product"))
     return out.filter(F.col("by_customer") | F.col("by_product"))
 
 
@@ -148,12 +154,12 @@ def missing_field_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def boolean_clause_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """must / filter / should / must_not clauses under two-valued logic."""
-    d = _documents(spark, source_dir, "product.categoryName", "product.productName")
+    d = _word_documents(spark, source_dir, "product.categoryName")
     where = s.clauses(
         must=[s.leaf(F.col("customer.country") == "Germany")],
         filter=[s.leaf(F.col("total_amount") >= 500)],
         should=[_some_line(lambda l: l["product"]["categoryName"] == "Cheese"),
-                _some_line(lambda l: F.array_contains(text.tokens(l["product"]["productName"]), "soda"))],
+                _some_line(lambda l: F.array_contains(l["product"]["words"], "soda"))],
         must_not=[s.leaf(F.col("employee.title") == "Sales Manager")])
     return d.filter(where).select("order_id", F.col("customer.country").alias("country"), "total_amount",
                                   F.col("employee.title").alias("employee_title"))
@@ -184,7 +190,7 @@ def nested_line_search(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_search(spark: SparkSession, source_dir: str, query: str = "Smoked Salmon") -> DataFrame:
     """Full-text match of product names against a query: matched query words and whether all matched."""
     q = list(dict.fromkeys(text.query_tokens(query)))
-    d = _documents(spark, source_dir, "product.productName").select("order_id", _name_tokens().alias("toks"))
+    d = _word_documents(spark, source_dir).select("order_id", _name_tokens().alias("toks"))
     matched = s.matched_count([F.array_contains("toks", t) for t in q])
     return d.select("order_id", matched.cast("int").alias("matched")).filter(F.col("matched") >= 1).select(
         "order_id", "matched", (F.col("matched") == len(q)).alias("all_terms"))
@@ -192,9 +198,8 @@ def match_search(spark: SparkSession, source_dir: str, query: str = "Smoked Salm
 
 def phrase_search(spark: SparkSession, source_dir: str, phrase: str = "sea food platter") -> DataFrame:
     """Orders with a product name containing the phrase; hits counts such lines."""
-    d = _documents(spark, source_dir, "product.productName")
-    hits = F.size(F.filter("lines", lambda l: text.contains_phrase(text.tokens(l["product"]["productName"]),
-                                                                   phrase)))
+    d = _word_documents(spark, source_dir)
+    hits = F.size(F.filter("lines", lambda l: text.contains_phrase(l["product"]["words"], phrase)))
     return d.select("order_id", hits.cast("int").alias("hits")).filter(F.col("hits") > 0)
 
 
@@ -217,10 +222,8 @@ def synonym_search(spark: SparkSession, source_dir: str, query: str = "beverages
     """Match through the synonym analyzer; one flag per analyzed query word."""
     analyzer = text.SynonymAnalyzer(SYNONYMS)
     words = list(dict.fromkeys(analyzer.analyze_query(query)))
-    d = _documents(spark, source_dir, "product.productName")
-    analyzed = F.flatten(F.transform("lines", lambda l: F.coalesce(
-        analyzer.analyze(l["product"]["productName"]), F.array().cast("array<string>"))))
-    out = d.select("order_id", analyzed.alias("toks")).select(
+    d = _word_documents(spark, source_dir, words=analyzer.analyze(F.col("product_name")))
+    out = d.select("order_id", _name_tokens().alias("toks")).select(
         "order_id", *[s.leaf(F.array_contains("toks", w)).alias(w) for w in words])
     return out.filter(s.any_of([F.col(w) for w in words]))
 
@@ -265,15 +268,22 @@ def autocomplete_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relevance_rank(spark: SparkSession, source_dir: str, query: str = "smoked salmon soda") -> DataFrame:
     """The 100 order documents with the highest BM25 score of their product names for the query."""
-    d = _documents(spark, source_dir, "product.productName").filter(F.size("lines") > 0).select(
-        "order_id", _name_tokens().alias("toks"))
-    scored = scoring.bm25(d, "toks", text.query_tokens(query))
+    src = Sources(spark, source_dir)
+    words = list(dict.fromkeys(text.query_tokens(query)))
+    tokens = F.coalesce(text.tokens("product_name"), F.array().cast("array<string>"))
+    names = docs.product_dimension(src).select("product_id", tokens.alias("toks")).select(
+        "product_id", F.size("toks").alias("dl"),
+        *[F.size(F.array_remove("toks", w)).alias(f"other{i}") for i, w in enumerate(words)])
+    per_order = src.order_details.select("order_id", "product_id").join(names, "product_id").groupBy("order_id").agg(
+        F.sum("dl").alias("dl"), *[F.sum(F.col("dl") - F.col(f"other{i}")).alias(f"tf{i}") for i in range(len(words))])
+    orders = docs.customer_orders(src, staff="left", account_cols=("country",)).select("order_id")
+    scored = scoring.score_counts(orders.join(per_order, "order_id"), len(words))
     return scoring.top_hits(scored, 100, "order_id").select("order_id", "score", "rank")
 
 
 def multi_field_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product and company names searched together: 'crab' required, 'spicy' excluded, 'provisons~1' optional."""
-    d = _documents(spark, source_dir, "product.productName").select(
+    d = _word_documents(spark, source_dir).select(
         "order_id", _name_tokens().alias("p"),
         F.coalesce(text.tokens("customer.companyName"), F.array().cast("array<string>")).alias("c"))
     required, excluded, fuzzy, edits = "crab", "spicy", "provisons", 1
@@ -301,7 +311,7 @@ def function_score_search(spark: SparkSession, source_dir: str, query: str = "sm
     score = bm25 x log1p(total_amount / 1000) x exp-decay(order age, half-life 365 days) x weight
     (2 for the USA, else 1); documents scoring below ``min_score`` are dropped.
     """
-    d = _documents(spark, source_dir, "product.productName").filter(F.size("lines") > 0).select(
+    d = _word_documents(spark, source_dir).filter(F.size("lines") > 0).select(
         "order_id", "order_date", "total_amount", F.col("customer.country").alias("country"),
         _name_tokens().alias("toks"))
     scored = scoring.bm25(d, "toks", text.query_tokens(query)).withColumnRenamed("score", "relevance")

@@ -37,11 +37,15 @@ def test_send_batches_sends_every_document_once(spark):
     assert send_batches(docs, lambda batch, rows: None, order=["id"]) == 2500
 
 
-def test_a_failed_batch_fails_the_send(spark):
-    docs = spark.range(0, 30).withColumn("batch", (F.col("id") / 10).cast("long"))
-
-    def refuse_second(batch, rows):
-        if batch == 1:
-            raise RuntimeError("bulk request rejected")
-    with pytest.raises(Exception):
-        send_batches(docs, refuse_second)
+def test_no_batch_is_sent_after_a_failed_one(spark, tmp_path):
+    docs = spark.range(0, 50).withColumn("batch", (F.col("id") / 10).cast("long"))
+    sent = str(tmp_path)
+
+    def refuse_third(batch, rows):
+        if batch == 2:
+            raise ValueError("request rejected")
+        with open(f"{sent}/{batch}", "w") as file:
+            file.write(str(len(rows)))
+    with pytest.raises(RuntimeError, match="batch 2 failed.*20 documents"):
+        send_batches(docs, refuse_third)
+    assert {p.name: p.read_text() for p in tmp_path.iterdir()} == {"0": "10", "1": "10"}
