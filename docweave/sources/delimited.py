@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docweave.operators.bulk import write_json_text
+
 CORRUPT = "_unparsed_line"
 
 
@@ -31,8 +33,13 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 def ingest_delimited(spark: SparkSession, path: str, schema: T.StructType, target: str,
                      sep: str = "|") -> tuple[DataFrame, int]:
-    """Load the files into ``target`` (Parquet) and return (loaded table, rejected line count)."""
+    """Load the files into ``target`` (Parquet) and return (loaded table, rejected line count).
+
+    Both counts are also written as JSON to ``<target>-counts``.
+    """
     read_delimited(spark, path, schema, sep).write.mode("errorifexists").parquet(target)
     loaded = spark.read.parquet(target)
-    lines = spark.read.text(path).count()
-    return loaded, lines - loaded.count()
+    n_loaded = loaded.count()
+    rejected = spark.read.text(path).count() - n_loaded
+    write_json_text(spark, {"loaded": n_loaded, "rejected": rejected}, f"{target}-counts")
+    return loaded, rejected

@@ -15,6 +15,8 @@ def test_delimited_ingest_keeps_spaces_maps_empty_to_null_and_counts_rejects(spa
     out = run_folder(spark, "delimited-test")
     spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{out}/in")
     loaded, rejected = delimited.ingest_delimited(spark, f"{out}/in", SCHEMAS["purchase_orders"], f"{out}/loaded")
+    counts = spark.read.json(f"{out}/loaded-counts").first()
+    assert (counts["loaded"], counts["rejected"]) == (loaded.count(), rejected)
     rows = {r[0]: r for r in spark_rows(loaded)}
     assert rejected == 2 and set(rows) == {1, 2}
     assert rows[1][1] == "ABC-1" and rows[1][6] == 12.5 and str(rows[1][3]) == "2024-01-02 03:04:05.000006"
