@@ -40,6 +40,24 @@ def _mod_97(value: Column) -> Column:
     return rest == 1
 
 
+# Length of account numbers by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers end where their country says; those of countries not listed, where the characters do."""
+    known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    forms = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()]
+    forms.append(f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}")
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 def _small_parts(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*([0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"))
 
@@ -57,6 +75,12 @@ class Kind:
     confidence: float
     check: Callable[[Column], Column] | None = None
     context: str | None = None  # words that add 0.4 to the confidence
+    nested: bool = False  # matches may begin inside others, so one that fails ``check`` hides none
+
+    @property
+    def found_by(self) -> str:
+        """The pattern of what a search consumes: the match, or its first character with the match as group 1."""
+        return f"(?=({self.pattern}))." if self.nested else self.pattern
 
 
 # Possessive and look-behind forms keep matching linear in the text; they find the same spans as the plain forms.
@@ -65,7 +89,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.6, _small_parts),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", 0.8, _luhn(16, 19)),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, _phone_digits),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.8, _mod_97),
+    Kind("iban", _iban_pattern(), 0.8, _mod_97, nested=True),
     Kind("short_card", r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,14}(?![ -]?[0-9])", 0.2, _luhn(13, 15),
          "card|credit|debit|visa|amex"),
     Kind("local_phone", r"(?<![+0-9().-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", 0.2, None,
@@ -77,15 +101,15 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
 
 
-def _located(text: Column, found: Column, pattern: str) -> Column:
+def _located(text: Column, found: Column, kind: Kind) -> Column:
     """Matches with their offsets: the lengths of the texts between matches add up to them."""
     def add(state: Column, match: Column) -> Column:
         begin = state["at"] + F.length(match["between"])
         end = begin + F.length(match["value"])
         span = F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
+        return F.struct((begin + 1 if kind.nested else end).alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
+    pairs = F.zip_with(F.slice(F.split(text, kind.found_by, -1), F.lit(1), F.size(found)), found,
                        lambda b, v: F.struct(b.alias("between"), v.alias("value")))
     return running(pairs, "struct<start:int,end:int,value:string>", add)["out"]
 
@@ -107,17 +131,18 @@ def _accepted(text: Column, located: Column, number: int, kind: Kind) -> Column:
 def find_personal_data(documents: DataFrame, text_column: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """``documents`` with ``personal_data``: an array of (kind, start, end), by place in ``kinds``, then start.
 
-    ``kind`` is the kind's number.  Matches of one kind don't overlap, those of different
-    kinds may.  Null texts have none.  An input column named ``personal_data`` is replaced.
+    ``kind`` is the kind's number.  Matches of one kind don't overlap unless it is ``nested``,
+    those of different kinds may.  Null texts have none.  An input column named ``personal_data`` is replaced.
     """
     names = [c for c in documents.columns if c != "personal_data"]
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
                             F.col(f"`{text_column}`").alias("text"))
     # Separate steps, so that each pattern runs once for its matches and once for what is between them.
-    rows = rows.select("row", "text", *[F.regexp_extract_all(text, F.lit(k.pattern), 0).alias(k.name) for k in kinds])
     rows = rows.select("row", "text", *[
-        F.when(F.size(k.name) > 0, _located(text, F.col(k.name), k.pattern)).alias(k.name) for k in kinds])
+        F.regexp_extract_all(text, F.lit(k.found_by), F.lit(int(k.nested))).alias(k.name) for k in kinds])
+    rows = rows.select("row", "text", *[
+        F.when(F.size(k.name) > 0, _located(text, F.col(k.name), k)).alias(k.name) for k in kinds])
     spans = [F.when(F.col(k.name).isNotNull(), _accepted(text, F.col(k.name), i, k)).otherwise(F.array().cast(_SPANS))
              for i, k in enumerate(kinds)]
     return rows.select("row.*", F.concat(*spans).alias("personal_data"))

@@ -76,6 +76,9 @@ PERSONAL = {
     "é😀 +1 (555) 123-4567, +12": "phone:3:20",
     "4111 1111 1111 1111 and 4111 1111 1111 1112": "card:0:19",
     "DE89 3704 0044 0532 0130 00, DE88 3704 0044 0532 0130 00": "iban:0:27",
+    "GB82WEST12345698765432 BIC NWBKGB2L": "iban:0:22",
+    "DE89370400440532013000 EUR 500": "iban:0:22",
+    "BE12 DE89 3704 0044 0532 0130 00 7": "iban:5:32",
     "call 555-123-4567": "local_phone:5:17",
     "order 555-123-4567": "",
     "": "", None: "",
