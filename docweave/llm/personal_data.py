@@ -58,6 +58,14 @@ def _iban_pattern() -> str:
     return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
 
 
+def _card_pattern() -> str:
+    """Numbers that begin as cards do: 15 digits anywhere, 16 next to other digits; alone they are of the kind ``card``."""
+    long = "[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"
+    long_start = "4|5[0-8]|6|220[0-4]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|30[0-5]|3[689]|35(?:2[89]|[3-8])|8[12]|9792"
+    short = "(?=3[47]|1800|2131)[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9])"
+    return f"(?<![0-9])(?:(?={long_start})(?:(?<=[0-9][ -]){long}|{long}(?=[ -][0-9]))|{short})"
+
+
 def _small_parts(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*([0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"))
 
@@ -96,6 +104,7 @@ KINDS = (
          "phone|tel|call|mobile|cell|fax"),
     Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.2, None, "ssn|social security"),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z0-9_+/=-]{24,}+", 0.2, None, "token|secret|password|passwd|api[_ -]?key"),
+    Kind("known_card", _card_pattern(), 0.8, _luhn(15, 16), nested=True),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 _SPANS = "array<struct<kind:int,start:int,end:int>>"

@@ -79,6 +79,12 @@ PERSONAL = {
     "GB82WEST12345698765432 BIC NWBKGB2L": "iban:0:22",
     "DE89370400440532013000 EUR 500": "iban:0:22",
     "BE12 DE89 3704 0044 0532 0130 00 7": "iban:5:32",
+    "card 4111 1111 1111 1111 12/27": "known_card:5:24",
+    "Visa 4111111111111111 123": "known_card:5:21",
+    "2024-05-01 4111-1111-1111-1111": "known_card:11:30",
+    "4000 4111 1111 1111 1111 7": "known_card:5:24",
+    "3782 822463 10005 12/27": "known_card:0:17",
+    "4111 1111 1111 1112 12/27": "",
     "call 555-123-4567": "local_phone:5:17",
     "order 555-123-4567": "",
     "": "", None: "",
