@@ -1,7 +1,7 @@
 """Personal data in texts: patterns propose spans, validators and nearby words decide.
 
 A span starts with its kind's own confidence.  A passed check (digits, Luhn, mod 97)
-and a context word shortly before it raise the confidence; spans below the threshold
+and a context word shortly before or after it raise the confidence; spans below the threshold
 are dropped.  Offsets count code points, and end is exclusive.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from docweave.llm.folds import bound, running
 
 THRESHOLD = 0.5
-CONTEXT_CHARACTERS = 40  # how far before a span its context words may stand
+CONTEXT_CHARACTERS = 40  # how far before or after a span its context words may stand
 
 
 def _digits(value: Column) -> Column:
@@ -55,7 +55,7 @@ def _iban_pattern() -> str:
     known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
     forms = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()]
     forms.append(f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}")
-    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+    return f"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{'|'.join(forms)})(?![A-Za-z0-9])"
 
 
 def _card_pattern() -> str:
@@ -63,7 +63,7 @@ def _card_pattern() -> str:
     long = "[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"
     long_start = "4|5[0-8]|6|220[0-4]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|30[0-5]|3[689]|35(?:2[89]|[3-8])|8[12]|9792"
     short = "(?=3[47]|1800|2131)[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9])"
-    return f"(?<![0-9])(?:(?={long_start})(?:(?<=[0-9][ -]){long}|{long}(?=[ -][0-9]))|{short})"
+    return f"(?=[0-9])(?<![0-9])(?:(?={long_start})(?:(?<=[0-9][ -]){long}|{long}(?=[ -][0-9]))|{short})"
 
 
 def _small_parts(value: Column) -> Column:
@@ -130,7 +130,9 @@ def _accepted(text: Column, located: Column, number: int, kind: Kind) -> Column:
         if kind.context:
             begin = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
             before = F.substr(text, begin + 1, span["start"] - begin)
-            score = score + F.when(before.rlike(rf"(?i)(?<![a-z])(?:{kind.context})(?![a-z])"), 0.4).otherwise(0.0)
+            after = F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARACTERS))
+            words = rf"(?i)(?<![a-z])(?:{kind.context})(?![a-z])"
+            score = score + F.when(before.rlike(words) | after.rlike(words), 0.4).otherwise(0.0)
         return passed & (score >= THRESHOLD)
 
     return F.transform(F.filter(located, keep), lambda s: F.struct(

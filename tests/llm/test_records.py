@@ -86,6 +86,8 @@ PERSONAL = {
     "3782 822463 10005 12/27": "known_card:0:17",
     "4111 1111 1111 1112 12/27": "",
     "call 555-123-4567": "local_phone:5:17",
+    "078-05-1120 (SSN)": "social_security:0:11",
+    "555-123-4567 (mobile)": "local_phone:0:12",
     "order 555-123-4567": "",
     "": "", None: "",
 }
