@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage reads what the one before it wrote.  Documents keep their columns until the
-last stage, which says where each document's tokens go.
+last stage, which gives each document's tokens and where they go.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Where the tokens of each document go, in sequences of 1024."""
-    return pack_documents(docs, default_ranks_path())
+    """The tokens of each document and where they go, in sequences of 1024; ``token_sequences`` puts them together."""
+    return pack_documents(docs, default_ranks_path(), with_ids=True)
 
 
 STAGES = [

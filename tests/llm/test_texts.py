@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import pack
 from docweave.llm.near_duplicates import near_duplicates
 from docweave.llm.packing import pack_documents, plan_packing, token_sequences
 from docweave.llm.quality import RULES, estimate_posteriors, judge_quality
@@ -153,6 +154,11 @@ def test_packing_holds_every_token_once(odd_texts):
     assert token_sequences(packed).select(F.sum(F.size("ids"))).first()[0] == sum(r.length for r in rows)
 
 
+def test_pipeline_returns_every_token(spark, odd_texts):
+    packed = pack(spark, odd_texts, "")
+    assert token_sequences(packed).select(F.sum(F.size("ids"))).first()[0] == packed.select(F.sum("length")).first()[0]
+
+
 @pytest.mark.parametrize("low, high, most", [(1, 1025, 1.005), (300, 600, 1.05), (1024, 1025, 1.0), (700, 800, 1.47)])
 def test_plans_come_close_to_the_least_number_of_sequences(low, high, most):
     counts = np.bincount(np.random.default_rng(1).integers(low, high, 50_000), minlength=1025)
