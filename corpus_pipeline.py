@@ -25,14 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates, by runs of five words; the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id take part under a number
-    made from their content.
+    Rows take part under a number made from all their columns, so those that only share an
+    id stay.  Of rows equal in every column one stays.
     """
     columns = docs.columns
-    content = F.xxhash64(*[F.col(c) for c in columns]).bitwiseAND(F.lit(2**61 - 1))
-    keyed = docs.withColumn("__id", F.coalesce("doc_id", content + F.lit(2**61)))
-    kept = near_duplicates(keyed, "__id").where("kept").select("__id").distinct()
-    return keyed.join(kept, "__id").dropDuplicates(["__id"]).select(*columns)
+    keyed = docs.withColumn("__key", F.xxhash64(*[F.col(c) for c in columns]))
+    groups = near_duplicates(keyed, "__key").select("__key", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key"))
+    kept = (keyed.select("__key", "doc_id").join(groups, "__key").groupBy("component_id").agg(first.alias("first"))
+            .select("first.__key"))
+    return keyed.join(kept, "__key").dropDuplicates(["__key"]).select(*columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import pack
+from corpus_pipeline import keep_one_of_each, pack
 from docweave.llm.near_duplicates import near_duplicates
 from docweave.llm.packing import pack_documents, plan_packing, token_sequences
 from docweave.llm.quality import RULES, estimate_posteriors, judge_quality
@@ -154,6 +154,13 @@ def test_packing_holds_every_token_once(odd_texts):
     assert token_sequences(packed).select(F.sum(F.size("ids"))).first()[0] == sum(r.length for r in rows)
 
 
+def test_pipeline_keeps_different_texts_that_share_an_id(spark):
+    copied, other, third = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(5, copied), (3, copied), (None, copied), (3, other), (None, third), (None, third), (4, None)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in kept} == {(3, copied), (3, other), (None, third), (4, None)} and len(kept) == 4
+
+
 def test_pipeline_returns_every_token(spark, odd_texts):
     packed = pack(spark, odd_texts, "")
     assert token_sequences(packed).select(F.sum(F.size("ids"))).first()[0] == packed.select(F.sum("length")).first()[0]
