@@ -3,7 +3,8 @@
 Pivot-permutation index: a bounded sample of vectors serves as reference points, and
 each vector is described by its nearest pivots.  Inverted lists hold the vectors under
 every combination of ``SHARED`` of these pivots, so two vectors share a list exactly
-when they have that many nearest pivots in common.  Vectors that meet in a list, or
+when they have that many nearest pivots in common.  Each length of vector has its own
+pivots and lists; one with few vectors has a single list.  Vectors that meet in a list, or
 through others, form a family; in a family every pair is verified once, by cosine in
 double precision.
 """
@@ -21,7 +22,7 @@ from docweave.llm.components import connected_components, family_blocks
 from docweave.llm.words import mix
 from docweave.session import ensure_checkpoint_dir
 
-PIVOTS = 128  # reference points; they are taken from all vectors by the hash of their id
+PIVOTS = 128  # reference points of each length; they are taken from its vectors by the hash of their id
 NEAREST, SHARED = 6, 3
 BLOCK_VECTORS = 2000
 USABLE = """vector is not null and label is not null and size(vector) > 0
@@ -51,17 +52,29 @@ def inverted_lists(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
-def _lookups(pivots: np.ndarray):
+def _pivots(equal: DataFrame) -> dict[int, np.ndarray]:
+    """Pivots of each length that has more vectors than pivots."""
+    counts = equal.groupBy("n").count().where(F.col("count") > PIVOTS)
+    place = F.col("hash").cast("double") / 2.0**64 + 0.5  # even between 0 and 1
+    sample = (equal.select("n", F.xxhash64("id").alias("hash"), "id", "vector").join(F.broadcast(counts), "n")
+              .where(place * F.col("count") < 3 * PIVOTS).drop("count").toArrow())
+    sample = sample.sort_by([("hash", "ascending"), ("id", "ascending")])
+    lengths = sample["n"].to_numpy()
+    return {int(n): _matrix(sample["vector"].take(pa.array(np.flatnonzero(lengths == n)[:PIVOTS]))) for n in np.unique(lengths)}
+
+
+def _lookups(pivots: dict[int, np.ndarray]):
     def run(batches):
         for batch in batches:
-            if not len(batch):
-                continue
-            keys = inverted_lists(_matrix(batch.column("vector")), pivots)
-            labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            keys = mix(keys + mix(labels + np.uint64(1))[:, None])
-            ids = np.repeat(batch.column("id").to_numpy(zero_copy_only=False), keys.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)],
-                                             names=["key", "id"])
+            lengths = batch.column("n").to_numpy()
+            for n in np.unique(lengths):
+                part = batch.take(pa.array(np.flatnonzero(lengths == n)))
+                keys = inverted_lists(_matrix(part.column("vector")), pivots.get(int(n), np.zeros((1, n))))
+                labels = part.column("label").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+                keys = mix(keys + mix(mix(labels + np.uint64(1)) + np.uint64(n))[:, None])
+                ids = np.repeat(part.column("id").to_numpy(zero_copy_only=False), keys.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)],
+                                                 names=["key", "id"])
     return run
 
 
@@ -95,8 +108,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     A link joins two vectors with the same label and a cosine of ``threshold`` or more;
     ``n_links`` counts a vector's own links, ``component_id`` is the smallest id that
     links reach, itself included, and ``kept`` marks the vector that has it.  Vectors
-    that are null, empty or all zero, hold null or non-finite values, have no label, or
-    differ in length from most others link with nothing.  A row without an id is
+    that are null, empty or all zero, hold null or non-finite values, or have no label
+    link with nothing; vectors of different lengths don't link.  A row without an id is
     returned unlinked and kept.  Every link found is exact; two vectors at the
     threshold that nothing else is near share a list in over 99 of 100 cases.
     """
@@ -104,17 +117,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     given = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
                            F.col(vector_column).cast("array<double>").alias("vector"))
     usable = given.where(USABLE).where("id is not null")
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("vector") == (lengths["n"] if lengths else 0))
 
     # Of equal vectors with one label, the smallest id stands for all.
-    equal = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("id").alias("copies")).checkpoint()
-    sample = equal.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").toArrow()
-    pivots = _matrix(sample["vector"]) if len(sample) else np.zeros((1, 1))
+    equal = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
+    equal = equal.withColumn("n", F.size("vector")).checkpoint()
 
-    lookups = equal.select("id", "label", "vector").mapInArrow(_lookups(pivots), "key long, id long")
+    lookups = equal.select("id", "label", "vector", "n").mapInArrow(_lookups(_pivots(equal)), "key long, id long")
     placed = family_blocks(lookups, equal.select("id", F.lit(1).alias("weight")), BLOCK_VECTORS)
-    verified = (equal.join(placed, "id").groupBy("family", "low", "high")
+    verified = (equal.join(placed, "id").groupBy("family", "low", "high", "n")
                 .applyInArrow(_verified(threshold), "id long, links long, least long").checkpoint())
 
     copies = (usable.join(equal.where("copies > 1").withColumnRenamed("id", "first_id"), ["label", "vector"])

@@ -43,6 +43,14 @@ def test_vector_links_equal_all_pairs(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).isEmpty()
 
 
+def test_vectors_of_every_length_link(spark):
+    rng = np.random.default_rng(6)
+    vectors = [v * scale for n, count in ((16, 200), (8, 150), (3, 1)) for v in rng.normal(size=(count, n)) for scale in (1, 3)]
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(got) == len(rows) and all(r.n_links for r in got)
+
+
 @pytest.mark.parametrize("dimensions, bits", [(2, 3), (3, 2)])
 def test_hilbert_neighbours_differ_by_one_step(spark, dimensions, bits):
     cells = spark.range(2 ** (bits * dimensions)).select(*[
