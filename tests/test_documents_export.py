@@ -110,7 +110,8 @@ def test_one_large_pair_does_not_spread_the_others(spark):
     assert files <= 41 + spark.sparkContext.defaultParallelism * 2
 
 
-@pytest.mark.parametrize("text, valid", [('{"a":1}', True), ('{"a":1} junk', False), ('{"a":1,"a":2}', True), ("", False)])
+@pytest.mark.parametrize("text, valid", [('{"a":1}', True), ('{"a":1} junk', False), ('{"a":1,"a":2}', True), ("", False),
+                                         ('{"a":1}]', False), ('{"a":1}] junk', False), ('{"a":1}}', False)])
 def test_json_is_valid_only_as_one_whole_value(spark, text, valid):
     parsed = spark.createDataFrame([(text,)], "t string").select(jsonmap.parse(F.col("t")).isNotNull())
     assert parsed.first()[0] == valid
