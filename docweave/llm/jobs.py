@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.llm.alignment import align_tokenizers
+from docweave.llm.inner_products import largest_inner_products
 from docweave.llm.near_duplicates import near_duplicates
 from docweave.llm.packing import pack_documents
 from docweave.llm.personal_data import BASE_KINDS, find_personal_data, spans_text
 from docweave.llm.quality import judge_quality
+from docweave.llm.ranked_search import ranked_search
 from docweave.llm.sentence_pieces import decode_pieces, encode_pieces
 from docweave.llm.sharding import assign_shards
 from docweave.llm.token_counts import token_counts
@@ -96,3 +99,18 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [_count_of_kind(i).alias(f"n_{name}") for i, name in enumerate(BASE_KINDS)]
     return found.select("doc_id", *counts, F.sha2(spans_text(basic), 256).alias("base_sha256"),
                         spans_text(F.col("personal_data")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item, the first suspects of a leak."""
+    return ranked_search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner products."""
+    return largest_inner_products(_table(spark, source_dir, "embeddings"))
+
+
+def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return align_tokenizers(_table(spark, source_dir, "documents"), default_ranks_path(), _piece_model())

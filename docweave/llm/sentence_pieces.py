@@ -11,6 +11,7 @@ one last piece fits the piece before it; see ``PieceModel.fits``.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -18,12 +19,31 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docweave.llm.memory import Remembered
+
 MARK = "▁"
-CACHED_WORDS, CACHED_LENGTH = 500_000, 64
+CACHED_WORDS, CACHED_LENGTH = 300_000, 64
 SLICE_CHARACTERS = 4_000_000
 _models: dict[str, PieceModel] = {}
 
 
+class Ending(dict):
+    """The end of a word that further characters may complete to a piece; leads to the next one by character."""
+
+    def __init__(self, model: PieceModel, text: str):
+        super().__init__()
+        self.model, self.text = model, text
+        ids = [(model.ids.get(text[start:]), len(text) - start) for start in range(len(text))]
+        # Pieces that end here, longest first, with what is known of the pieces they fit after; all fit after an unknown character.
+        self.pieces = [(i, size, {-1: True}) for i, size in ids if i is not None and model.order[i] != -2]
+
+    def __missing__(self, character: str) -> Ending:
+        state = self.model.ending(self.text + character)
+        if len(self) < 1000:
+            self[character] = state
+        return state
+
+
 class PieceModel:
     """Pieces of a SentencePiece BPE model, and how merging forms them."""
 
@@ -35,11 +55,6 @@ class PieceModel:
         special = {i for i in range(len(pieces)) if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.bytes = {int(pieces[i][3:5], 16): i for i in range(len(pieces)) if model.is_byte(i)}
         self.ids = {p: i for i, p in enumerate(pieces) if i not in special and i not in self.bytes.values()}
-        endings: dict[str, set[int]] = {}
-        for piece in self.ids:
-            if len(piece) > 2:
-                endings.setdefault(piece[-3:], set()).add(len(piece))
-        self.lengths = {ending: (*sorted(lengths, reverse=True), 2, 1) for ending, lengths in endings.items()}
         self.text = [b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
@@ -62,8 +77,18 @@ class PieceModel:
             else:  # merging never gives this piece
                 self.order[self.ids[piece]] = -2
         self.spaces = {len(p): i for p, i in self.ids.items() if not p.strip(MARK)}
-        self._words: dict[str, bytes] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self.beginnings = {piece[:n] for piece in self.ids for n in range(len(piece) + 1)}
+        self._endings: dict[str, Ending] = {}
+        self._words = Remembered(None, CACHED_WORDS, CACHED_LENGTH)
+        self.sizes = [len(p) for p in pieces] + [1]  # the last is for an unknown character
+
+    def ending(self, text: str) -> Ending:
+        """The state after ``text``: its longest end that begins a piece."""
+        while text not in self.beginnings:
+            text = text[1:]
+        if text not in self._endings:
+            self._endings[text] = Ending(self, text)
+        return self._endings[text]
 
     def _last_merge(self, piece: str) -> tuple[int, int] | None:
         parts = [self.ids.get(c, -1) for c in piece]
@@ -97,44 +122,40 @@ class PieceModel:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of marked words, as 32-bit integers."""
-        found, before, best = {}, "", [-1]  # best[n]: last piece of the first n characters; -1 for an unknown character
-        ids, order, fits, possible = self.ids, self.order, self.fits, self.lengths
-        lengths, short, known = [0], (2, 1), self._fits
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        found, before = {}, ""
+        best, states = [-1], [self.ending("")]  # best[n]: last piece of the first n characters; -1 for an unknown character
+        fits, sizes = self.fits, self.sizes
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del best[shared + 1:], lengths[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                last, length = -1, 1
-                for size in possible.get(word[end - 3:end], short) if end > 2 else short:
-                    start = end - size
-                    piece = ids.get(word[start:end]) if start >= 0 else None
-                    if piece is None or order[piece] == -2:
-                        continue
-                    if start and best[start] >= 0:
-                        pair = best[start], piece
-                        fit = known.get(pair)
-                        if fit is None:
-                            fit = known[pair] = fits(*pair)
-                        if not fit:
-                            continue
-                    last, length = piece, size
-                    break
-                best.append(last)
-                lengths.append(length)
+            del best[shared + 1:], states[shared + 1:]
+            state = states[shared]
+            for end, character in enumerate(word[shared:], shared + 1):
+                state = state[character]
+                for piece, size, after in state.pieces:
+                    left = best[end - size]
+                    fit = after.get(left)
+                    if fit is None:
+                        fit = after[left] = fits(left, piece)
+                    if fit:
+                        best.append(piece)
+                        break
+                else:
+                    best.append(-1)
+                states.append(state)
             path, end = [], len(word)
             while end:
-                if best[end] >= 0:
-                    path.append(best[end])
+                piece = best[end]
+                if piece >= 0:
+                    path.append(piece)
                 else:
                     path.extend(self.bytes[b] for b in reversed(word[end - 1].encode("utf-8", "replace")))
-                end -= lengths[end]
-            found[word] = np.array(path[::-1], np.int32).tobytes()
+                end -= sizes[piece]
+            path.reverse()
+            found[word] = array("i", path).tobytes()
             before = word
         return found
 
@@ -149,12 +170,8 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as 32-bit integers; the same as the model's own library gives."""
         split = [text.replace(MARK, " ").split(" ") if text else [] for text in texts]
-        if len(self._words) > CACHED_WORDS:
-            self._words = {}
-        new = [word for word in set().union(*split) if word not in self._words]
-        known = self._words
-        fresh = {word[1:]: ids for word, ids in self.encode_words(MARK + word for word in new).items()}
-        known.update(fresh)
+        known = self._words.several(set().union(*split), lambda new: {
+            word[1:]: ids for word, ids in self.encode_words(MARK + word for word in new).items()})
         out = []
         for words in split:
             if "" not in words:
@@ -172,8 +189,6 @@ class PieceModel:
                 parts += [self._space_run(spaces), ids]
                 spaces = 0
             out.append(b"".join([*parts, self._space_run(spaces)]))
-        for word in [w for w in fresh if len(w) > CACHED_LENGTH]:
-            del known[word]
         return out
 
     def decode(self, ids: np.ndarray) -> str:

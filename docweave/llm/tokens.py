@@ -5,12 +5,15 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 
 import numpy as np
 
+from docweave.llm.memory import Remembered
+
 # How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS, CACHED_LENGTH = 150_000, 64
+CACHED_WORDS, CACHED_LENGTH = 100_000, 64
 _encoders: dict[str, ByteEncoder] = {}
 
 
@@ -29,19 +32,11 @@ class ByteEncoder:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokens = sorted(ranks, key=ranks.get)  # the bytes of each id
         self._type = np.uint16 if len(ranks) < 2**16 else np.uint32
-        encode, kind = self._encode, self._type
-
-        class Cache(dict):
-            def __missing__(self, word: str) -> bytes:
-                ids = np.array(encode(" " + word), kind).tobytes()
-                if len(word) <= CACHED_LENGTH:
-                    if len(self) >= CACHED_WORDS:
-                        self.clear()
-                    self[word] = ids
-                return ids
-
-        self._after_space = Cache()
+        code = self._type().dtype.char
+        self._after_space = Remembered(lambda word: array(code, self._encode(" " + word)).tobytes(),
+                                       CACHED_WORDS, CACHED_LENGTH)
 
     def _encode(self, text: str) -> list[int]:
         return self._encoding.encode_ordinary(text)

@@ -1,8 +1,8 @@
 """Words of whole texts as numpy arrays, taken straight from Arrow string buffers.
 
 A word is a maximal run of characters other than space and the control characters
-0x09 to 0x0D.  These separators are ASCII, so words are found on the UTF-8 bytes
-without decoding.  Every word gets a 64-bit polynomial hash from prefix sums, so a
+0x09 to 0x0D, or other than the separators a caller names.  Separators are ASCII, so words
+are found on the UTF-8 bytes without decoding.  Every word gets a 64-bit polynomial hash from prefix sums, so a
 batch costs a few vectorised passes whatever its number of words.
 """
 
@@ -15,8 +15,8 @@ import pyarrow as pa
 
 # Bytes of text handled at once; a longer text is handled whole, on its own.
 SLICE_BYTES = 500_000
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -45,11 +45,11 @@ def _power_tables(n: int) -> list[np.ndarray]:
 class Words:
     """Words of consecutive texts: byte bounds, hashes, and the first word of each text."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = WHITE_SPACE):
         self.data, self.bounds = data, bounds
         n = len(data)
         inside = np.zeros(n + 1, bool)
-        np.logical_not(_SEPARATOR[data], out=inside[:n])
+        np.logical_not(separators[data], out=inside[:n])
         begins, ends = inside[:n].copy(), inside[:n].copy()
         begins[1:] &= ~inside[:n - 1]
         ends &= ~inside[1:]
@@ -83,10 +83,10 @@ class Words:
         return out, first
 
 
-def slices(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+def slices(texts: pa.Array, lower: bool = False, separators: np.ndarray = WHITE_SPACE) -> Iterator[tuple[int, int, Words]]:
     """Cut a string array into runs of about ``SLICE_BYTES``: (first row, end row, words); null counts as empty.
 
-    ``lower`` turns A-Z to lower case first.
+    ``lower`` turns A-Z to lower case first; ``separators`` marks the bytes between words.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -101,5 +101,5 @@ def slices(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Wor
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, side="right")) - 1)
         part = data[bounds[row]:bounds[end]]
-        yield row, end, Words(_LOWER[part] if lower else part, bounds[row:end + 1] - bounds[row])
+        yield row, end, Words(_LOWER[part] if lower else part, bounds[row:end + 1] - bounds[row], separators)
         row = end
