@@ -12,8 +12,6 @@ documents.  Links are stored and counted by their number in that list.
 from __future__ import annotations
 
 import hashlib
-from array import array
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.memory import Remembered
-from docweave.llm.sentence_pieces import piece_model
 from docweave.llm.tokens import encoder
 from docweave.session import run_folder
 
@@ -47,35 +44,64 @@ def possible_pairs(first: list[bytes], second: list[bytes]) -> np.ndarray:
     return np.array(sorted(found), np.int64)
 
 
+def piece_bytes(model, piece: int) -> bytes:
+    """The bytes that a piece stands for."""
+    if model.is_byte(piece):
+        return bytes([int(model.id_to_piece(piece)[3:5], 16)])
+    if model.is_control(piece) or model.is_unknown(piece):
+        return b""
+    return model.id_to_piece(piece).replace("▁", " ").encode()
+
+
+def _interleaved(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Runs of both arrays in turn; ``a`` and ``b`` have the bounds of the runs."""
+    joined = np.empty(len(first) + len(second), np.int32)
+    joined[np.arange(len(first)) + np.repeat(b[:-1], np.diff(a))] = first
+    joined[np.arange(len(second)) + np.repeat(a[1:], np.diff(b))] = second
+    return joined
+
+
 class Aligner:
     """Aligns the tokens of a byte-level vocabulary with those of a piece model."""
 
     def __init__(self, ranks_path: str, model_path: str):
-        self.encoder, self.model = encoder(ranks_path), piece_model(model_path)
-        self.tokens = self.encoder.tokens, self.model.text
+        import sentencepiece
+
+        self.encoder = encoder(ranks_path)
+        self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        self.tokens = self.encoder.tokens, [piece_bytes(self.model, i) for i in range(self.model.get_piece_size())]
         self.lengths = [np.array([len(t) for t in tokens]) for tokens in self.tokens]
         self.spaced = [np.array([t.startswith(b" ") for t in tokens]) for tokens in self.tokens]
         self.pairs = possible_pairs(*self.tokens)
-        self.number = {int(key): i for i, key in enumerate(self.pairs)}
-        self.windows = Remembered(self._align, most=150_000, longest=256)
-
-    def _align(self, key: bytes) -> tuple[bytes, bytes, bytes | None]:
-        """A window's groups as text, its links as 32-bit numbers, and its bytes unless the two sides differ."""
-        ids = array("i", key)
-        first, second = [i for i in ids if i < SECOND], [i - SECOND for i in ids if i >= SECOND]
-        text, b_text = (b"".join(map(tokens.__getitem__, side)) for tokens, side in zip(self.tokens, (first, second)))
-        if text != b_text:
-            return b"", b"", None
-        a_tokens, b_tokens = self.tokens
-        ends = {end: j for j, end in enumerate(accumulate(len(b_tokens[i]) for i in second), 1)}
-        groups, links, a, b = [], array("i"), 0, 0
-        for i, end in enumerate(accumulate(len(a_tokens[i]) for i in first), 1):
-            j = ends.get(end)
-            if j:
-                groups.append(f"{','.join(map(str, first[a:i]))}|{','.join(map(str, second[b:j]))}")
-                links.append(self.number[first[i - 1] * SECOND + second[j - 1]])
-                a, b = i, j
-        return ";".join(groups).encode(), links.tobytes(), text
+        # How a token is written: first those of the first side, with and without more of them in their group, then the second's.
+        self.written = [b"%d%s" % (i, end) for tokens, ends in zip(self.tokens, ((b",", b"|"), (b",", b";")))
+                        for i in range(len(tokens)) for end in ends]
+        self.written_length = np.array([len(w) for w in self.written])
+        self.windows = Remembered(most=100_000, longest=256)
+
+    def _align(self, keys: list[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
+        """Each window's groups as text and its links as 32-bit numbers."""
+        if not keys:
+            return {}
+        ids = np.frombuffer(b"".join(keys), np.int32)
+        window = np.repeat(np.arange(len(keys)), [len(key) // 4 for key in keys])
+        on_second = ids >= SECOND
+        first, second = ids[~on_second], ids[on_second] - SECOND
+        ends = [np.cumsum(n[side]) for n, side in zip(self.lengths, (first, second))]
+        shared = [np.zeros(int(ends[0][-1]) + 1, bool) for _ in ends]
+        for flags, end in zip(shared, ends[::-1]):
+            flags[end] = True
+        last = [flags[end] for flags, end in zip(shared, ends)]  # tokens that end where one of the other side ends
+        links = np.searchsorted(self.pairs, first[last[0]].astype(np.int64) * SECOND + second[last[1]]).astype(np.int32)
+
+        a, b = (np.append(0, np.flatnonzero(flags) + 1) for flags in last)  # where groups begin
+        order = _interleaved(2 * first + last[0], 2 * (second + len(self.tokens[0])) + last[1], a, b)
+        text = b"".join(map(self.written.__getitem__, order.tolist()))
+        text_ends = np.cumsum(np.bincount(window, self.written_length[order], len(keys)).astype(np.int64)).tolist()
+        link_ends = (4 * np.cumsum(np.bincount(window[~on_second][last[0]], minlength=len(keys)))).tolist()
+        links = links.tobytes()
+        return {key: (text[i:j], links[k:n]) for key, i, j, k, n in zip(
+            keys, [0, *text_ends], text_ends, [0, *link_ends], link_ends)}
 
     def _keys(self, first: np.ndarray, second: np.ndarray, text_starts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         """Keys of the windows of consecutive texts, and the first window of each text."""
@@ -89,33 +115,30 @@ class Aligner:
         anchors[text_starts] = 2
         at = np.flatnonzero(anchors == 2)
         a, b = (np.searchsorted(starts, at) for starts in sides)
-        joined = np.empty(len(first) + len(second), np.int32)
-        joined[np.arange(len(first)) + np.repeat(b[:-1], np.diff(a))] = first
-        joined[np.arange(len(second)) + np.repeat(a[1:], np.diff(b))] = second + SECOND
-        data, bounds = joined.tobytes(), (4 * (a + b)).tolist()
+        data, bounds = _interleaved(first, second + SECOND, a, b).tobytes(), (4 * (a + b)).tolist()
         return [data[i:j] for i, j in zip(bounds, bounds[1:])], np.searchsorted(at, text_starts)
 
     def align(self, texts: list[str]) -> list[tuple[int, int, bytes, str]]:
         """For each text: its number of tokens on both sides, its links as 32-bit numbers, and a digest of its groups."""
         out = [(0, 0, b"", "")] * len(texts)
-        second = [np.frombuffer(ids, np.int32) for ids in self.model.encode(texts)]
-        marked = [b" " + text.encode() for text in texts]
-        first, rows = {}, []
+        rows, sizes, sides = [], [0], ([], [])
         for i, text in enumerate(texts):
-            if text and self.lengths[1][second[i]].sum() == len(marked[i]):
-                first[i] = self.encoder.ids(" " + text).astype(np.int32)
-                if self.lengths[0][first[i]].sum() == len(marked[i]):
-                    rows.append(i)
+            marked = " " + text
+            ids = self.encoder.encode(marked), self.model.encode(text)
+            data = marked.encode()
+            if text and all(b"".join(map(tokens.__getitem__, side)) == data for tokens, side in zip(self.tokens, ids)):
+                rows.append(i)
+                sizes.append(len(data))
+                for side, own in zip(sides, ids):
+                    side.append(np.array(own, np.int32))
         if not rows:
             return out
-        starts = np.cumsum([0, *(len(marked[i]) for i in rows)])
-        keys, first_window = self._keys(np.concatenate([first[i] for i in rows]),
-                                        np.concatenate([second[i] for i in rows]), starts)
-        windows = list(map(self.windows.__getitem__, keys))
-        for i, begin, end in zip(rows, first_window, first_window[1:]):
-            groups, links, parts = zip(*windows[begin:end])
-            if None not in parts and b"".join(parts) == marked[i]:
-                out[i] = (len(first[i]), len(second[i]), b"".join(links), hashlib.sha256(b";".join(groups)).hexdigest())
+        keys, first_window = self._keys(*map(np.concatenate, sides), np.cumsum(sizes))
+        windows = self.windows.values(set(keys), self._align)
+        windows = list(map(windows.__getitem__, keys))
+        for i, first, second, begin, end in zip(rows, *sides, first_window, first_window[1:]):
+            groups, links = zip(*windows[begin:end])
+            out[i] = len(first), len(second), b"".join(links), hashlib.sha256(b"".join(groups)[:-1]).hexdigest()
         return out
 
 

@@ -5,39 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 
-class Remembered(dict):
-    """``remembered[key]`` computes a value once and keeps it while it is in use.
+class Remembered:
+    """Keeps computed values while they are in use.
 
     When ``most`` values are held, they become the old ones.  An old value that is asked for
     again is new; the others go when the new ones reach ``most``.  So rare keys pass through without
     pushing out frequent ones.  Keys longer than ``longest`` are not kept.
     """
 
-    def __init__(self, compute: Callable | None, most: int, longest: int):
-        super().__init__()
-        self.compute, self.most, self.longest, self.old = compute, most, longest, {}
-
-    def __missing__(self, key):
-        value = self.old.get(key)
-        if value is None:
-            value = self.compute(key)
-        self._keep(key, value)
-        return value
-
-    def _keep(self, key, value) -> None:
-        if len(key) <= self.longest:
-            if len(self) >= self.most:
-                self.old = dict(self)
-                self.clear()
-            self[key] = value
-
-    def several(self, keys: set, compute: Callable[[list], dict]) -> dict:
-        """The values of many keys; those not known are computed together."""
-        values = {key: self[key] for key in keys & self.keys()}
-        old = {key: self.old[key] for key in (keys & self.old.keys()) - values.keys()}
-        new = compute([key for key in keys if key not in values and key not in old])
-        for found in (old, new):
-            for key, value in found.items():
-                self._keep(key, value)
-            values |= found
-        return values
+    def __init__(self, most: int, longest: int):
+        self.most, self.longest = most, longest
+        self.new, self.old = {}, {}
+
+    def values(self, keys: set, compute: Callable[[list], dict]) -> dict:
+        """The values of some keys; those not known are computed together."""
+        known = {key: self.new[key] for key in keys & self.new.keys()}
+        found = {key: self.old[key] for key in (keys & self.old.keys()) - known.keys()}
+        found |= compute([key for key in keys if key not in known and key not in found])
+        for key, value in found.items():
+            if len(key) <= self.longest:
+                if len(self.new) >= self.most:
+                    self.new, self.old = {}, self.new
+                self.new[key] = value
+        return known | found

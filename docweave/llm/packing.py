@@ -13,7 +13,7 @@ describes any corpus in a bounded table, and the whole packing can be planned on
 Which pieces count as long is tried at a few shares of a sequence; the best plan stays.
 
 The plan is a list of runs: so many pieces of one length, from the n-th on, go to
-consecutive sequences at one offset.  Tasks look up each piece by its length and its
+consecutive sequences at one offset.  Each piece is joined to its run by its length and its
 number among the pieces of that length.
 """
 
@@ -31,7 +31,8 @@ from docweave.session import ensure_checkpoint_dir
 
 GROUPS = 48  # different sizes in the linear program
 LONG = (8, 4, 3, 2)  # pieces longer than this part of a sequence are long
-PIECE = "doc_id {id}, piece int, start long, length long, ids_crc32 long, ids array<int>"
+BATCH_TOKENS = 500_000
+PIECE = "doc_id {id}, piece int, start long, length long, ids_crc32 long, ids array<int>, own long"
 
 
 def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,9 +42,10 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tupl
     capacity prices new configurations.
     """
     columns = np.diag(capacity // sizes).astype(float)
+    demand = demand + 1e-7 * np.arange(1, len(sizes) + 1)  # no ties, so that the method can't go in circles
     inverse = np.linalg.inv(columns)
     used = inverse @ demand
-    for _ in range(50 * len(sizes)):  # stopping early still gives a valid packing
+    while True:
         prices = inverse.sum(axis=0)
         value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
         for room in range(int(sizes.min()), capacity + 1):
@@ -128,9 +130,9 @@ def _plan(counts: np.ndarray, capacity: int, long: int) -> Plan:
     large = np.arange(long + 1, capacity)
     numbers = np.cumsum(counts[large][::-1])[::-1]  # pieces of this length or more
     total = int(numbers[0]) if len(large) else 0
-    if total >= GROUPS:
+    if total:
         # Every length belongs to one group, so groups are equal up to the pieces of one length.
-        group = np.minimum((numbers - 1) * GROUPS // total, GROUPS - 1)
+        group = (numbers - 1) * min(GROUPS, total) // total
         held = counts[large] > 0
         members = [large[held & (group == g)][::-1] for g in np.unique(group[held])]
         sizes = np.array([lengths[0] for lengths in members])
@@ -150,39 +152,40 @@ def plan_packing(counts: np.ndarray, capacity: int) -> Plan:
 
 
 def _pieces(ranks_path: str, end_id: int, capacity: int, with_ids: bool, id_type: pa.DataType):
-    """Token pieces of each text: the first takes what whole sequences leave over."""
+    """Token pieces of each text: the first takes what whole sequences leave over.
+
+    ``own`` numbers the pieces of each length within the task.
+    """
+    def batch_of(rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+        doc_id, piece, start, length, crc, own = zip(*rows)
+        if with_ids:
+            offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+            tokens = pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
+        else:
+            tokens = pa.nulls(len(rows), pa.list_(pa.int32()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_id, id_type), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
+             pa.array(crc, pa.int64()), tokens, pa.array(own, pa.int64())],
+            names=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "own"])
+
     def run(batches):
-        encode = encoder(ranks_path).ids
+        encode, numbers = encoder(ranks_path).encode, [0] * (capacity + 1)
+        rows, kept, size = [], [], 0
         for batch in batches:
-            rows: tuple[list, ...] = ([], [], [], [], [], [])
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
-                    own = ids[start:end]
-                    for values, value in zip(rows, (doc_id.as_py(), piece, start, end - start, zlib.crc32(own.tobytes()),
-                                                    own.astype(np.int32) if with_ids else None)):
-                        values.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(rows, (id_type, pa.int32(), pa.int64(), pa.int64(), pa.int64(),
-                                                       pa.list_(pa.int32())))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-    return run
-
-
-def _places(runs: np.ndarray):
-    order = np.lexsort((runs[:, 1], runs[:, 0]))
-    length, first, sequence, offset = runs[order].T
-    starts = (length << 48) + first
-
-    def run(batches):
-        for batch in batches:
-            key = (batch.column("length").to_numpy() << 48) + batch.column("number").to_numpy()
-            at = np.searchsorted(starts, key, side="right") - 1
-            keep = batch.select([n for n in batch.schema.names if n != "number"])
-            yield pa.RecordBatch.from_arrays(
-                [*keep.columns, pa.array(sequence[at] + key - starts[at]), pa.array(offset[at])],
-                names=[*keep.schema.names, "sequence_id", "offset"])
+                    rows.append((doc_id.as_py(), piece, start, end - start, zlib.crc32(ids[start:end]), numbers[end - start]))
+                    numbers[end - start] += 1
+                if with_ids:
+                    kept.append(ids)
+                size += len(ids)
+                if size >= BATCH_TOKENS:
+                    yield batch_of(rows, kept)
+                    rows, kept, size = [], [], 0
+        if rows:
+            yield batch_of(rows, kept)
     return run
 
 
@@ -196,15 +199,15 @@ def pack_documents(documents: DataFrame, ranks_path: str, id_column: str = "doc_
     gaps.  With ``with_ids`` a column ``ids`` has the tokens, for ``token_sequences``.
     Repeated rows and null ids are packed like any other row.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     from pyspark.sql.pandas.types import to_arrow_type
 
     id_type = documents.schema[id_column].dataType
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     pieces = (texts.mapInArrow(_pieces(ranks_path, end_id, capacity, with_ids, to_arrow_type(id_type)),
                                PIECE.format(id=id_type.simpleString()))
-              .withColumn("task", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id())
-              .checkpoint())
+              .withColumn("task", F.spark_partition_id()).checkpoint())
     # Number the pieces of each length: those of earlier tasks, then those before it in its own task.
     by_task = pieces.groupBy("length", "task").count()
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -215,12 +218,18 @@ def pack_documents(documents: DataFrame, ranks_path: str, id_column: str = "doc_
         counts[row["length"]] = row["n"]
     runs = np.array(plan_packing(counts, capacity).runs, np.int64).reshape(-1, 4)
 
-    own = F.row_number().over(Window.partitionBy("length", "task").orderBy("row")) - 1
-    numbered = pieces.withColumn("own", own).join(before, ["length", "task"])
+    # A run of one length ends where the next begins; their number depends on the plan, not on the documents.
+    runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
+    ends = np.append(runs[1:, 1], 0)
+    last = np.append(runs[1:, 0] != runs[:-1, 0], [True] * bool(len(runs)))
+    table = pa.table([*runs.T, np.where(last, 2**62, ends[:len(runs)])], ["length", "first", "sequence", "offset", "end"])
+    places = F.broadcast(spark.createDataFrame(table))
+    number = F.col("before") + F.col("own")
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-    numbered = numbered.select(*columns, (F.col("before") + F.col("own")).alias("number"))
-    schema = numbered.drop("number").schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(_places(runs), schema).withColumnRenamed("doc_id", id_column)
+    return (pieces.join(before, ["length", "task"]).withColumn("number", number).join(places, "length")
+            .where("number >= first and number < end")
+            .select(*columns, (F.col("sequence") + F.col("number") - F.col("first")).alias("sequence_id"), "offset")
+            .withColumnRenamed("doc_id", id_column))
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:

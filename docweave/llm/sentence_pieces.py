@@ -79,7 +79,7 @@ class PieceModel:
         self.spaces = {len(p): i for p, i in self.ids.items() if not p.strip(MARK)}
         self.beginnings = {piece[:n] for piece in self.ids for n in range(len(piece) + 1)}
         self._endings: dict[str, Ending] = {}
-        self._words = Remembered(None, CACHED_WORDS, CACHED_LENGTH)
+        self._words = Remembered(CACHED_WORDS, CACHED_LENGTH)
         self.sizes = [len(p) for p in pieces] + [1]  # the last is for an unknown character
 
     def ending(self, text: str) -> Ending:
@@ -170,7 +170,7 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as 32-bit integers; the same as the model's own library gives."""
         split = [text.replace(MARK, " ").split(" ") if text else [] for text in texts]
-        known = self._words.several(set().union(*split), lambda new: {
+        known = self._words.values(set().union(*split), lambda new: {
             word[1:]: ids for word, ids in self.encode_words(MARK + word for word in new).items()})
         out = []
         for words in split:

@@ -4,49 +4,22 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from array import array
-
-import numpy as np
-
-from docweave.llm.memory import Remembered
 
 # How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS, CACHED_LENGTH = 100_000, 64
 _encoders: dict[str, ByteEncoder] = {}
 
 
 class ByteEncoder:
-    """Encodes texts word by word and remembers words, which repeat far more often than texts.
-
-    Merges never cross the space before a word, so a text without runs of white space
-    can be cut there.  Other texts are encoded in one piece.
-    """
-
-    _spaces = re.compile(r"\s ")
+    """Encodes whole texts; ``tokens`` has the bytes of each id.  Names of special tokens are plain text."""
 
     def __init__(self, ranks_path: str):
         import tiktoken
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.tokens = sorted(ranks, key=ranks.get)  # the bytes of each id
-        self._type = np.uint16 if len(ranks) < 2**16 else np.uint32
-        code = self._type().dtype.char
-        self._after_space = Remembered(lambda word: array(code, self._encode(" " + word)).tobytes(),
-                                       CACHED_WORDS, CACHED_LENGTH)
-
-    def _encode(self, text: str) -> list[int]:
-        return self._encoding.encode_ordinary(text)
-
-    def ids(self, text: str) -> np.ndarray:
-        if self._spaces.search(text):
-            return np.array(self._encode(text), self._type)
-        first, *words = text.split(" ")
-        rest = b"".join(map(self._after_space.__getitem__, words))
-        return np.concatenate((np.array(self._encode(first), self._type), np.frombuffer(rest, self._type)))
+        self.tokens = sorted(ranks, key=ranks.get)
+        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def encoder(ranks_path: str) -> ByteEncoder:
