@@ -25,16 +25,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates, by runs of five words; the one with the smallest id.
 
-    Rows take part under a number made from all their columns, so those that only share an
-    id stay.  Of rows equal in every column one stays.
+    Every row takes part under a number of its own, so rows that share an id and differ in their
+    texts all stay.  The numbered rows are written first: numbers given while reading could change.
     """
-    columns = docs.columns
-    keyed = docs.withColumn("__key", F.xxhash64(*[F.col(c) for c in columns]))
-    groups = near_duplicates(keyed, "__key").select("__key", "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key"))
-    kept = (keyed.select("__key", "doc_id").join(groups, "__key").groupBy("component_id").agg(first.alias("first"))
-            .select("first.__key"))
-    return keyed.join(kept, "__key").dropDuplicates(["__key"]).select(*columns)
+    path = run_folder(spark, "numbered-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows, "__row").select("__row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = (rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(first.alias("first"))
+            .select("first.__row"))
+    return rows.join(kept, "__row").select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
