@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# decimal(38,6): price (2 places) x quantity x (1 - discount) keeps every digit
-# for discounts of up to six places and amounts up to 10^32.
-EXACT = "decimal(38,6)"
+# Price x quantity has 2 places and 1 - discount has 10, so their product keeps every digit in 12 places.
+AMOUNT, FACTOR = "decimal(22,2)", "decimal(15,10)"
 
 
 def _c(c: Column | str) -> Column:
@@ -22,10 +21,13 @@ def _c(c: Column | str) -> Column:
 
 def exact_line_sales(price: Column | str = "unit_price", quantity: Column | str = "quantity",
                      discount: Column | str = "discount") -> Column:
-    """Exact decimal line sales; null when any factor is null or the discount is absurdly large."""
-    factor = F.lit(1).cast("decimal(1,0)") - _c(discount).try_cast("decimal(24,12)")
+    """Exact decimal line sales; null when a factor is null, a discount beyond 99999 or an amount beyond 10^20.
+
+    Discounts count to 10 decimal places.
+    """
+    factor = (F.lit(1).cast("decimal(1,0)") - _c(discount).try_cast("decimal(14,10)")).cast(FACTOR)
     amount = _c(price).cast("decimal(18,2)") * _c(quantity).cast("decimal(19,0)")
-    return (amount * factor).cast(EXACT)
+    return amount.try_cast(AMOUNT) * factor
 
 
 def line_sales_double(price="unit_price", quantity="quantity", discount="discount") -> Column:

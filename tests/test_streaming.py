@@ -1,12 +1,17 @@
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from docweave.operators import cdc
 from docweave.session import run_folder
+from docweave.plans.documents import ORDER_LINE_DOCUMENTS_SQL
+from docweave.sources.tables import Sources
 from docweave.streaming import changes as stream
+from docweave.streaming import order_lines
 
-from tests.conftest import assert_same_rows, spark_rows
+from tests.conftest import assert_same_rows, check_against_sql, spark_rows
 
 
 def test_stream_with_restart_and_replay_reaches_the_batch_state(spark, odd):
@@ -31,3 +36,41 @@ def test_stream_with_restart_and_replay_reaches_the_batch_state(spark, odd):
     assert_same_rows(spark_rows(stream.read_state(spark, state)), expected)
     compacted = stream.compact_state(spark, state, f"{run}/compacted")
     assert_same_rows(spark_rows(compacted), expected)
+
+
+@pytest.mark.parametrize("first", ["lines", "orders", "both"])
+def test_order_lines_meet_their_orders_in_any_order_with_a_restart_and_a_replay(spark, odd, tmp_path, first):
+    src, paths = Sources(spark, odd), {name: str(tmp_path / name) for name in ("lines", "orders", "documents", "checkpoint")}
+    tables = {"lines": src.order_details, "orders": src.purchase_orders}
+
+    def arrive(name, part):
+        half = F.pmod(F.coalesce("order_id", F.lit(0)), F.lit(2)) == part
+        tables[name].where(half).repartition(2).write.mode("append").parquet(paths[name])
+
+    def drain():
+        order_lines.start_order_line_stream(spark, odd, paths["lines"], paths["orders"], paths["documents"],
+                                            paths["checkpoint"]).awaitTermination()
+
+    waves = {"lines": [("lines", 0), ("lines", 1), ("orders", 0), ("orders", 1)],
+             "orders": [("orders", 1), ("orders", 0), ("lines", 1), ("lines", 0)],
+             "both": [("lines", 0), ("orders", 1), ("orders", 0), ("lines", 1)]}[first]
+    for name in tables:
+        tables[name].limit(0).write.parquet(paths[name])
+    for name, part in waves[:2]:
+        arrive(name, part)
+    drain()
+    for name, part in waves[2:]:
+        arrive(name, part)
+    drain()
+    check_against_sql(spark.read.parquet(paths["documents"]), odd, ORDER_LINE_DOCUMENTS_SQL)
+
+    # Without its commit the last batch runs again, as after a failure.
+    commits = Path(paths["checkpoint"], "commits")
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    Path(commits, f".{last.name}.crc").unlink(missing_ok=True)
+    drain()
+    check_against_sql(spark.read.parquet(paths["documents"]), odd, ORDER_LINE_DOCUMENTS_SQL)
+
+    waiting = order_lines.waiting_lines(spark, paths["lines"], paths["orders"])
+    assert waiting.count() == src.order_details.join(src.purchase_orders, "order_id", "left_anti").count() > 0
