@@ -20,6 +20,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import re
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
@@ -130,6 +131,34 @@ def match_tokens(doc_tokens: Column, query: str, minimum_should_match=1, zero_te
     return hits >= need
 
 
+@dataclass(frozen=True)
+class MatchRequest:
+    """A full-text match with options.
+
+    ``analyzer``: ``standard`` splits the query as fields are split, ``whitespace`` only at white space, keeping case.
+    ``edits`` allowed for each query word, or ``auto`` by its length.  ``minimum`` of matching
+    words takes any form of ``min_should_required``.  A query without words matches nothing, or everything with
+    ``zero_terms='all'``.
+    """
+
+    name: str
+    query: str
+    analyzer: str = "standard"
+    edits: int | str = 0
+    minimum: int | str = 1
+    zero_terms: str = "none"
+
+    def words(self) -> list[str]:
+        return list(dict.fromkeys(self.query.split() if self.analyzer == "whitespace" else text.query_tokens(self.query)))
+
+    def allowed_edits(self, word: str) -> int:
+        return text.auto_edits(word) if self.edits == "auto" else self.edits
+
+    def required(self) -> int:
+        n = len(self.words())
+        return max(1, min_should_required(n, self.minimum)) if n else int(self.zero_terms != "all")
+
+
 def keyword_twin(c: Column, ignore_above: int = 256) -> Column:
     """The keyword sub-field of a text field: values longer than ``ignore_above`` are not indexed."""
     return F.when(F.char_length(c) <= ignore_above, c)

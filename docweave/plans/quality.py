@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.money import exact_line_sales, round_half_up
 from docweave.operators import documents as docs
 from docweave.operators import quality as q
-from docweave.session import run_folder
+from docweave.session import kept_folder, run_folder
 from docweave.sources.tables import Sources
 
 
@@ -162,10 +164,15 @@ def lossiness_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([q.cast_changes(f"{t}.{c}", src.table(t), c, target, back) for t, c, target, back in CASTS])
 
 
+JOIN_KEYS = ("order_details.order_id", "order_details.product_id", "purchase_orders.customer_code",
+             "purchase_orders.employee_id", "products.category_id")
+
+
 def lineage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Perturbation test of every order-line field's declared source columns."""
-    src = Sources(spark, source_dir)
-    return q.lineage_audit(docs.order_lines(src), docs.order_line_spec(), docs.SOURCE_COLUMNS)
+    """Perturbation test of every order-line field's declared source columns, and of the keys that the tables are joined by."""
+    src, spec = Sources(spark, source_dir), docs.order_line_spec()
+    declared = q.lineage_audit(docs.order_lines(src), spec, docs.SOURCE_COLUMNS)
+    return declared.unionByName(q.key_audit(src, lambda s: docs.order_lines(s, customers="left"), spec, JOIN_KEYS))
 
 
 def ensure_no_opaque_lineage(audit: DataFrame) -> None:
@@ -199,7 +206,7 @@ def reconciliation_checks(src: Sources) -> DataFrame:
     target = d.agg(
         F.count_distinct("orderId").cast("string").alias("orders"),
         F.count(F.lit(1)).cast("string").alias("order_details"),
-        round_half_up(F.sum(F.col("lineSales").cast("decimal(38,6)")), 2, "decimal(38,2)").cast("string")
+        round_half_up(F.sum(F.col("lineSales").cast("decimal(38,12)")), 2, "decimal(38,2)").cast("string")
         .alias("total_line_sales"),
         _fmt_ts(F.min("orderDate")).alias("min_order_date"),
         _fmt_ts(F.max("orderDate")).alias("max_order_date"),
@@ -209,18 +216,32 @@ def reconciliation_checks(src: Sources) -> DataFrame:
     return source.join(target, "check_name", "left")
 
 
-def reconcile_baseline(spark: SparkSession, source_dir: str, baseline: str | None = None) -> DataFrame:
+def stored_figures(spark: SparkSession, history: str) -> DataFrame | None:
+    """``(check_name, expected)`` of the newest run that left its figures, if any did."""
+    try:
+        runs = spark.read.parquet(f"{history}/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = runs.agg(F.max("taken_at")).first()[0]
+    return runs.where(F.col("taken_at") == newest).select("check_name", F.col("source_value").alias("expected"))
+
+
+def reconcile_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconciliation checks of the source compared with the order-line document set.
 
-    The run folder gets the ``figures``, which a later run can take as its ``baseline``
-    (their path), and then ``differences``: figures that differ from the baseline.
+    Each run leaves its figures to the next one over the same source.  The run folder gets
+    the ``differences``: figures that are not those of the run before.
     """
-    folder = run_folder(spark, "reconciliation")
+    folder, history = run_folder(spark, "reconciliation"), kept_folder(spark, "reconciliation", source_dir)
     reconciliation_checks(Sources(spark, source_dir)).write.parquet(f"{folder}/figures")
     checks = spark.read.parquet(f"{folder}/figures")
-    if baseline:
-        expected = spark.read.parquet(baseline).select("check_name", F.col("source_value").alias("expected"))
+    expected = stored_figures(spark, history)
+    if expected is not None:
         compare_with_baseline(checks, expected).write.parquet(f"{folder}/differences")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    checks.withColumn("taken_at", F.lit(stamp)).write.parquet(f"{history}/{stamp}")
     return checks.select("check_name", "source_value", "target_value",
                          F.when(F.col("target_value").isNotNull(),
                                 F.col("source_value") == F.col("target_value")).alias("matches"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions import text
 from docweave.functions.clock import wall_clock
+from docweave.functions.edits import edit_distances
 from docweave.functions.money import exact_line_sales
 from docweave.operators import documents as docs
 from docweave.operators import scoring
@@ -210,14 +211,50 @@ def fuzzy_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product names holding a word within the automatic edit distance of each misspelt query word."""
     products = Sources(spark, source_dir).products.select(
         "product_id", F.explode(F.array_distinct(text.tokens("product_name"))).alias("token"))
-    queries = spark.createDataFrame([(q, text.auto_edits(q)) for q in FUZZY_QUERIES], "q string, k int")
-    expansions = text.fuzzy_expansions(products, "token", queries, "q", "k")
+    expansions = text.fuzzy_expansions(products, "token", [(q, text.auto_edits(q)) for q in FUZZY_QUERIES])
     hits = products.join(expansions, products["token"] == expansions["word"], "inner")
     best = hits.groupBy("query", "product_id").agg(F.min(F.struct("distance", "token")).alias("b"))
     return best.select("query", "product_id", F.col("b.token").alias("token"),
                        F.col("b.distance").cast("int").alias("distance"))
 
 
+MATCH_REQUESTS = (
+    s.MatchRequest("auto", "smokd salmn", edits="auto", minimum="100%"),
+    s.MatchRequest("edits", "chedar gouda brei", edits=1, minimum="75%"),
+    s.MatchRequest("whitespace", "Salmon soda", analyzer="whitespace"),
+    s.MatchRequest("empty_all", "...", zero_terms="all"),
+    s.MatchRequest("empty_none", "..."),
+)
+
+
+def match_options_search(spark: SparkSession, source_dir: str,
+                         requests: tuple[s.MatchRequest, ...] = MATCH_REQUESTS) -> DataFrame:
+    """Order documents whose product names match requests with analyzer, fuzziness and minimum options.
+
+    Returns how many distinct query words match.  Words are compared once per
+    different word of the product names; lines then carry one flag for each query word.
+    """
+    src = Sources(spark, source_dir)
+    targets = [(word, request.allowed_edits(word)) for request in requests for word in request.words()]
+    names = src.products.select("product_id", F.explode(F.array_distinct(text.tokens("product_name"))).alias("word"))
+    near = names.select("word").distinct().withColumn("near", edit_distances(F.col("word"), targets))
+    flags = [f"hit{i}" for i in range(len(targets))]
+    products = names.join(near, "word").groupBy("product_id").agg(
+        F.lit(True).alias("known"), *[F.bool_or(F.get("near", F.lit(i)).isNotNull()).alias(f) for i, f in enumerate(flags)])
+    hit = s.any_of([F.col(f) for f in flags]) if flags else F.lit(False)
+    per_order = (src.order_details.select("order_id", "product_id").join(products.where(hit), "product_id")
+                 .groupBy("order_id").agg(F.count("known").alias("lines"), *[F.bool_or(f).alias(f) for f in flags]))
+    orders = docs.customer_orders(src, staff=None, account_cols=("country",)).select("order_id").join(per_order, "order_id", "left")
+    answers, at = [], 0
+    for request in requests:
+        own, at = flags[at:at + len(request.words())], at + len(request.words())
+        matched = sum((F.coalesce(F.col(f), F.lit(False)).cast("int") for f in own), F.lit(0))
+        answers.append(F.struct(F.lit(request.name).alias("request"), matched.alias("matched"),
+                                (matched >= request.required()).alias("found")))
+    return (orders.select("order_id", F.explode(F.array(*answers)).alias("a")).where("a.found")
+            .select("a.request", "order_id", "a.matched"))
+
+
 def synonym_search(spark: SparkSession, source_dir: str, query: str = "beverages seafood produce") -> DataFrame:
     """Match through the synonym analyzer; one flag per analyzed query word."""
     analyzer = text.SynonymAnalyzer(SYNONYMS)
@@ -288,8 +325,7 @@ def multi_field_search(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(text.tokens("customer.companyName"), F.array().cast("array<string>")).alias("c"))
     required, excluded, fuzzy, edits = "crab", "spicy", "provisons", 1
     vocab = d.select(F.explode(F.concat("p", "c")).alias("w")).distinct()
-    query = spark.createDataFrame([(fuzzy, edits)], "q string, k int")
-    near = text.fuzzy_expansions(vocab, "w", query, "q", "k").select("word").distinct()
+    near = text.fuzzy_expansions(vocab, "w", [(fuzzy, edits)]).select("word")
     doc_words = d.select("order_id", F.explode(F.array_distinct(F.concat("p", "c"))).alias("word"))
     fuzzy_docs = doc_words.join(near, "word", "left_semi").select("order_id").distinct() \
         .withColumn("fuzzy_hit", F.lit(True))
@@ -484,6 +520,18 @@ SELECT query, product_id, token, CAST(distance AS INT) FROM m
 QUALIFY ROW_NUMBER() OVER (PARTITION BY query, product_id ORDER BY distance, token COLLATE C) = 1
 """
 
+MATCH_OPTIONS_SEARCH_SQL = _DOCS_SQL + r"""
+, q(request, word, edits, need) AS (VALUES
+  ('auto', 'smokd', 1, 2), ('auto', 'salmn', 1, 2), ('edits', 'chedar', 1, 2), ('edits', 'gouda', 1, 2), ('edits', 'brei', 1, 2),
+  ('whitespace', 'Salmon', 0, 1), ('whitespace', 'soda', 0, 1)),
+near AS (SELECT DISTINCT request, word, need, t FROM q, (SELECT DISTINCT unnest(toks) AS t FROM ln)
+         WHERE damerau_levenshtein(word, t) <= edits),
+held AS (SELECT DISTINCT order_id, unnest(toks) AS t FROM ln),
+hits AS (SELECT request, need, order_id, COUNT(DISTINCT word) AS matched FROM held JOIN near USING (t) GROUP BY ALL)
+SELECT request, docs.order_id, CAST(matched AS INT) FROM docs JOIN hits ON hits.order_id = docs.order_id WHERE matched >= need
+UNION ALL SELECT 'empty_all', order_id, 0 FROM docs
+"""
+
 MULTI_FIELD_SEARCH_SQL = _DOCS_SQL + r"""
 , dt AS (SELECT order_id, flatten(list(toks)) AS p FROM ln GROUP BY 1),
 d AS (SELECT docs.order_id, COALESCE(dt.p, []) AS p,

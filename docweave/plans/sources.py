@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docweave.operators import documents as docs
 from docweave.operators import publish as pub
+from docweave.operators.profile import profile_tables
 from docweave.session import run_folder
 from docweave.sources.snapshot import snapshot_tables
 from docweave.sources.tables import Sources
@@ -23,6 +24,15 @@ def schema_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_tables(spark, tables, SNAPSHOT_INCLUDE, SNAPSHOT_EXCLUDE, run_folder(spark, "schema-snapshot"))
 
 
+PROFILED_TABLES = ("purchase_orders", "order_details", "accounts", "staff", "products", "categories", "suppliers")
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, null rates, distinct counts and bounds of every source column, for the data catalog."""
+    src = Sources(spark, source_dir)
+    return profile_tables(spark, {name: src.table(name) for name in PROFILED_TABLES})
+
+
 ORDER_LINE_ALIAS = "order-lines"
 
 

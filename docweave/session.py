@@ -8,6 +8,7 @@ Arrow transfer for the few pandas steps.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,11 +67,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _output_root(spark: SparkSession) -> str:
+    return (spark.conf.get("docweave.output.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one job run, under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    root = spark.conf.get("docweave.output.dir", None) or base
-    return f"{root.rstrip('/')}/docweave-runs/{name}-{uuid.uuid4().hex[:12]}"
+    ensure_checkpoint_dir(spark)
+    return f"{_output_root(spark)}/docweave-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_folder(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder for what runs of a job leave to later runs over the same source."""
+    return f"{_output_root(spark)}/docweave-kept/{name}-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def local_path(uri: str) -> str | None:

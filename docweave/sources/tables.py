@@ -78,6 +78,10 @@ class Sources:
             self._cache[name] = read_table(self.spark, self.source_dir, name)
         return self._cache[name]
 
+    def with_tables(self, **frames: DataFrame) -> Sources:
+        """The same sources with some tables replaced."""
+        return Sources(self.spark, self.source_dir, {**self._cache, **frames})
+
     def row_count(self, name: str) -> int:
         """Row count of a source table (a metadata read for Parquet), once per instance."""
         key = f"count:{name}"

@@ -45,6 +45,29 @@ def test_order_sync_rows_and_batches(spark, request, folder):
     assert [r["batch"] for r in keyed] == sorted(r["batch"] for r in keyed)
 
 
+def test_delivery_goes_on_after_the_last_confirmed_batch(spark, tmp_path):
+    docs_, log, received = spark.range(100).selectExpr("id", "id div 10 as batch"), str(tmp_path / "log"), []
+
+    def receive(part, broken=()):
+        numbers = sorted(r.batch for r in part.select("batch").distinct().collect())
+        if set(broken) & set(numbers):
+            raise RuntimeError("refused")
+        received.extend(numbers)
+
+    with pytest.raises(RuntimeError):
+        X.deliver(docs_, lambda part: receive(part, broken=[5]), log, step=2)
+    assert received == [0, 1, 2, 3] and X.confirmed_batch(spark, log) == 3
+    assert X.deliver(docs_, receive, log, step=2) == 60 and received == list(range(10))
+    assert X.deliver(docs_, receive, log) == 0 and X.deliver(docs_.limit(0), receive, log + "-none") == 0
+
+
+def test_sync_delivers_every_document_as_a_bulk_request(spark, tiny, tmp_path):
+    out = X.sync_order_lines(Sources(spark, tiny), str(tmp_path), batch_size=1000)
+    requests = spark.read.text(f"{tmp_path}/requests").where("value not like '{\"index\"%'")
+    counts = {r.batch: r["count"] for r in requests.groupBy("batch").count().collect()}
+    assert counts == {r.batch: r["count"] for r in out.groupBy("batch").count().collect()}
+
+
 def test_sync_fails_whole_load_on_first_bad_row(spark, tmp_path):
     rows = spark.createDataFrame([(5, 2, "  "), (3, 9, "A"), (3, 1, " ")],
                                  "order_id bigint, product_id bigint, __raw_code string").withColumn(
@@ -237,7 +260,12 @@ def test_unknown_field_scan_against_brute_force(spark, request, folder):
 
 
 def test_lineage_audit_confirms_the_declared_sources(spark, tiny):
-    rows = Q.lineage_audit(spark, tiny).collect()
+    audit = Q.lineage_audit(spark, tiny).collect()
+    joined = {(r["field"], r["frame_column"]) for r in audit if r["verdict"] == "joined"}
+    assert {("customer.companyName", "purchase_orders.customer_code"), ("employee.title", "purchase_orders.employee_id"),
+            ("product.categoryName", "products.category_id"), ("orderDate", "order_details.order_id")} <= joined
+    assert not joined & {("unitPrice", key) for key in Q.JOIN_KEYS}
+    rows = [r for r in audit if r["verdict"] != "joined"]
     assert {r["verdict"] for r in rows} == {"confirmed"}
     declared = {(f.target, s) for f in docs.order_line_spec().fields for s in f.sources}
     assert {(r["field"], r["declared_sources"]) for r in rows} == declared

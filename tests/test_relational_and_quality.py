@@ -98,3 +98,14 @@ def test_product_catalog_xml_parses_and_flags_cut_documents(spark, sf001):
             assert rows[pid]["summary"] in text and rows[pid]["model_id"] is not None
         else:
             assert rows[pid]["summary"] is None
+
+
+def test_comments_may_hold_tags(spark, tmp_path):
+    # Catalog texts made up for this test.
+    root = '<ProductDescription ProductModelID="7"><Summary><p>x</p></Summary>%s</ProductDescription>'
+    texts = ["<!-- <b>note</b> -->" + root % "", root % "<!-- </ProductDescription> -->", root % "" + "<!-- <i/> -->",
+             root % "" + "<again/>", (root % "")[:40]]
+    products = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "product_id long, catalog_xml string")
+    products.write.parquet(f"{tmp_path}/products.parquet")
+    found = {r.product_id: r.well_formed for r in L.product_catalog_xml(spark, str(tmp_path)).collect()}
+    assert found == {0: True, 1: True, 2: True, 3: False, 4: False}

@@ -1,6 +1,9 @@
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from docweave.functions import text
+from docweave.functions.edits import EditAutomaton
 from docweave.operators import search as s
 from docweave.plans import search as S
 
@@ -71,20 +74,41 @@ def test_synonyms_rewrite_once_longest_first(spark):
     assert analyzer.analyze_query("Sea food and soda") == ["seafood", "and", "beverages"]
 
 
+def plain_distance(a, b):
+    d = {(i, j): max(i, j) for i in range(len(a) + 1) for j in range(len(b) + 1) if not i or not j}
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
+            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                d[i, j] = min(d[i, j], d[i - 2, j - 2] + 1)
+    return d[len(a), len(b)]
+
+
 def test_edit_distance_counts_a_swap_as_one():
-    assert text._osa("brei", "brie") == 1
-    assert text._osa("chedar", "cheddar") == 1
-    assert text._osa("ca", "abc") == 3
-    assert text._osa("", "ab") == 2
+    for a, b, edits in (("brei", "brie", 1), ("chedar", "cheddar", 1), ("ca", "abc", 3), ("", "ab", 2)):
+        assert EditAutomaton(a, 5).distance(b) == plain_distance(a, b) == edits
+
+
+@given(st.text("abcd", max_size=7), st.lists(st.text("abcde", max_size=8), max_size=20), st.integers(0, 4))
+def test_automaton_distances_equal_the_table(target, words, edits):
+    automaton = EditAutomaton(target, edits)
+    for word in words:
+        distance = plain_distance(target, word)
+        assert automaton.distance(word) == (distance if distance <= edits else None)
 
 
 def test_fuzzy_expansion_finds_every_word_within_reach(spark):
     words = ["cheddar", "chedar", "cheese", "cedar", "brie", "bier", "ok", "oak"]
-    vocab = spark.createDataFrame([(w,) for w in words], "w string")
-    queries = spark.createDataFrame([("chedar", 2), ("brei", 1), ("ok", 0)], "q string, k int")
-    got = {(r["query"], r["word"]) for r in text.fuzzy_expansions(vocab, "w", queries, "q", "k").collect()}
-    expected = {(q, w) for q, k in [("chedar", 2), ("brei", 1), ("ok", 0)] for w in words if text._osa(q, w) <= k}
-    assert got == expected
+    vocab = spark.createDataFrame([(w,) for w in [*words, "ok", None]], "w string")
+    queries = [("chedar", 2), ("brei", 1), ("ok", 0)]
+    got = sorted((r["query"], r["word"], r["distance"]) for r in text.fuzzy_expansions(vocab, "w", queries).collect())
+    assert got == sorted((q, w, plain_distance(q, w)) for q, k in queries for w in words if plain_distance(q, w) <= k)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_match_options_equal_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    check_against_sql(S.match_options_search(spark, path), path, S.MATCH_OPTIONS_SEARCH_SQL)
 
 
 def test_autocomplete_ignores_input_words_longer_than_the_index(spark):

@@ -1,6 +1,9 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from docweave.functions.money import line_sales_double
 from docweave.functions.udf import map_rows, sql_function
 from docweave.operators import changes as ch
 from docweave.operators import search as s
@@ -49,3 +52,9 @@ def test_no_batch_is_sent_after_a_failed_one(spark, tmp_path):
     with pytest.raises(RuntimeError, match="batch 2 failed.*20 documents"):
         send_batches(docs, refuse_third)
     assert {p.name: p.read_text() for p in tmp_path.iterdir()} == {"0": "10", "1": "10"}
+
+
+def test_line_sales_keep_every_digit(spark):
+    prices = spark.createDataFrame([(Decimal("10.01"), 3, 0.12345), (Decimal("1.00"), 1, 0.0), (None, 1, 0.0), (Decimal("1.00"), 2**62, 0.0)],
+                                   "unit_price decimal(18,2), quantity long, discount double")
+    assert [r[0] for r in prices.select(line_sales_double()).collect()][:3] == [26.3227965, 1.0, None]

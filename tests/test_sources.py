@@ -1,8 +1,13 @@
+import pytest
+from pyspark.sql import types as T
+
+from docweave.operators.profile import profile_tables
+from docweave.plans.sources import PROFILED_TABLES, source_profile
 from docweave.session import run_folder
 from docweave.sources import delimited
 from docweave.sources.tables import SCHEMAS
 
-from tests.conftest import spark_rows
+from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 
 def test_delimited_ingest_keeps_spaces_maps_empty_to_null_and_counts_rejects(spark):
@@ -21,3 +26,29 @@ def test_delimited_ingest_keeps_spaces_maps_empty_to_null_and_counts_rejects(spa
     assert rejected == 2 and set(rows) == {1, 2}
     assert rows[1][1] == "ABC-1" and rows[1][6] == 12.5 and str(rows[1][3]) == "2024-01-02 03:04:05.000006"
     assert rows[2][1] == " ABC-2\t" and rows[2][2] is None and rows[2][4] is None and rows[2][7] is None
+
+
+def profile_sql(table, column, number, time):
+    value = f"strftime({column}, '%Y-%m-%d %H:%M:%S.%f')" if time else f"{column}" if number else f"{column} COLLATE C"
+    bounds = f"CAST(MIN({value}) AS DOUBLE), CAST(MAX({value}) AS DOUBLE), NULL, NULL" if number else \
+        f"NULL, NULL, MIN({value}), MAX({value})"
+    return (f"SELECT '{table}', '{column}', COUNT(*), COUNT(*) - COUNT({column}), (COUNT(*) - COUNT({column})) / COUNT(*), "
+            f"COUNT(DISTINCT {column}), {bounds} FROM {table}")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profile_equals_one_query_per_column(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    queries = [profile_sql(table, f.name, isinstance(f.dataType, T.NumericType), isinstance(f.dataType, T.TimestampNTZType))
+               for table in PROFILED_TABLES for f in SCHEMAS[table].fields]
+    con = duck(path)
+    expected = [row for query in queries for row in duck_rows(con, query)]
+    assert_same_rows(spark_rows(source_profile(spark, path)), expected)
+
+
+def test_profile_of_odd_numbers_and_of_an_empty_table(spark):
+    numbers = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (float("nan"),), (None,), (-2.5,)], "x double")
+    found = {r.table_name: r for r in profile_tables(spark, {"numbers": numbers, "none": numbers.limit(0)}).collect()}
+    row = found["numbers"]
+    assert (row.row_count, row.null_count, row.distinct_count, row.min_number) == (6, 1, 3, -2.5) and row.max_number != row.max_number
+    assert tuple(found["none"])[2:] == (0, 0, None, 0, None, None, None, None)
