@@ -153,8 +153,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     its whole word sequence as its only shingle.  Null, empty and blank texts have
     none and link with nothing.  A row without an id is returned unlinked, with a
     null component, and kept.  Rows that repeat an id count as one document with
-    the links of all of them.
+    the links of all of them.  The signatures are made for similarities of 80 hundredths or
+    more; a smaller ``percent`` is refused, since links would be missed.
     """
+    if percent < 80:
+        raise ValueError("percent must be at least 80")
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = texts.mapInArrow(_signatures(shingle_words),

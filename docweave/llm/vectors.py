@@ -1,12 +1,13 @@
 """Near-duplicate vectors by cosine similarity.
 
-Pivot-permutation index: a bounded sample of vectors serves as reference points, and
-each vector is described by its nearest pivots.  Inverted lists hold the vectors under
-every combination of ``SHARED`` of these pivots, so two vectors share a list exactly
-when they have that many nearest pivots in common.  Each length of vector has its own
-pivots and lists; one with few vectors has a single list.  Vectors that meet in a list, or
-through others, form a family; in a family every pair is verified once, by cosine in
-double precision.
+Pivot-permutation index: some vectors serve as reference points, and each vector is
+described by its ``NEAREST`` pivots.  Inverted lists hold the vectors under every combination of
+``SHARED`` of these, so two vectors meet in a list exactly when they have that many nearest pivots in
+common.  Pivots grow with the square root of the number of vectors, which keeps the lists
+short.  Each length of vector has its own pivots and lists, and labels never share a list.
+
+Only vectors that meet in a list are compared, by cosine in double precision.  A pair that meets in
+several lists counts in one of them, that of its first shared pivots.  Long lists are compared in blocks.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.components import connected_components, family_blocks
-from docweave.llm.words import mix
+from docweave.llm.components import connected_components
 from docweave.session import ensure_checkpoint_dir
 
-PIVOTS = 128  # reference points of each length; they are taken from its vectors by the hash of their id
-NEAREST, SHARED = 6, 3
+PIVOTS = 16_384  # reference points of each length at most; they are taken from its vectors by the hash of their id
+NEAREST, SHARED = 5, 2
+LEAST_THRESHOLD = 0.95  # below, nearby vectors have too few pivots in common
 BLOCK_VECTORS = 2000
 USABLE = """vector is not null and label is not null and size(vector) > 0
     and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))
@@ -39,56 +40,62 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def inverted_lists(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Keys of the lists each vector enters: combinations of its nearest pivots."""
-    nearest = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :min(NEAREST, len(pivots))]
-    nearest = np.sort(nearest, axis=1).astype(np.uint64)
-    keys = []
-    for chosen in combinations(range(nearest.shape[1]), min(SHARED, nearest.shape[1])):
-        key = np.zeros(len(nearest), np.uint64)
-        for i in chosen:
-            key = mix(key * np.uint64(65_537) + nearest[:, i] + np.uint64(1))
-        keys.append(key)
-    return np.stack(keys, axis=1)
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The numbers of each vector's nearest pivots, ascending."""
+    n = min(NEAREST, len(pivots))
+    return np.sort(np.argpartition(-(vectors @ pivots.T), n - 1, axis=1)[:, :n], axis=1)
 
 
 def _pivots(equal: DataFrame) -> dict[int, np.ndarray]:
-    """Pivots of each length that has more vectors than pivots."""
-    counts = equal.groupBy("n").count().where(F.col("count") > PIVOTS)
+    """Pivots of each length: twice the square root of its number of vectors."""
+    counts = equal.groupBy("n").count().withColumn("pivots", F.least(F.ceil(2 * F.sqrt("count")), F.lit(PIVOTS)))
     place = F.col("hash").cast("double") / 2.0**64 + 0.5  # even between 0 and 1
     sample = (equal.select("n", F.xxhash64("id").alias("hash"), "id", "vector").join(F.broadcast(counts), "n")
-              .where(place * F.col("count") < 3 * PIVOTS).drop("count").toArrow())
+              .where(place * F.col("count") < F.col("pivots") + 6 * F.sqrt("pivots")).drop("count").toArrow())
     sample = sample.sort_by([("hash", "ascending"), ("id", "ascending")])
-    lengths = sample["n"].to_numpy()
-    return {int(n): _matrix(sample["vector"].take(pa.array(np.flatnonzero(lengths == n)[:PIVOTS]))) for n in np.unique(lengths)}
+    lengths, most = sample["n"].to_numpy(), sample["pivots"].to_numpy()
+    chosen = {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths)}
+    return {n: _matrix(sample["vector"].take(pa.array(rows[:most[rows[0]]]))) for n, rows in chosen.items()}
 
 
-def _lookups(pivots: dict[int, np.ndarray]):
+def _described(pivots: dict[int, np.ndarray]):
+    """The nearest pivots of each vector, and its lists: a combination of pivots is one number."""
     def run(batches):
         for batch in batches:
             lengths = batch.column("n").to_numpy()
             for n in np.unique(lengths):
                 part = batch.take(pa.array(np.flatnonzero(lengths == n)))
-                keys = inverted_lists(_matrix(part.column("vector")), pivots.get(int(n), np.zeros((1, n))))
-                labels = part.column("label").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-                keys = mix(keys + mix(mix(labels + np.uint64(1)) + np.uint64(n))[:, None])
-                ids = np.repeat(part.column("id").to_numpy(zero_copy_only=False), keys.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)],
-                                                 names=["key", "id"])
+                # A length whose sample came out empty has one pivot, so all its vectors meet.
+                nearest = nearest_pivots(_matrix(part.column("vector")), pivots.get(int(n), np.zeros((1, n))))
+                chosen = list(combinations(range(nearest.shape[1]), min(SHARED, nearest.shape[1])))
+                lists = np.stack([nearest[:, c[0]] * PIVOTS + nearest[:, c[-1]] for c in chosen], axis=1)
+                columns = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel().astype(np.int64)), x.shape[1]).cast(
+                    pa.list_(pa.int64())) for x in (nearest, lists)]
+                yield pa.RecordBatch.from_arrays([part.column("id"), *columns], names=["id", "nearest", "lists"])
     return run
 
 
+def _earlier_shared(nearest: np.ndarray, key: int) -> np.ndarray:
+    """Which pairs share a pivot before the last one of this list, besides its first: they count in another list."""
+    first, last = divmod(key, PIVOTS)
+    earlier = np.where((nearest < last) & (nearest != first), nearest, -1)
+    names = np.unique(earlier[earlier >= 0])
+    holds = (earlier[:, :, None] == names).any(axis=1).astype(np.float32)
+    return holds @ holds.T > 0
+
+
 def _verified(threshold: float):
-    """Links of each vector inside one block, and the smallest vector of the block that they reach."""
+    """Links of each vector inside one block of a list, and the smallest vector of the block that they reach."""
     def run(block: pa.Table) -> pa.Table:
         block = block.sort_by("id").combine_chunks()
-        ids, copies, part, low, high, label = (
-            block[c].to_numpy() for c in ("id", "copies", "part", "low", "high", "label"))
+        ids, copies, part, low, high = (block[c].to_numpy() for c in ("id", "copies", "part", "low", "high"))
         vectors = _matrix(block["vector"])
         linked = vectors @ vectors.T >= threshold
-        linked &= label[:, None] == label
         linked &= ((part == low)[:, None] & (part == high)) | ((part == high)[:, None] & (part == low))
         np.fill_diagonal(linked, False)
+        if linked.any():
+            nearest = block["nearest"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            linked &= ~_earlier_shared(nearest, block["list"][0].as_py())
         root = np.arange(len(ids))
         while True:
             least = np.minimum(root, np.where(linked, root, len(ids)).min(axis=1, initial=len(ids)))
@@ -101,6 +108,16 @@ def _verified(threshold: float):
     return run
 
 
+def _meetings(described: DataFrame) -> DataFrame:
+    """Each vector once for each block of each of its lists; lists with one vector are left out."""
+    key = ["label", "n", "list"]
+    entries = described.select("id", "label", "n", F.explode("lists").alias("list"))
+    parts = entries.groupBy(*key).count().where(F.col("count") > 1).select(*key, F.ceil(F.col("count") / BLOCK_VECTORS).alias("parts"))
+    return (entries.join(parts, key).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select("id", "list", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                            label_column: str = "label", threshold: float = 0.98) -> DataFrame:
     """``(id, n_links, component_id, kept)`` for each vector.
@@ -110,21 +127,25 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     links reach, itself included, and ``kept`` marks the vector that has it.  Vectors
     that are null, empty or all zero, hold null or non-finite values, or have no label
     link with nothing; vectors of different lengths don't link.  A row without an id is
-    returned unlinked and kept.  Every link found is exact; two vectors at the
-    threshold that nothing else is near share a list in over 99 of 100 cases.
+    returned unlinked and kept.  Every link found is exact; two vectors at a cosine of 0.98
+    meet in a list in over 99 of 100 cases.  Thresholds below 0.95 are refused, since more links would be missed.
     """
+    if threshold < LEAST_THRESHOLD:
+        raise ValueError(f"threshold must be at least {LEAST_THRESHOLD}")
     ensure_checkpoint_dir(vectors.sparkSession)
+    single = vectors.schema[vector_column].dataType.simpleString() == "array<float>"
+    stored = "array<float>" if single else "array<double>"
     given = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
-                           F.col(vector_column).cast("array<double>").alias("vector"))
+                           F.col(vector_column).cast(stored).alias("vector"))
     usable = given.where(USABLE).where("id is not null")
 
     # Of equal vectors with one label, the smallest id stands for all.
     equal = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
     equal = equal.withColumn("n", F.size("vector")).checkpoint()
 
-    lookups = equal.select("id", "label", "vector", "n").mapInArrow(_lookups(_pivots(equal)), "key long, id long")
-    placed = family_blocks(lookups, equal.select("id", F.lit(1).alias("weight")), BLOCK_VECTORS)
-    verified = (equal.join(placed, "id").groupBy("family", "low", "high", "n")
+    pivots = equal.select("id", "vector", "n").mapInArrow(_described(_pivots(equal)), "id long, nearest array<long>, lists array<long>")
+    described = equal.join(pivots, "id").checkpoint()
+    verified = (described.drop("lists").join(_meetings(described), "id").groupBy("label", "n", "list", "low", "high")
                 .applyInArrow(_verified(threshold), "id long, links long, least long").checkpoint())
 
     copies = (usable.join(equal.where("copies > 1").withColumnRenamed("id", "first_id"), ["label", "vector"])

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from docweave.llm.chat import canonical_turns, escape, format_chat, read_loss_text, read_turns, unescape
 from docweave.llm.personal_data import find_personal_data, redact, spans_text
 from docweave.llm.sharding import assign_shards, hilbert_index, write_shards
-from docweave.llm.vectors import near_duplicate_vectors
+from docweave.llm.near_duplicates import near_duplicates
+from docweave.llm.vectors import SHARED, near_duplicate_vectors, nearest_pivots
 from docweave.llm.warc import export_warc, header_field, read_archive, record_number, write_archive
 from docweave.session import run_folder
 
 
-def test_vector_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [2000, 7])
+def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr("docweave.llm.vectors.BLOCK_VECTORS", block)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
     close = [c + rng.normal(size=16) * 0.03 * np.linalg.norm(c) / 4 for c in centres for _ in range(5)]
@@ -43,6 +46,33 @@ def test_vector_links_equal_all_pairs(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).isEmpty()
 
 
+def test_thresholds_that_would_lose_links_are_refused(spark):
+    vectors = spark.createDataFrame([(1, [1.0], 1)], "vec_id long, embedding array<double>, label int")
+    with pytest.raises(ValueError):
+        near_duplicate_vectors(vectors, threshold=0.9)
+    with pytest.raises(ValueError):
+        near_duplicates(vectors.selectExpr("vec_id as doc_id", "'a' as text"), percent=50)
+
+
+def test_few_of_all_pairs_are_compared_and_few_links_are_missed():
+    rng = np.random.default_rng(3)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    def meet(a, b):
+        return ((a[:, :, None] == b[:, None, :]).sum((1, 2)) >= SHARED).mean()
+
+    for n, most in ((5_000, 0.03), (50_000, 0.004)):
+        vectors = unit(rng.normal(size=(n, 64)))
+        other = rng.normal(size=vectors.shape)
+        other = unit(other - (other * vectors).sum(axis=1, keepdims=True) * vectors)
+        pivots = vectors[:int(np.ceil(2 * n ** 0.5))]
+        near = nearest_pivots(vectors, pivots)
+        assert meet(near[:n // 2], near[n // 2:]) < most
+        assert meet(near, nearest_pivots(0.98 * vectors + (1 - 0.98 ** 2) ** 0.5 * other, pivots)) > 0.99
+
+
 def test_vectors_of_every_length_link(spark):
     rng = np.random.default_rng(6)
     vectors = [v * scale for n, count in ((16, 200), (8, 150), (3, 1)) for v in rng.normal(size=(count, n)) for scale in (1, 3)]
