@@ -63,3 +63,14 @@ def test_averages_are_rounded_once(spark):
     rows = spark.createDataFrame([("250114.99", 24_999), ("-1.01", 2), (None, 3)], "t string, n long").withColumn("t", F.col("t").cast("decimal(38,2)")).select(
         R._average_money("t", "n"))
     assert [None if r[0] is None else str(r[0]) for r in rows.collect()] == ["10.00", "-0.51", None]
+
+
+def test_customer_reach_is_close_to_exact_counts(spark, sf001):
+    from docweave.plans.aggregations import customer_reach
+
+    exact = dict(duck_rows(duck(sf001), """
+        WITH m AS (SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS month FROM purchase_orders WHERE order_date IS NOT NULL)
+        SELECT month, COUNT(DISTINCT customer_code) FROM m JOIN purchase_orders
+        ON order_date >= month - INTERVAL 11 MONTH AND order_date < month + INTERVAL 1 MONTH GROUP BY 1"""))
+    found = {r.month: r.customers for r in customer_reach(spark, sf001).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[m] - n) <= 0.02 * n + 1 for m, n in exact.items())
