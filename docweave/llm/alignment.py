@@ -12,9 +12,11 @@ documents.  Links are stored and counted by their number in that list.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from docweave.llm.memory import Remembered
 from docweave.llm.tokens import encoder
 from docweave.session import run_folder
 
-SLICE_CHARACTERS = 500_000
+SLICE_BYTES = 500_000
 SECOND = 1 << 20  # added to ids of the second tokenizer inside a window's key
 _aligners: dict[tuple[str, str], Aligner] = {}
 
@@ -150,21 +152,21 @@ def aligner(ranks_path: str, model_path: str) -> Aligner:
     return _aligners[key]
 
 
-def _slices(texts: list[str]):
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_CHARACTERS:
-            yield texts[start:i]
-            start, size = i, 0
-        size += len(text)
-    yield texts[start:]
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
+    """Runs of texts with a bounded number of bytes, or one longer text; null counts as empty."""
+    ends, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()), 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        yield texts.slice(start, end - start).fill_null("").to_pylist()
+        start = end
 
 
 def _aligned(ranks_path: str, model_path: str):
     def run(batches):
         for batch in batches:
             at = 0
-            for texts in _slices([t or "" for t in batch.column("text").to_pylist()]):
+            for texts in _slices(batch.column("text")):
                 rows = aligner(ranks_path, model_path).align(texts)
                 offsets = np.cumsum([0, *(len(r[2]) // 4 for r in rows)]).astype(np.int32)
                 links = np.frombuffer(b"".join(r[2] for r in rows), np.int32)
