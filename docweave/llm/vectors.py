@@ -12,6 +12,7 @@ several lists counts in one of them, that of its first shared pivots.  Long list
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,7 @@ PIVOTS = 16_384  # reference points of each length at most; they are taken from
 NEAREST, SHARED = 5, 2
 LEAST_THRESHOLD = 0.95  # below, nearby vectors have too few pivots in common
 BLOCK_VECTORS = 2000
+SMALL_LIST = 64
 USABLE = """vector is not null and label is not null and size(vector) > 0
     and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))
     and exists(vector, x -> x <> 0)"""
@@ -75,36 +77,80 @@ def _described(pivots: dict[int, np.ndarray]):
     return run
 
 
-def _earlier_shared(nearest: np.ndarray, key: int) -> np.ndarray:
-    """Which pairs share a pivot before the last one of this list, besides its first: they count in another list."""
-    first, last = divmod(key, PIVOTS)
-    earlier = np.where((nearest < last) & (nearest != first), nearest, -1)
-    names = np.unique(earlier[earlier >= 0])
-    holds = (earlier[:, :, None] == names).any(axis=1).astype(np.float32)
-    return holds @ holds.T > 0
+def _counts_elsewhere(nearest: np.ndarray, i: np.ndarray, j: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which pairs share a pivot before the last one of their list, besides its first: they count in another list."""
+    first, last = np.divmod(keys, PIVOTS)
+    elsewhere = np.zeros(len(i), bool)
+    for a in nearest[i].T:
+        earlier = (a < last) & (a != first)
+        for b in nearest[j].T:
+            elsewhere |= earlier & (a == b)
+    return elsewhere
+
+
+def _close_pairs(vectors: np.ndarray, sizes: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows with a cosine of ``threshold`` or more inside consecutive runs of rows."""
+    starts = np.cumsum(sizes) - sizes
+    for start, size in zip(starts[sizes > SMALL_LIST], sizes[sizes > SMALL_LIST]):
+        own = vectors[start:start + size]
+        i, j = np.nonzero(np.triu(own @ own.T >= threshold, 1))
+        yield i + start, j + start
+    # Small lists go together: each row with the one after it, then with the second after it, and so on.
+    end = np.repeat(np.where(sizes > SMALL_LIST, 0, starts + sizes), sizes)
+    i = np.arange(len(vectors))
+    for step in range(1, SMALL_LIST):
+        i = i[i + step < end[i]]
+        if not len(i):
+            break
+        close = i[np.einsum("ij,ij->i", vectors[i], vectors[i + step]) >= threshold]
+        yield close, close + step
+
+
+def _compare(rows: pa.Table, threshold: float) -> pa.RecordBatch:
+    """Links of each vector inside its blocks, and the smallest vector of the block that they reach.
+
+    ``rows`` holds whole blocks of vectors of one length, each sorted by id.
+    """
+    rows = rows.combine_chunks()
+    ids, copies, part, low, high, lists, block = (
+        rows[c].to_numpy() for c in ("id", "copies", "part", "low", "high", "list", "block"))
+    nearest = rows["nearest"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    bounds = np.append(np.flatnonzero(np.diff(block, prepend=block[0] - 1)), len(ids))
+    root, links, pairs = np.arange(len(ids)), np.zeros(len(ids), np.int64), []
+    for i, j in _close_pairs(_matrix(rows["vector"]), np.diff(bounds), threshold):
+        meant = ((part[i] == low[i]) & (part[j] == high[i])) | ((part[i] == high[i]) & (part[j] == low[i]))
+        meant &= ~_counts_elsewhere(nearest, i, j, lists[i])
+        i, j = i[meant], j[meant]
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        pairs.append((i, j))
+    i, j = (np.concatenate([p[side] for p in pairs] or [root[:0]]) for side in (0, 1))
+    while (root[i] != root[j]).any():
+        least = np.minimum(root[i], root[j])
+        np.minimum.at(root, i, least)
+        np.minimum.at(root, j, least)
+    found = np.flatnonzero(links)
+    return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links[found]), pa.array(ids[root[found]])],
+                                      names=["id", "links", "least"])
 
 
 def _verified(threshold: float):
-    """Links of each vector inside one block of a list, and the smallest vector of the block that they reach."""
-    def run(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id").combine_chunks()
-        ids, copies, part, low, high = (block[c].to_numpy() for c in ("id", "copies", "part", "low", "high"))
-        vectors = _matrix(block["vector"])
-        linked = vectors @ vectors.T >= threshold
-        linked &= ((part == low)[:, None] & (part == high)) | ((part == high)[:, None] & (part == low))
-        np.fill_diagonal(linked, False)
-        if linked.any():
-            nearest = block["nearest"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-            linked &= ~_earlier_shared(nearest, block["list"][0].as_py())
-        root = np.arange(len(ids))
-        while True:
-            least = np.minimum(root, np.where(linked, root, len(ids)).min(axis=1, initial=len(ids)))
-            if (least == root).all():
-                break
-            root = least
-        found = np.flatnonzero(linked.any(axis=1))
-        return pa.table({"id": pa.array(ids[found], pa.int64()), "links": pa.array((linked @ copies)[found], pa.int64()),
-                         "least": pa.array(ids[root[found]], pa.int64())})
+    """Compares block after block of a sorted partition; the last block of a batch may go on in the next one."""
+    def run(batches):
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            block, n = rows["block"].to_numpy(), rows["n"].to_numpy()
+            cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(n) != 0)) + 1
+            if len(cuts):
+                lengths = [0, *(np.flatnonzero(np.diff(n[:cuts[-1]])) + 1), cuts[-1]]
+                for start, end in zip(lengths, lengths[1:]):
+                    yield _compare(rows.slice(start, end - start), threshold)
+                rows = rows.slice(cuts[-1])
+            held = rows if len(rows) else None
+        if held is not None:
+            yield _compare(held, threshold)
     return run
 
 
@@ -145,8 +191,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
 
     pivots = equal.select("id", "vector", "n").mapInArrow(_described(_pivots(equal)), "id long, nearest array<long>, lists array<long>")
     described = equal.join(pivots, "id").checkpoint()
-    verified = (described.drop("lists").join(_meetings(described), "id").groupBy("label", "n", "list", "low", "high")
-                .applyInArrow(_verified(threshold), "id long, links long, least long").checkpoint())
+    block = ["n", "label", "list", "low", "high"]
+    met = (described.drop("lists").join(_meetings(described), "id").repartition(*block).sortWithinPartitions(*block, "id")
+           .withColumn("block", F.xxhash64(*block)))
+    verified = met.mapInArrow(_verified(threshold), "id long, links long, least long").checkpoint()
 
     copies = (usable.join(equal.where("copies > 1").withColumnRenamed("id", "first_id"), ["label", "vector"])
               .select("id", "first_id", "copies"))
