@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "docweave",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.variant.allowDuplicateKeys": "true",  # a JSON object with a repeated key is still valid
+        # The state of streams stays on disk, not in memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Remove checkpoint files once the DataFrames that cut lineage with them are gone.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

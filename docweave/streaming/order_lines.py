@@ -2,9 +2,9 @@
 
 A line becomes a document once both it and its order have arrived, whichever comes first and
 however late.  Both sides of the join stay in the stream's state, which lives in the
-checkpoint, so waiting lines outlast restarts.  The state goes to RocksDB, on
-disk, and holds only the columns that documents need from the two streams; names are joined
-afterwards.  Since any order may still come, nothing is ever dropped from the state.
+checkpoint, so waiting lines outlast restarts.  It holds only the columns that documents need from
+the two streams; names are joined afterwards.  Since any order may still come, nothing is ever dropped
+from it, so large streams should keep it on disk: ``build_session`` chooses RocksDB as the state store.
 
 The file sink keeps a log of the files of each micro-batch, so a batch that is run again
 after a failure adds nothing twice.  Read the documents with Spark, which follows that log.
@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from docweave.operators.documents import order_line_spec, product_dimension, staff_dimension
 from docweave.sources.tables import SCHEMAS, Sources
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ORDER_COLUMNS = ["order_id", "customer_code", "employee_id", "order_date"]
 
 
@@ -37,13 +36,10 @@ def start_order_line_stream(spark: SparkSession, source_dir: str, lines_path: st
 
     Customers, products, categories and staff are read from ``source_dir``.
     """
-    own = spark.newSession()  # its settings stay apart from the caller's
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-
     def arriving(name: str, path: str) -> DataFrame:
-        return own.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
-    documents = complete_documents(Sources(own, source_dir), arriving("order_details", lines_path),
+    documents = complete_documents(Sources(spark, source_dir), arriving("order_details", lines_path),
                                    arriving("purchase_orders", orders_path))
     writer = (documents.writeStream.format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint_path))
