@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from docweave.functions import jsonmap
 from docweave.operators.bulk import iso_wall_clock
 from docweave.functions.clock import wall_clock
+from docweave.operators.positions import with_next
+from docweave.session import ensure_checkpoint_dir
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -51,6 +53,30 @@ def latest_state(events: DataFrame, id_col: str = "doc_id") -> DataFrame:
                        F.col("w.doc").alias("doc"))
 
 
+def version_history(events: DataFrame) -> DataFrame:
+    """Every version of each id with its period of validity: ``valid_from`` to ``valid_to``, ``version`` to ``next_version``.
+
+    Of events that share a version a delete wins, then the greater document text, then the
+    earlier source time.  Each row ends where the id's next higher version begins.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
+    end = wall_clock("9999-12-31 00:00:00")  # the time left until then is greater for earlier events
+    event = F.struct((F.col("op") == DELETE).alias("deleted"), F.when(F.col("op") == UPSERT, F.col("doc")).alias("doc"),
+                     (end - F.col("source_ts")).alias("left"))
+    versions = events.groupBy("doc_id", "version").agg(F.max(event).alias("e")).select(
+        "doc_id", "version", "e.deleted", "e.doc", (end - F.col("e.left")).alias("valid_from")).checkpoint()
+    periods = with_next(versions.select("doc_id", "version", "valid_from"), ["version"], ["doc_id"],
+                        {"next_version": "version", "valid_to": "valid_from"}).drop("valid_from")
+    return versions.join(periods, ["doc_id", "version"]).select(
+        "doc_id", "version", "next_version", "deleted", "doc", "valid_from", "valid_to")
+
+
+def as_of_version(history: DataFrame, version: int) -> DataFrame:
+    """The documents as they were at ``version``, at most one per id; deleted ones are left out."""
+    later = F.col("next_version").isNull() | (F.col("next_version") > version)
+    return history.where((F.col("version") <= version) & later & ~F.col("deleted"))
+
+
 def merge_state(state: DataFrame, events: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Fold new events into a state table with the same maximum; idempotent and order-free."""
     as_events = state.select(id_col, "version", F.when(F.col("deleted"), DELETE).otherwise(UPSERT).alias("op"),

@@ -77,6 +77,23 @@ def with_rank(df: DataFrame, order_by: list, tie_cols: list[str], partition_by:
     return numbered.join(firsts, cond, "inner").select(numbered["*"], firsts[name]).drop(row_number)
 
 
+def with_next(df: DataFrame, order_by: list, partition_by: list[str], columns: dict[str, str]) -> DataFrame:
+    """Add, for each new name in ``columns``, that column's value in the next row of the group, or null.
+
+    A large group lies in several sorted partitions.  Each is read on its own, and a
+    table of the first rows of all partitions and groups tells what follows its last row.
+    """
+    tagged = _tagged(df, [F.col(g).asc_nulls_first() for g in partition_by] + [_as_sort(c) for c in order_by])
+    row = F.struct(*[F.col(c).alias(name) for name, c in columns.items()])
+    firsts = tagged.groupBy(_PID, *partition_by).agg(F.min_by(row, _IDX).alias("__first"))
+    firsts = firsts.select(F.col(_PID).alias("__piece"), *[F.col(g).alias(f"__g{i}") for i, g in enumerate(partition_by)],
+                           F.lead("__first").over(Window.partitionBy(*partition_by).orderBy(_PID)).alias("__after"))
+    inside = tagged.withColumn("__next", F.lead(row).over(Window.partitionBy(_PID, *partition_by).orderBy(_IDX)))
+    cond = [F.col(_PID) == F.col("__piece"), *[F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(partition_by)]]
+    following = F.coalesce("__next", "__after")
+    return inside.join(firsts, cond).select(*df.columns, *[following[name].alias(name) for name in columns])
+
+
 def _running_sums(weights: list[str], outputs: list[str]):
     """Per-partition running sums (of earlier rows) in Arrow batches, carried across batches in order."""
     def run(batches):

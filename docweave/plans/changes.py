@@ -134,6 +134,17 @@ def change_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return cdc.latest_state(valid)
 
 
+def document_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each order-line document with its period of validity; ``cdc.as_of_version`` reads past states.
+
+    The run folder gets the ``rejected`` upserts and the ``history``.
+    """
+    folder = run_folder(spark, "document-history")
+    valid, rejected = cdc.split_events(Sources(spark, source_dir).line_changes)
+    rejected.write.parquet(f"{folder}/rejected")
+    return _written(cdc.version_history(valid), f"{folder}/history")
+
+
 def tombstone_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed applied in arrival order with tombstones expiring after 72 hours; resurrections flagged."""
     valid, _ = cdc.split_events(Sources(spark, source_dir).line_changes)
@@ -283,6 +294,14 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY doc_id
                            ORDER BY version DESC, (op = 'delete') DESC, doc COLLATE C DESC NULLS LAST) = 1
 """
 
+DOCUMENT_HISTORY_SQL = _VALID_EVENTS_SQL + """
+, v AS (SELECT doc_id, version, op = 'delete' AS deleted, CASE WHEN op = 'upsert' THEN doc END AS doc, source_ts AS valid_from
+        FROM ev QUALIFY ROW_NUMBER() OVER (PARTITION BY doc_id, version
+                                           ORDER BY (op = 'delete') DESC, doc COLLATE C DESC NULLS LAST, source_ts) = 1)
+SELECT doc_id, version, LEAD(version) OVER w AS next_version, deleted, doc, valid_from, LEAD(valid_from) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY doc_id ORDER BY version)
+"""
+
 SNAPSHOT_DELTA_EVENTS_SQL = _DIFF_SQL + """
 SELECT r.customer_code AS doc_id, CASE WHEN change = 'removed' THEN 'delete' ELSE 'upsert' END AS op,
        CAST(20250101 AS BIGINT) AS version,

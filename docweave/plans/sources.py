@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docweave.operators import documents as docs
 from docweave.operators import publish as pub
 from docweave.operators.profile import profile_tables
+from docweave.operators.references import discover_references
 from docweave.session import run_folder
 from docweave.sources.snapshot import snapshot_tables
 from docweave.sources.tables import Sources
@@ -33,6 +34,12 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_tables(spark, {name: src.table(name) for name in PROFILED_TABLES})
 
 
+def reference_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which source columns take their values from a column that identifies rows, and how completely."""
+    src = Sources(spark, source_dir)
+    return discover_references({name: src.table(name) for name in PROFILED_TABLES})
+
+
 ORDER_LINE_ALIAS = "order-lines"
 
 

@@ -23,6 +23,7 @@ CASES = [
     (C.account_diff, C.ACCOUNT_DIFF_SQL),
     (C.diff_apply, C.DIFF_APPLY_SQL),
     (C.change_latest_state, C.CHANGE_LATEST_STATE_SQL),
+    (C.document_history, C.DOCUMENT_HISTORY_SQL),
     (C.snapshot_delta_events, C.SNAPSHOT_DELTA_EVENTS_SQL),
     (C.parent_fanout_rebuild, C.PARENT_FANOUT_REBUILD_SQL),
     (C.change_cutover, C.CHANGE_CUTOVER_SQL),
@@ -116,6 +117,15 @@ def test_latest_state_ignores_order_and_duplicates(spark, sf001):
     assert_same_rows(twice, once)
 
 
+def test_history_shows_past_states_and_ignores_order_and_repeats(spark, odd):
+    valid, _ = cdc.split_events(spark.read.parquet(f"{odd}/line_changes.parquet"))
+    history = cdc.version_history(valid.unionByName(valid).orderBy("arrived_at", ascending=False))
+    assert_same_rows(spark_rows(history), spark_rows(cdc.version_history(valid)))
+    for version in [r[0] for r in valid.selectExpr("explode(percentile_approx(version, array(0.2, 0.7, 1.0)))").collect()]:
+        then = cdc.latest_state(valid.where(f"version <= {version}")).where("not deleted")
+        assert_same_rows(spark_rows(cdc.as_of_version(history, version).select("doc_id", "version", "deleted", "doc")), spark_rows(then))
+
+
 _rows = st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4", "k5"]), st.sampled_from(["a", "b", None]),
                            st.sampled_from(["x", None])), max_size=6, unique_by=lambda r: r[0])
 

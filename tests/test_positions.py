@@ -42,3 +42,14 @@ def test_weights_before_are_prefix_sums(spark, rows):
         expected[i] = (acc, pos + 1)
         acc += rows[i][2]
     assert got == expected
+
+
+def test_next_row_is_found_across_partitions(spark):
+    from docweave.operators.positions import with_next
+
+    # One group holds most rows, so it spans several sorted partitions.
+    rows = [("hot", i) for i in range(3000)] + [("small", 7), ("small", 9), (None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "g string, v long").repartition(6)
+    found = {(r.g, r.v): r.after for r in with_next(df, ["v"], ["g"], {"after": "v"}).collect()}
+    assert found == {("hot", i): i + 1 if i < 2999 else None for i in range(3000)} | {
+        ("small", 7): 9, ("small", 9): None, (None, 1): 2, (None, 2): None}

@@ -12,6 +12,7 @@ CASES = [
     (L.orders_by_new_staff, L.ORDERS_BY_NEW_STAFF_SQL),
     (L.order_calendar_parts, L.ORDER_CALENDAR_PARTS_SQL),
     (L.open_orders_at_arrival, L.OPEN_ORDERS_AT_ARRIVAL_SQL),
+    (L.order_backlog, L.ORDER_BACKLOG_SQL),
     (L.account_text_cleanup, L.ACCOUNT_TEXT_CLEANUP_SQL),
     (L.offset_page, L.OFFSET_PAGE_SQL),
     (L.keyset_paging, L.KEYSET_PAGING_SQL),

@@ -74,3 +74,11 @@ def test_customer_reach_is_close_to_exact_counts(spark, sf001):
         ON order_date >= month - INTERVAL 11 MONTH AND order_date < month + INTERVAL 1 MONTH GROUP BY 1"""))
     found = {r.month: r.customers for r in customer_reach(spark, sf001).collect()}
     assert found.keys() == exact.keys() and all(abs(found[m] - n) <= 0.02 * n + 1 for m, n in exact.items())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_customers_of_each_span_are_close_to_exact_counts(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    exact = {r[:2]: r[2] for r in duck_rows(duck(source), A.CUSTOMERS_BY_SPAN_EXACT_SQL)}
+    found = {r[:2]: r[2] for r in spark_rows(A.customers_by_span(spark, source))}
+    assert found.keys() == exact.keys() and all(abs(found[span] - n) <= 0.05 * n for span, n in exact.items())

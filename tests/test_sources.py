@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import types as T
 
 from docweave.operators.profile import profile_tables
-from docweave.plans.sources import PROFILED_TABLES, source_profile
+from docweave.operators.references import discover_references
+from docweave.plans.sources import PROFILED_TABLES, reference_discovery, source_profile
 from docweave.session import run_folder
 from docweave.sources import delimited
 from docweave.sources.tables import SCHEMAS
@@ -52,3 +53,32 @@ def test_profile_of_odd_numbers_and_of_an_empty_table(spark):
     row = found["numbers"]
     assert (row.row_count, row.null_count, row.distinct_count, row.min_number) == (6, 1, 3, -2.5) and row.max_number != row.max_number
     assert tuple(found["none"])[2:] == (0, 0, None, 0, None, None, None, None)
+
+
+def _references(spark, path):
+    """References found by comparing every pair of columns."""
+    columns = {}
+    for table in PROFILED_TABLES:
+        rows = spark.read.parquet(f"{path}/{table}.parquet").toPandas()
+        for f in SCHEMAS[table].fields:
+            if f.dataType in (T.LongType(), T.StringType()):
+                values = rows[f.name].dropna().tolist()
+                columns[f"{table}.{f.name}"] = (f.dataType, [v for v in values if v != ""])
+    for parent, (kind, keys) in columns.items():
+        known = set(keys)
+        for child, (other, values) in columns.items():
+            shared = known & set(values)
+            if child != parent and kind == other and shared and len(known) == len(keys):
+                yield (child, parent, len(set(values)), len(known), len(shared), len(shared) / len(set(values)),
+                       sum(v not in known for v in values))
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_references_equal_those_of_all_column_pairs(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(reference_discovery(spark, path)), list(_references(spark, path)))
+
+
+def test_numbers_and_texts_are_not_compared_and_empty_tables_have_no_references(spark):
+    a = spark.createDataFrame([(1, "1"), (2, ""), (None, "")], "n long, t string")
+    assert discover_references({"a": a, "b": a.limit(0)}).count() == 0
