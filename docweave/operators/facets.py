@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docweave.session import ensure_checkpoint_dir
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -41,6 +43,23 @@ def _bucket_order(order: str) -> list[Column]:
     raise ValueError(f"unknown bucket order {order!r}")
 
 
+def _buckets(df: DataFrame, entries: list[tuple[Column, Column, bool]]) -> DataFrame:
+    """``(i, key, doc_count, sub_value)``: the buckets of several aggregations, from one read of the rows.
+
+    Each entry has a key, a metric to sum and whether null keys count.  Every row becomes one row per
+    entry.  The buckets are stored, as each aggregation then picks its own.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = F.array(*[F.struct(F.lit(i).alias("i"), key.alias("key"), metric.alias("m"), F.lit(nulls).alias("nulls"))
+                     for i, (key, metric, nulls) in enumerate(entries)])
+    return (df.select(F.explode(rows).alias("e")).select("e.*").where("nulls or key is not null")
+            .groupBy("i", "key").agg(F.count(F.lit(1)).alias("doc_count"), F.sum("m").alias("sub_value")).checkpoint())
+
+
+def _top(buckets: DataFrame, i: int, agg: Terms) -> DataFrame:
+    return buckets.where(F.col("i") == i).orderBy(*_bucket_order(agg.order)).limit(agg.size)
+
+
 def terms_buckets(df: DataFrame, aggs: list[Terms], metric: Column | None = None) -> DataFrame:
     """(agg_name, key, doc_count, sub_value, rank) for several terms aggregations in one scan.
 
@@ -51,29 +70,15 @@ def terms_buckets(df: DataFrame, aggs: list[Terms], metric: Column | None = None
     if not aggs:
         return df.sparkSession.createDataFrame([], "agg_name string, key string, doc_count bigint, "
                                                    "sub_value double, rank int")
-    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.col(a.field).cast("string").alias("k"))
-                        for i, a in enumerate(aggs)])
     m = metric if metric is not None else F.lit(None).cast("double")
-    expanded = df.select(F.explode(entries).alias("e"), m.alias("__m"))
-    buckets = (expanded.filter(F.col("e.k").isNotNull())
-               .groupBy(F.col("e.i").alias("i"), F.col("e.k").alias("key"))
-               .agg(F.count(F.lit(1)).alias("doc_count"), F.sum("__m").alias("sub_value")))
+    buckets = _buckets(df, [(F.col(a.field).cast("string"), m, False) for a in aggs])
     parts = []
     for i, a in enumerate(aggs):
-        top = buckets.filter(F.col("i") == i).orderBy(*_bucket_order(a.order)).limit(a.size)
-        parts.append(top.select(F.lit(a.name).alias("agg_name"), "key", "doc_count", "sub_value",
+        parts.append(_top(buckets, i, a).select(F.lit(a.name).alias("agg_name"), "key", "doc_count", "sub_value",
                                 F.row_number().over(Window.orderBy(*_bucket_order(a.order))).alias("rank")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def sum_metric(df: DataFrame, agg: Sum) -> DataFrame:
-    """One bucket with a null key: all rows counted, non-null values summed (0 when none)."""
-    return df.agg(F.count(F.lit(1)).alias("doc_count"),
-                  F.coalesce(F.sum(F.col(agg.field)), F.lit(0)).cast("double").alias("sub_value")) \
-        .select(F.lit(agg.name).alias("agg_name"), F.lit(None).cast("string").alias("key"), "doc_count",
-                "sub_value")
-
-
 def analytics_request(df: DataFrame, aggs: list, where: Column | None = None) -> DataFrame:
     """Answer a request of named Terms and Sum aggregations over the rows passing ``where``.
 
@@ -81,12 +86,17 @@ def analytics_request(df: DataFrame, aggs: list, where: Column | None = None) ->
     terms buckets carry a null ``sub_value``.
     """
     rows = df.filter(where) if where is not None else df
-    terms = [a for a in aggs if isinstance(a, Terms)]
+    buckets = _buckets(rows, [
+        (F.col(a.field).cast("string"), F.lit(None), False) if isinstance(a, Terms)
+        else (F.lit(None).cast("string"), F.col(a.field), True) for a in aggs])
     parts = []
-    if terms:
-        parts.append(terms_buckets(rows, terms).select("agg_name", "key", "doc_count",
-                                                       F.lit(None).cast("double").alias("sub_value")))
-    parts += [sum_metric(rows, a) for a in aggs if isinstance(a, Sum)]
+    for i, a in enumerate(aggs):
+        if isinstance(a, Terms):
+            part = _top(buckets, i, a).withColumn("sub_value", F.lit(None).cast("double"))
+        else:  # one bucket with a null key, also without any rows
+            totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("doc_count", "sub_value")]
+            part = buckets.where(F.col("i") == i).agg(*totals).withColumn("key", F.lit(None).cast("string"))
+        parts.append(part.select(F.lit(a.name).alias("agg_name"), "key", "doc_count", F.col("sub_value").cast("double")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -111,15 +121,17 @@ def nested_terms(df: DataFrame, outer: str, outer_size: int, inner: str, inner_s
 
     Returns (level, outer, inner, doc_count, sales, rank); level-1 rows have a null inner key.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     rows = df.select(F.col(outer).alias("o"), F.col(inner).alias("n"), metric.alias("m")).filter(
         F.col("o").isNotNull())
-    level1 = (rows.groupBy("o").agg(F.count(F.lit(1)).alias("doc_count"), F.sum("m").alias("sales"))
+    # The rows are read once; both levels come from their pairs of keys.
+    pairs = rows.groupBy("o", "n").agg(F.count(F.lit(1)).alias("doc_count"), F.sum("m").alias("sales")).checkpoint()
+    level1 = (pairs.groupBy("o").agg(F.sum("doc_count").alias("doc_count"), F.sum("sales").alias("sales"))
               .orderBy(F.col("doc_count").desc(), F.col("o").asc()).limit(outer_size))
     level1 = level1.withColumn("rank", F.row_number().over(Window.orderBy(F.col("doc_count").desc(),
                                                                            F.col("o").asc())))
     kept = level1.select("o")
-    inner_rows = rows.filter(F.col("n").isNotNull()).join(F.broadcast(kept), "o", "left_semi")
-    pairs = inner_rows.groupBy("o", "n").agg(F.count(F.lit(1)).alias("doc_count"), F.sum("m").alias("sales"))
+    pairs = pairs.filter(F.col("n").isNotNull()).join(F.broadcast(kept), "o", "left_semi")
     order = [F.col("sales").desc_nulls_last(), F.col("n").asc()]
     level2 = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("o").orderBy(*order))) \
         .filter(F.col("rank") <= inner_size)

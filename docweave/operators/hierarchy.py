@@ -1,14 +1,15 @@
-"""Walking parent/child tables upward, one join per level.
+"""Walking parent/child tables upward, with twice as many levels in every round.
 
-Every node climbs its own chain in parallel: each round joins the still-active
-frontier to the node table once, appends the parent to the path and stops a
-chain at a root (null parent), at a parent that does not exist, or before an
-id would repeat (a loop).  The number of rounds is the longest chain, and each
-round's state is checkpointed so lineage stays short.
+Each node knows a part of its chain and the node that follows it.  A round appends
+what that node knows, so a chain of 1,000 levels is complete after 10 rounds.  Chains stop at a root (null
+parent), at a parent that does not exist, or before an id would repeat (a loop).  Complete chains are
+written once and only read again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +25,21 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     parent id names no node, 'loop' when the next parent is already on the path.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    links = nodes.select(F.col(id_col).alias("__id"), F.col(parent_col).alias("__parent"))
-    state = links.select(F.col("__id").alias("node"), F.array("__id").alias("path"),
-                         F.col("__parent").alias("next"),
-                         F.when(F.col("__parent").isNull(), F.lit(ROOT)).alias("stop"))
+    parent = F.col(parent_col)
+    state = nodes.select(F.col(id_col).alias("node"), F.array(id_col).alias("path"), parent.alias("next"),
+                         F.when(parent.isNull(), F.lit(ROOT)).alias("stop"))
+    complete = []
     while True:
-        done = state.filter(F.col("stop").isNotNull())
-        active = state.filter(F.col("stop").isNull())
-        if active.limit(1).count() == 0:
-            return done
-        stepped = active.join(links, active["next"] == links["__id"], "left")
-        looped = F.array_contains(F.col("path"), F.col("next"))
-        found = F.col("__id").isNotNull()
-        advanced = F.concat(F.col("path"), F.array(F.col("next")))
-        state = done.unionByName(stepped.select(
-            "node",
-            F.when(found & ~looped, advanced).otherwise(F.col("path")).alias("path"),
-            F.when(found & ~looped, F.col("__parent")).alias("next"),
-            F.when(~found, F.lit(MISSING)).when(looped, F.lit(LOOP))
-            .when(F.col("__parent").isNull(), F.lit(ROOT)).alias("stop"),
-        )).checkpoint(eager=True)
+        complete.append(state.where("stop is not null"))
+        active = state.where("stop is null")
+        if active.isEmpty():
+            return reduce(DataFrame.unionAll, complete)
+        known = reduce(DataFrame.unionAll, [*complete, active]).toDF("further", "further_path", "further_next", "further_stop")
+        repeats = F.transform("further_path", lambda x, i: F.when(F.array_contains("path", x), i))
+        joined = active.join(known, F.col("next") == F.col("further"), "left").withColumn("repeat", F.array_min(repeats))
+        new = F.when(F.col("repeat").isNull(), F.col("further_path")).otherwise(F.slice("further_path", F.lit(1), F.col("repeat")))
+        missing, looped = F.col("further").isNull(), F.col("repeat").isNotNull()
+        state = joined.select(
+            "node", F.when(missing, F.col("path")).otherwise(F.concat("path", new)).alias("path"),
+            F.when(~looped, F.col("further_next")).alias("next"),
+            F.when(missing, MISSING).when(looped, LOOP).otherwise(F.col("further_stop")).alias("stop")).checkpoint()

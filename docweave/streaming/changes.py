@@ -11,11 +11,12 @@ maximum ignores, and nothing written earlier is ever deleted.  No watermark is u
 must still be compared by version, never dropped by event time.
 
 Each micro-batch writes only its own delta, so its cost grows with the batch,
-not with the state; ``compact_state`` folds the deltas into one snapshot.
+not with the state; ``compact_state`` folds the new deltas into a snapshot, from which reading goes on.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,11 +45,29 @@ def start_change_stream(spark: SparkSession, feed_path: str, state_path: str, ch
     return writer.start()
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current state per id: the winning event over all written deltas."""
-    deltas = spark.read.parquet(state_path).select(
-        "doc_id", "version", F.when(F.col("deleted"), cdc.DELETE).otherwise(cdc.UPSERT).alias("op"), "doc")
-    return cdc.latest_state(deltas)
+def _snapshot(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot under ``path`` and the last epoch that it holds, or (None, -1)."""
+    try:
+        snapshots = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, -1
+    last = snapshots.agg(F.max("last_epoch")).first()[0]
+    return snapshots.where(F.col("last_epoch") == last).drop("last_epoch"), -1 if last is None else last
+
+
+def read_state(spark: SparkSession, state_path: str, snapshots_path: str | None = None) -> DataFrame:
+    """Current state per id: the winning event over all written deltas.
+
+    With the folder of ``compact_state``, only deltas after the newest snapshot are read.
+    """
+    snapshot, last = _snapshot(spark, snapshots_path) if snapshots_path else (None, -1)
+    stored = spark.read.parquet(state_path).where(F.col("epoch") > last).drop("epoch")
+    if snapshot is not None:
+        stored = stored.unionByName(snapshot)
+    return cdc.latest_state(stored.select(
+        "doc_id", "version", F.when(F.col("deleted"), cdc.DELETE).otherwise(cdc.UPSERT).alias("op"), "doc"))
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -56,7 +75,14 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return spark.read.parquet(quarantine_path).drop("epoch").distinct()
 
 
-def compact_state(spark: SparkSession, state_path: str, out_path: str) -> DataFrame:
-    """Fold all deltas into one snapshot at ``out_path`` and return it."""
-    read_state(spark, state_path).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+def compact_state(spark: SparkSession, state_path: str, snapshots_path: str) -> DataFrame:
+    """Fold the deltas since the last snapshot into a new one under ``snapshots_path`` and return it.
+
+    Call it between runs of the stream, always with the same folder; older snapshots and deltas can then be archived.
+    """
+    _, before = _snapshot(spark, snapshots_path)
+    last = spark.read.parquet(state_path).agg(F.max("epoch")).first()[0]
+    if last is not None and last > before:
+        read_state(spark, state_path, snapshots_path).write.parquet(f"{snapshots_path}/last_epoch={last}")
+    snapshot, _ = _snapshot(spark, snapshots_path)
+    return read_state(spark, state_path) if snapshot is None else snapshot

@@ -73,6 +73,17 @@ def test_reporting_chain_stops_at_loops_and_missing_managers(spark):
     assert got[6] == ([6, 5], "missing")
 
 
+def test_long_chains_and_loops_are_followed_to_their_end(spark):
+    from docweave.operators import hierarchy
+
+    chain = [(i, i - 1 if i else None) for i in range(300)]
+    loop = [(1000 + i, 1000 + (i + 1) % 7) for i in range(7)] + [(2000, 1003), (2001, 2000), (3000, 3000)]
+    nodes = spark.createDataFrame(chain + loop, "employee_id bigint, reports_to bigint")
+    walked = hierarchy.climb(nodes, "employee_id", "reports_to")
+    found = [(r["node"], len(r["path"]) - 1, r["path"][-1], tuple(reversed(r["path"])), r["stop"] == hierarchy.ROOT) for r in walked.collect()]
+    assert_same_rows(found, _chains(chain + loop))
+
+
 def test_keyset_fetches_agree_with_page_numbers(spark, tiny):
     snap = spark.read.parquet(f"{tiny}/purchase_orders.parquet").select("order_id", "order_date")
     paged = {r["order_id"]: (r["page"], r["position"]) for r in L.keyset_pages(snap, 7).collect()}

@@ -36,6 +36,15 @@ def test_stream_with_restart_and_replay_reaches_the_batch_state(spark, odd):
     assert_same_rows(spark_rows(stream.read_state(spark, state)), expected)
     compacted = stream.compact_state(spark, state, f"{run}/compacted")
     assert_same_rows(spark_rows(compacted), expected)
+    # Later deltas are added to the snapshot, which stands for all earlier ones.
+    newer = first.where("op = 'delete'").limit(20).withColumn("version", F.lit(10 ** 15))
+    stream._batch_writer(state, quarantine)(newer, 1000)
+    after = spark_rows(cdc.latest_state(valid.unionByName(newer)))
+    assert_same_rows(spark_rows(stream.read_state(spark, state, f"{run}/compacted")), after)
+    # A row planted in a folded delta shows that folded deltas are not read again.
+    cdc.latest_state(newer.withColumn("doc_id", F.lit("planted"))).write.mode("append").parquet(f"{state}/epoch=999")
+    assert_same_rows(spark_rows(stream.read_state(spark, state, f"{run}/compacted")), after)
+    assert_same_rows(spark_rows(stream.compact_state(spark, state, f"{run}/compacted")), after)
 
 
 @pytest.mark.parametrize("first", ["lines", "orders", "both"])
