@@ -131,13 +131,16 @@ _LINE_LEAVES = {
     "quantity": ("quantity", T.LongType()),
     "discount": ("discount", T.DoubleType()),
     "lineSales": (None, T.DoubleType()),
-    "product.words": ("product_words", T.ArrayType(T.StringType())),
 }
-ALL_LINE_LEAVES = tuple(k for k in _LINE_LEAVES if k not in ("lineSales", "product.words"))
+ALL_LINE_LEAVES = tuple(k for k in _LINE_LEAVES if k != "lineSales")
 
 
-def order_documents(src: Sources, line_sales: bool = False, line_leaves: tuple[str, ...] | None = None,
-                    product_words: Column | None = None) -> DataFrame:
+def order_total(exact: str) -> Column:
+    """The total to show for an exact sum of line sales: rounded to cents, 0 without any."""
+    return F.coalesce(round_half_even(F.col(exact), 2, "decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+
+
+def order_documents(src: Sources, line_sales: bool = False, line_leaves: tuple[str, ...] | None = None) -> DataFrame:
     """One document per order of a known customer, its lines nested and totalled.
 
     ``lines`` holds every line of the order whose product exists, sorted by
@@ -145,18 +148,12 @@ def order_documents(src: Sources, line_sales: bool = False, line_leaves: tuple[s
     ``lineSales`` leaf to each line for search and scoring.  ``line_leaves``
     keeps only the named line leaves (dotted, e.g. ``product.categoryName``):
     jobs that test a few leaves shuffle only those, and, since their tests do
-    not depend on line order, the lines are then left unsorted.  ``product_words``,
-    an array over ``product_name``, adds the leaf ``product.words``; it is worked out
-    once per product, not per line.
+    not depend on line order, the lines are then left unsorted.
     """
     leaves = list(line_leaves) if line_leaves is not None else list(ALL_LINE_LEAVES)
-    products = product_dimension(src)
-    if product_words is not None:
-        leaves.append("product.words")
-        products = products.withColumn("product_words", product_words)
     if line_sales and "lineSales" not in leaves:
         leaves.append("lineSales")
-    lines = src.order_details.join(products, "product_id", "inner")
+    lines = src.order_details.join(product_dimension(src), "product_id", "inner")
 
     def value(leaf):
         column, dtype = _LINE_LEAVES[leaf]
@@ -191,8 +188,7 @@ def order_documents(src: Sources, line_sales: bool = False, line_leaves: tuple[s
                  F.col("contact_name").alias("contactName"), F.col("country").alias("country")).alias("customer"),
         F.struct(F.col("staff_employee_id").alias("employeeId"), F.col("first_name").alias("firstName"),
                  F.col("last_name").alias("lastName"), F.col("title").alias("title")).alias("employee"),
-        F.coalesce(round_half_even(F.col("_total"), 2, "decimal(38,2)"),
-                   F.lit(0).cast("decimal(38,2)")).alias("total_amount"),
+        order_total("_total").alias("total_amount"),
         F.coalesce(shaped, F.array().cast(_line_array_type(leaves))).alias("lines"),
     )
 

@@ -1,9 +1,8 @@
-"""Relevance scoring: BM25 over token arrays and function-score re-ranking.
+"""Relevance scoring: BM25 over word counts and function-score re-ranking.
 
-Collection statistics (document count, mean length, document frequency of each
-query token) come from one aggregate pass; term frequencies are counted per
-document with array functions, so scoring is a second narrow pass and the
-top hits a per-partition top-N merged once.
+Documents come as their length and the counts of the query words.  Collection statistics come from
+one pass over this narrow table, scores from a second one, and the
+top hits from a per-partition top-N merged once.
 """
 
 from __future__ import annotations
@@ -19,24 +18,6 @@ from docweave.session import ensure_checkpoint_dir
 K1, B = 1.2, 0.75
 
 
-def bm25(docs: DataFrame, tokens_col: str, query: list[str], k1: float = K1, b: float = B,
-         keep: list[str] | None = None) -> DataFrame:
-    """``score``: BM25 of each document's tokens against the distinct query tokens.
-
-    Documents are reduced first to their length and the frequency of each query
-    token, a narrow table that is checkpointed; the collection statistics pass
-    and the scoring pass both read it, so the documents are built once.
-    Returns ``keep`` columns (default all but the tokens), the counts and ``score``.
-    """
-    q = list(dict.fromkeys(query))
-    toks = F.col(tokens_col)
-    keep = keep if keep is not None else [c for c in docs.columns if c != tokens_col]
-    slim = docs.select(*keep, F.size(toks).alias("dl"),
-                       *[F.size(F.filter(toks, _equals(t))).alias(f"tf{i}") for i, t in enumerate(q)]
-                       )
-    return score_counts(slim, len(q), k1, b)
-
-
 def score_counts(counts: DataFrame, n_words: int, k1: float = K1, b: float = B) -> DataFrame:
     """``score``: BM25 from each document's length ``dl`` and its frequencies ``tf0``, ``tf1``... of the query words."""
     ensure_checkpoint_dir(counts.sparkSession)
@@ -55,10 +36,6 @@ def score_counts(counts: DataFrame, n_words: int, k1: float = K1, b: float = B)
     return slim.withColumn("score", score)
 
 
-def _equals(value: str):
-    return lambda x: x == F.lit(value)
-
-
 def top_hits(scored: DataFrame, k: int, id_col: str, score_col: str = "score", min_score: float = 0.0) -> DataFrame:
     """The ``k`` best documents with score above ``min_score``, ties by smaller id, ranked from 1."""
     order = [F.col(score_col).desc(), F.col(id_col).asc()]

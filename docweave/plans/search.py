@@ -25,16 +25,29 @@ def _documents(spark: SparkSession, source_dir: str, *leaves: str) -> DataFrame:
     return docs.order_documents(Sources(spark, source_dir), line_leaves=leaves)
 
 
-def _word_documents(spark: SparkSession, source_dir: str, *leaves: str, words: Column | None = None) -> DataFrame:
-    """Order documents whose lines carry the words of their product's name, and the named leaves."""
-    found = text.tokens("product_name") if words is None else words
-    return docs.order_documents(Sources(spark, source_dir), line_leaves=leaves,
-                                product_words=F.coalesce(found, F.array().cast("array<string>")))
+def _counted_orders(src: Sources, counts: dict[str, Column], total: bool = False) -> DataFrame:
+    """Orders of known customers with each count summed over their lines.
+
+    Counts (or flags) are worked out once per product, so that lines carry numbers and no words.  ``total``
+    adds ``lines`` and ``total_amount``; without it, lines of products that count nothing are left out early.
+    """
+    products = docs.product_dimension(src).select(
+        "product_id", *[F.coalesce(count.cast("long"), F.lit(0)).alias(name) for name, count in counts.items()])
+    sums = [F.sum(name).alias(name) for name in counts]
+    if total:
+        sums += [F.count(F.lit(1)).alias("lines"), F.sum(exact_line_sales()).alias("total_amount")]
+    else:
+        products = products.where(s.any_of([F.col(name) > 0 for name in counts]))
+    per_order = src.order_details.join(products, "product_id").groupBy("order_id").agg(*sums)
+    found = docs.customer_orders(src, account_cols=("company_name", "country")).join(per_order, "order_id", "left")
+    found = found.fillna(0, subset=[*counts, *(["lines"] if total else [])])
+    return found.withColumn("total_amount", docs.order_total("total_amount")) if total else found
 
 
-def _name_tokens() -> Column:
-    """All words of all product names of a document's lines."""
-    return F.flatten(F.transform("lines", lambda l: l["product"]["words"]))
+def _name_words(words: list[str], tokens: Column | None = None) -> dict[str, Column]:
+    """How often each word occurs in a product's name, as ``tf0``, ``tf1``..."""
+    tokens = text.tokens("product_name") if tokens is None else tokens
+    return {f"tf{i}": F.size(tokens) - F.size(F.array_remove(tokens, word)) for i, word in enumerate(words)}
 
 
 def _some_line(pred) -> Column:
@@ -138,9 +151,8 @@ def range_date_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prefix_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer codes starting with 'AB', or product names with a word starting with 'spar'."""
-    d = _word_documents(spark, source_dir)
-    out = d.select("order_id", s.leaf(F.col("customer.customerId").startswith("AB")).alias("by_customer"),
-                   _some_line(lambda l: s.token_prefix(l["product"]["words"], "spar")).alias("by_product"))
+    d = _counted_orders(Sources(spark, source_dir), {"hits": s.token_prefix(text.tokens("product_name"), "spar")})
+    out = d.select("order_id", s.leaf(F.col("customer_code").startswith("AB")).alias("by_customer"), (F.col("hits") > 0).alias("by_product"))
     return out.filter(F.col("by_customer") | F.col("by_product"))
 
 
@@ -155,15 +167,14 @@ def missing_field_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def boolean_clause_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """must / filter / should / must_not clauses under two-valued logic."""
-    d = _word_documents(spark, source_dir, "product.categoryName")
+    d = _counted_orders(Sources(spark, source_dir), {
+        "cheese": F.col("category_name") == "Cheese", "soda": F.array_contains(text.tokens("product_name"), "soda")}, total=True)
     where = s.clauses(
-        must=[s.leaf(F.col("customer.country") == "Germany")],
+        must=[s.leaf(F.col("country") == "Germany")],
         filter=[s.leaf(F.col("total_amount") >= 500)],
-        should=[_some_line(lambda l: l["product"]["categoryName"] == "Cheese"),
-                _some_line(lambda l: F.array_contains(l["product"]["words"], "soda"))],
-        must_not=[s.leaf(F.col("employee.title") == "Sales Manager")])
-    return d.filter(where).select("order_id", F.col("customer.country").alias("country"), "total_amount",
-                                  F.col("employee.title").alias("employee_title"))
+        should=[F.col("cheese") > 0, F.col("soda") > 0],
+        must_not=[s.leaf(F.col("title") == "Sales Manager")])
+    return d.filter(where).select("order_id", "country", "total_amount", F.col("title").alias("employee_title"))
 
 
 def min_should_match_search(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,17 +202,17 @@ def nested_line_search(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_search(spark: SparkSession, source_dir: str, query: str = "Smoked Salmon") -> DataFrame:
     """Full-text match of product names against a query: matched query words and whether all matched."""
     q = list(dict.fromkeys(text.query_tokens(query)))
-    d = _word_documents(spark, source_dir).select("order_id", _name_tokens().alias("toks"))
-    matched = s.matched_count([F.array_contains("toks", t) for t in q])
+    counts = _name_words(q)
+    d = _counted_orders(Sources(spark, source_dir), counts)
+    matched = s.matched_count([F.col(name) > 0 for name in counts])
     return d.select("order_id", matched.cast("int").alias("matched")).filter(F.col("matched") >= 1).select(
         "order_id", "matched", (F.col("matched") == len(q)).alias("all_terms"))
 
 
 def phrase_search(spark: SparkSession, source_dir: str, phrase: str = "sea food platter") -> DataFrame:
     """Orders with a product name containing the phrase; hits counts such lines."""
-    d = _word_documents(spark, source_dir)
-    hits = F.size(F.filter("lines", lambda l: text.contains_phrase(l["product"]["words"], phrase)))
-    return d.select("order_id", hits.cast("int").alias("hits")).filter(F.col("hits") > 0)
+    d = _counted_orders(Sources(spark, source_dir), {"hits": text.contains_phrase(text.tokens("product_name"), phrase)})
+    return d.select("order_id", F.col("hits").cast("int")).filter(F.col("hits") > 0)
 
 
 FUZZY_QUERIES = ("chedar", "salmn", "brei", "ok")
@@ -259,9 +270,9 @@ def synonym_search(spark: SparkSession, source_dir: str, query: str = "beverages
     """Match through the synonym analyzer; one flag per analyzed query word."""
     analyzer = text.SynonymAnalyzer(SYNONYMS)
     words = list(dict.fromkeys(analyzer.analyze_query(query)))
-    d = _word_documents(spark, source_dir, words=analyzer.analyze(F.col("product_name")))
-    out = d.select("order_id", _name_tokens().alias("toks")).select(
-        "order_id", *[s.leaf(F.array_contains("toks", w)).alias(w) for w in words])
+    counts = _name_words(words, analyzer.analyze(F.col("product_name")))
+    d = _counted_orders(Sources(spark, source_dir), counts)
+    out = d.select("order_id", *[(F.col(name) > 0).alias(w) for name, w in zip(counts, words)])
     return out.filter(s.any_of([F.col(w) for w in words]))
 
 
@@ -320,21 +331,33 @@ def relevance_rank(spark: SparkSession, source_dir: str, query: str = "smoked sa
 
 def multi_field_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product and company names searched together: 'crab' required, 'spicy' excluded, 'provisons~1' optional."""
-    d = _word_documents(spark, source_dir).select(
-        "order_id", _name_tokens().alias("p"),
-        F.coalesce(text.tokens("customer.companyName"), F.array().cast("array<string>")).alias("c"))
+    src = Sources(spark, source_dir)
     required, excluded, fuzzy, edits = "crab", "spicy", "provisons", 1
-    vocab = d.select(F.explode(F.concat("p", "c")).alias("w")).distinct()
-    near = text.fuzzy_expansions(vocab, "w", [(fuzzy, edits)]).select("word")
-    doc_words = d.select("order_id", F.explode(F.array_distinct(F.concat("p", "c"))).alias("word"))
-    fuzzy_docs = doc_words.join(near, "word", "left_semi").select("order_id").distinct() \
-        .withColumn("fuzzy_hit", F.lit(True))
-    kept = d.filter((F.array_contains("p", required) | F.array_contains("c", required))
-                    & ~F.array_contains("p", excluded) & ~F.array_contains("c", excluded))
-    out = kept.join(fuzzy_docs, "order_id", "left")
-    return out.select("order_id", F.array_contains("p", required).alias("product_hit"),
-                      F.array_contains("c", required).alias("company_hit"),
-                      F.coalesce(F.col("fuzzy_hit"), F.lit(False)).alias("fuzzy_hit"))
+
+    def words(table: DataFrame, key: str, name: str) -> DataFrame:
+        return table.select(key, F.explode(F.array_distinct(text.tokens(name))).alias("word"))
+
+    products, companies = words(src.products, "product_id", "product_name"), words(src.accounts, "customer_code", "company_name")
+    near = text.fuzzy_expansions(products.select("word").unionAll(companies.select("word")), "word", [(fuzzy, edits)])
+
+    def hits(named: DataFrame, key: str) -> DataFrame:
+        """One row for each name that holds one of the words."""
+        marked = named.join(near.select("word", F.lit(True).alias("near")), "word", "left").where(
+            F.col("word").isin(required, excluded) | F.col("near"))
+        return marked.groupBy(key).agg(F.bool_or(F.col("word") == required).alias("required"),
+                                       F.bool_or(F.col("word") == excluded).alias("excluded"),
+                                       F.bool_or(F.coalesce("near", F.lit(False))).alias("near"))
+
+    flags = ["required", "excluded", "near"]
+    per_order = src.order_details.select("order_id", "product_id").join(hits(products, "product_id"), "product_id").groupBy("order_id").agg(
+        *[F.bool_or(f).alias(f"product_{f}") for f in flags])
+    companies = hits(companies, "customer_code").select("customer_code", *[F.col(f).alias(f"company_{f}") for f in flags])
+    orders = docs.customer_orders(src, staff=None, account_cols=()).select("order_id", "customer_code")
+    found = orders.join(companies, "customer_code", "left").join(per_order, "order_id", "left").fillna(
+        False, subset=[f"{side}_{f}" for side in ("product", "company") for f in flags])
+    return found.where("(product_required or company_required) and not product_excluded and not company_excluded").select(
+        "order_id", F.col("product_required").alias("product_hit"), F.col("company_required").alias("company_hit"),
+        (F.col("product_near") | F.col("company_near")).alias("fuzzy_hit"))
 
 
 SCORE_AS_OF = dt.datetime(2025, 1, 1)
@@ -347,10 +370,10 @@ def function_score_search(spark: SparkSession, source_dir: str, query: str = "sm
     score = bm25 x log1p(total_amount / 1000) x exp-decay(order age, half-life 365 days) x weight
     (2 for the USA, else 1); documents scoring below ``min_score`` are dropped.
     """
-    d = _word_documents(spark, source_dir).filter(F.size("lines") > 0).select(
-        "order_id", "order_date", "total_amount", F.col("customer.country").alias("country"),
-        _name_tokens().alias("toks"))
-    scored = scoring.bm25(d, "toks", text.query_tokens(query)).withColumnRenamed("score", "relevance")
+    counts = _name_words(list(dict.fromkeys(text.query_tokens(query))))
+    d = _counted_orders(Sources(spark, source_dir), counts | {"dl": F.size(text.tokens("product_name"))}, total=True)
+    d = d.where("lines > 0").select("order_id", "order_date", "total_amount", "country", "dl", *counts)
+    scored = scoring.score_counts(d, len(counts)).withColumnRenamed("score", "relevance")
     value = scoring.field_value_factor(F.col("total_amount"), 0.001, "log1p")
     decay = scoring.exp_decay(F.col("order_date"), wall_clock(SCORE_AS_OF), 365.0, 0.5)
     weight = scoring.filter_weight(F.col("country") == "USA", 2.0)
