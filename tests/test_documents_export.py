@@ -320,3 +320,11 @@ def test_python_probe_walk_agrees_with_the_spark_walk(spark, sf001):
             continue
         expected = tuple(jsonmap.unknown_paths_of(obj, jsonmap.ORDER_DOCUMENT_MAPPING))
         assert got.get((r["file_name"], r["line_no"]), ()) == expected
+
+
+def test_lineage_audit_stores_no_copies_of_the_lines(spark, tiny, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("lines were stored")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", refuse)
+    assert {"confirmed", "joined"} == {r["verdict"] for r in Q.lineage_audit(spark, tiny).collect()}
