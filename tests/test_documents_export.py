@@ -322,6 +322,14 @@ def test_python_probe_walk_agrees_with_the_spark_walk(spark, sf001):
         assert got.get((r["file_name"], r["line_no"]), ()) == expected
 
 
+def test_planned_files_store_rows_and_not_their_texts(spark, tiny):
+    lines, spec = docs.document_columns(docs.order_lines(Sources(spark, tiny))), docs.order_line_spec()
+    plan = bulk.plan_documents(lines, spec, "a", ["order_id", "product_id"], budget=20_000)
+    assert plan["tagged"].schema["row"].dataType.names == lines.columns
+    assert not {"action", "source"} & set(plan["tagged"].columns)
+    assert_same_rows(spark_rows(bulk.planned_documents(plan, spec).drop("pair_bytes", "chunk", "write_pos")), spark_rows(spec.project(lines)))
+
+
 def test_lineage_audit_stores_no_copies_of_the_lines(spark, tiny, monkeypatch):
     def refuse(*_, **__):
         raise AssertionError("lines were stored")
