@@ -330,6 +330,12 @@ def test_planned_files_store_rows_and_not_their_texts(spark, tiny):
     assert_same_rows(spark_rows(bulk.planned_documents(plan, spec).drop("pair_bytes", "chunk", "write_pos")), spark_rows(spec.project(lines)))
 
 
+def test_each_batch_is_one_compressed_request(spark, tiny, tmp_path):
+    out = X.sync_order_lines(Sources(spark, tiny), str(tmp_path), batch_size=1000)
+    files = glob.glob(f"{tmp_path}/requests/batch=*/part-*")
+    assert all(f.endswith(".txt.gz") for f in files) and len(files) == out.select("batch").distinct().count()
+
+
 def test_lineage_audit_stores_no_copies_of_the_lines(spark, tiny, monkeypatch):
     def refuse(*_, **__):
         raise AssertionError("lines were stored")
