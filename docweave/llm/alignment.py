@@ -25,6 +25,7 @@ from docweave.llm.tokens import encoder
 from docweave.session import run_folder
 
 SLICE_BYTES = 500_000
+ROWS_AT_ONCE = 500
 SECOND = 1 << 20  # added to ids of the second tokenizer inside a window's key
 _aligners: dict[tuple[str, str], Aligner] = {}
 
@@ -179,11 +180,18 @@ def _aligned(ranks_path: str, model_path: str):
     return run
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: the arrays made of their links take several times as much memory as the links."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def _counted(n_pairs: int):
     """How often each pair is linked in the rows of one task."""
     def run(batches):
         counts = np.zeros(n_pairs, np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             counts += np.bincount(batch.column("links").flatten().to_numpy(), minlength=n_pairs)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], names=["pair", "n"])
@@ -193,11 +201,11 @@ def _counted(n_pairs: int):
 def _weighed(counts: np.ndarray, best: np.ndarray):
     """Links that are the most frequent of their second token, and the sum of all links' counts."""
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             links = batch.column("links")
             flat = links.flatten().to_numpy()
             bounds = np.concatenate(([0], np.cumsum(links.value_lengths().to_numpy())))
-            sums = [np.concatenate(([0], np.cumsum(values[flat]))) for values in (best.astype(np.int64), counts)]
+            sums = [np.concatenate(([0], np.cumsum(values[flat], dtype=np.int64))) for values in (best, counts)]
             n_best, count_sum = (np.diff(s[bounds]) for s in sums)
             n_links = np.diff(bounds)
             yield pa.RecordBatch.from_arrays(

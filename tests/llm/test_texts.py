@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each, pack
+from docweave.llm import alignment
 from docweave.llm.near_duplicates import near_duplicates
 from docweave.llm.packing import pack_documents, plan_packing, token_sequences
 from docweave.llm.quality import RULES, estimate_posteriors, judge_quality
@@ -205,3 +207,16 @@ def test_piece_counts_equal_greedy_matching(odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     for r in odd_texts.withColumn("c", token_counts(F.col("text"), path)).collect():
         assert r.c.n_words == len((r.text or "").split()) and r.c.n_tokens >= r.c.n_words
+
+
+def test_links_are_weighed_few_documents_at_a_time():
+    rows = 2 * alignment.ROWS_AT_ONCE + 1
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(rows)), pa.array([1] * rows), pa.array([1] * rows), pa.array([[i % 2] for i in range(rows)], pa.list_(pa.int32())),
+         pa.array([""] * rows)], names=["id", "n_a", "n_b", "links", "groups_sha256"])
+    counts = next(alignment._counted(2)([batch])).column("n").to_numpy()
+    parts = list(alignment._weighed(counts, counts == counts.max())([batch]))
+    assert max(p.num_rows for p in parts) == alignment.ROWS_AT_ONCE
+    out = pa.Table.from_batches(parts).to_pydict()
+    assert out["id"] == list(range(rows)) and out["n_best"] == [1 - i % 2 for i in range(rows)]
+    assert out["count_sum"] == [int(counts[i % 2]) for i in range(rows)]
