@@ -83,3 +83,19 @@ def test_order_lines_meet_their_orders_in_any_order_with_a_restart_and_a_replay(
 
     waiting = order_lines.waiting_lines(spark, paths["lines"], paths["orders"])
     assert waiting.count() == src.order_details.join(src.purchase_orders, "order_id", "left_anti").count() > 0
+
+
+def test_waiting_lines_are_kept_on_disk_whatever_store_the_session_names(spark, tiny, tmp_path):
+    src, key = Sources(spark, tiny), "spark.sql.streaming.stateStore.providerClass"
+    src.order_details.limit(50).write.parquet(str(tmp_path / "lines"))
+    src.purchase_orders.limit(50).write.parquet(str(tmp_path / "orders"))
+    before, in_memory = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, in_memory)
+    try:
+        query = order_lines.start_order_line_stream(spark, tiny, *[str(tmp_path / name) for name in (
+            "lines", "orders", "documents", "checkpoint")])
+        query.awaitTermination()
+        assert spark.conf.get(key) == in_memory
+    finally:
+        spark.conf.set(key, before)
+    assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
