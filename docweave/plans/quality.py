@@ -23,7 +23,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine tests of the order-line document set: checked, failed and passed per test."""
     src = Sources(spark, source_dir)
-    return q.document_suite(docs.order_line_documents(src), source_lines=docs.order_lines(src).count())
+    return q.document_suite(docs.order_line_documents(src), source_lines=docs.count_order_lines(src))
 
 
 def required_field_contract(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def index_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = Sources(spark, source_dir)
     root = run_folder(spark, "index-publish")
-    expected = docs.order_lines(src).count()
+    expected = docs.count_order_lines(src)
     outcomes = [pub.publish(spark, docs.order_line_documents(src), root, ORDER_LINE_ALIAS, expected=expected)
                 for _ in range(2)]
     if all(o["action"] == "publish" for o in outcomes):

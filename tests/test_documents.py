@@ -1,4 +1,6 @@
+from docweave.operators import documents as docs
 from docweave.plans import documents as P
+from docweave.sources.tables import Sources
 
 from tests.conftest import check_against_sql
 
@@ -14,3 +16,11 @@ def test_order_line_documents_odd_rows(spark, odd):
 def test_country_revenue_match_sql(spark, sf001, odd):
     check_against_sql(P.country_revenue(spark, sf001), sf001, P.COUNTRY_REVENUE_SQL)
     check_against_sql(P.country_revenue(spark, odd), odd, P.COUNTRY_REVENUE_SQL)
+
+
+def test_lines_counted_by_order_are_as_many_as_the_joined_lines(spark, tiny):
+    src = Sources(spark, tiny)
+    assert docs.count_order_lines(src.with_tables(order_details=src.order_details.limit(0))) == 0
+    twice = {name: src.table(name).unionAll(src.table(name).limit(20)) for name in ("purchase_orders", "staff", "order_details")}
+    for source in (src, src.with_tables(**twice)):
+        assert docs.count_order_lines(source) == docs.order_lines(source).count() > 0
