@@ -89,16 +89,18 @@ def cutover_state(snapshot_ids: DataFrame, events: DataFrame, cutover_version: i
     """Snapshot ids as upserts at the cutover version combined with the events.
 
     Highest version wins; at equal versions a delete beats an upsert and an event
-    beats the snapshot.  Adds ``origin`` ('snapshot' or 'change').
+    beats the snapshot.  Adds ``origin`` ('snapshot' or 'change').  Repeated snapshot
+    ids change nothing.
     """
-    snap = snapshot_ids.select(F.col(id_col), F.struct(
-        F.lit(cutover_version).cast("bigint").alias("version"), F.lit(False).alias("deleted"),
-        F.lit(False).alias("event")).alias("k"))
-    ev = events.select(F.col(id_col), F.struct(F.col("version"), (F.col("op") == DELETE).alias("deleted"),
-                                               F.lit(True).alias("event")).alias("k"))
-    best = snap.unionByName(ev).groupBy(id_col).agg(F.max("k").alias("w"))
-    return best.select(id_col, F.col("w.version").alias("version"), F.col("w.deleted").alias("deleted"),
-                       F.when(F.col("w.event"), "change").otherwise("snapshot").alias("origin"))
+    version = F.col("version")
+    snap = snapshot_ids.select(id_col, F.lit(cutover_version).cast("bigint").alias("version"),
+                               *[F.lit(None).cast("bigint").alias(c) for c in ("event", "delete")])
+    ev = events.select(id_col, "version", version.alias("event"), F.when(F.col("op") == DELETE, version).alias("delete"))
+    # Highest versions of all, of events and of deletes: plain numbers, which Spark aggregates without sorting the ids.
+    best = snap.unionByName(ev).groupBy(id_col).agg(*[F.max(c).alias(c) for c in ("version", "event", "delete")])
+    wins = {c: F.coalesce(F.col(c) == version, F.lit(False)) for c in ("event", "delete")}
+    return best.select(id_col, "version", wins["delete"].alias("deleted"),
+                       F.when(wins["event"], "change").otherwise("snapshot").alias("origin"))
 
 
 RETENTION_HOURS = 72

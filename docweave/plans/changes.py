@@ -162,7 +162,7 @@ def change_cutover(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.min("version")).first()[0]
     write_json_text(spark, {"cutover_version": cutover, "cutover_from": CUTOVER_FROM},
                     f"{run_folder(spark, 'change-cutover')}/manifest")
-    snapshot = docs.order_line_documents(src).select(F.col("id").alias("doc_id")).distinct()
+    snapshot = docs.order_line_documents(src).select(F.col("id").alias("doc_id"))
     return cdc.cutover_state(snapshot, valid, cutover)
 
 

@@ -143,3 +143,15 @@ def test_diff_and_upsert_laws(spark, old, new):
     for k, v, w, action in up:
         if action == "updated":
             assert v == new_by_key[k][1] and w == old_by_key[k][2]
+
+
+def test_cutover_winners_without_sorting_ids(spark):
+    snapshot = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("d",)], "doc_id string")
+    events = spark.createDataFrame(
+        [("a", 4, "upsert"), ("b", 5, "upsert"), ("c", 5, "upsert"), ("c", 5, "delete"), ("d", 6, "delete"), ("d", 7, "upsert"),
+         ("e", 1, "delete"), ("e", 1, "upsert")], "doc_id string, version long, op string")
+    state = cdc.cutover_state(snapshot, events, 5)
+    assert {tuple(r) for r in state.collect()} == {
+        ("a", 5, False, "snapshot"), ("b", 5, False, "change"), ("c", 5, True, "change"), ("d", 7, False, "change"),
+        ("e", 1, True, "change")}
+    assert "SortAggregate" not in state._jdf.queryExecution().executedPlan().toString()
